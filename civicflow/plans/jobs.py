@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import config
 from civicflow import session as sess
-from civicflow.plans import reports
+from civicflow.plans import checks, ingest, reports
+from civicflow.plans import quality as Q
 from civicflow.plans.layers import layers_for
 from civicflow.plans.silver import latest_request_rows as _latest
 from civicflow import schema as S
 from civicflow.operators.cleaning import clean_requests
-from civicflow.sources.tables import read_input
+from civicflow.sources.tables import read_input, write_append
 
 
 def as_of_of(spark: SparkSession) -> dt.datetime:
@@ -196,3 +197,125 @@ def rt_monthly_trend(spark, sf_dir):
 
 def slowest_types(spark, sf_dir):
     return reports.slowest_types(_layers(spark, sf_dir).mart_response_time_by_borough())
+
+
+# --- checks -----------------------------------------------------------------
+
+def orphan_fact_check(spark, sf_dir):
+    lay = _layers(spark, sf_dir)
+    return checks.orphan_fact_check(lay.fact(), lay.dim_complaint_type(), lay.dim_agency(), lay.dim_location())
+
+
+def temporal_order_check(spark, sf_dir):
+    lay = _layers(spark, sf_dir)
+    return checks.temporal_order_check(lay.bronze(), lay.silver())
+
+
+def mart_nonempty_check(spark, sf_dir):
+    lay = _layers(spark, sf_dir)
+    names = ["mart_response_time_by_borough", "mart_complaint_trends", "mart_agency_performance",
+             "mart_seasonal_patterns"]
+    return checks.mart_nonempty_check({n: lay.table(n) for n in names})
+
+
+def neighborhood_heat_map(spark, sf_dir):
+    return checks.neighborhood_heat_map(_layers(spark, sf_dir).silver())
+
+
+def approx_response_percentiles(spark, sf_dir):
+    lay = _layers(spark, sf_dir)
+    return checks.approx_response_percentiles(lay.fact(), lay.dim_complaint_type())
+
+
+def approx_overall_rt(spark, sf_dir):
+    lay = _layers(spark, sf_dir)
+    return checks.approx_overall_rt(lay.fact(), lay.rules())
+
+
+def approx_unique_types_by_location(spark, sf_dir):
+    return checks.approx_unique_types_by_location(_layers(spark, sf_dir).silver())
+
+
+# --- data contracts ---------------------------------------------------------
+
+def _rule_results(spark, sf_dir, suites=None):
+    lay = _layers(spark, sf_dir)
+    rules = Q.load_rules(lay.input("quality_rules"))
+    return Q.run_rules(spark, rules, lay.table, lay.as_of, suites)
+
+
+def run_quality_rules(spark, sf_dir):
+    """Every contract rule against its target table."""
+    return _rule_results(spark, sf_dir)
+
+
+def bronze_quality_gate(spark, sf_dir):
+    return _rule_results(spark, sf_dir, Q.BRONZE_SUITES)
+
+
+def silver_quality_gate(spark, sf_dir):
+    return _rule_results(spark, sf_dir, Q.SILVER_SUITES)
+
+
+def gold_fact_contract(spark, sf_dir):
+    return _rule_results(spark, sf_dir, Q.GOLD_FACT_SUITES)
+
+
+def model_tests(spark, sf_dir):
+    return _rule_results(spark, sf_dir, Q.MODEL_TEST_SUITES)
+
+
+def quality_gate_summary(spark, sf_dir):
+    return Q.quality_gate_summary(_rule_results(spark, sf_dir))
+
+
+# --- ingestion --------------------------------------------------------------
+
+def _pages(spark, sf_dir):
+    sess.prepare(spark)
+    return read_input(spark, sf_dir, "api_pages"), read_input(spark, sf_dir, "ingest_runs")
+
+
+def ingest_pages_to_bronze(spark, sf_dir):
+    """Append the fetched pages to a new Bronze table; returns the appended rows."""
+    pages, runs = _pages(spark, sf_dir)
+    root = sess.new_work_dir(spark, "ingest")
+    ingest.ingest_pages_to_bronze(spark, pages, runs, f"{root}/bronze", f"{root}/rejects", f"{root}/run_log")
+    from civicflow.sources.tables import read_bronze
+    return read_bronze(spark, f"{root}/bronze")
+
+
+def bronze_rejects(spark, sf_dir):
+    """Refused page records, also written to a quarantine table."""
+    pages, _ = _pages(spark, sf_dir)
+    path = sess.new_work_dir(spark, "rejects")
+    write_append(ingest.bronze_rejects(pages), path)
+    return spark.read.parquet(path).select("page_id", "record_index", "unique_key", "created_date_text",
+                                           "reason", "record_json")
+
+
+def next_fetch_cursor(spark, sf_dir):
+    _, runs = _pages(spark, sf_dir)
+    return ingest.next_fetch_cursor(runs)
+
+
+def resume_ingest_after_stop(spark, sf_dir):
+    """Resume the stopped run into a new Bronze table with its own run state."""
+    pages, runs = _pages(spark, sf_dir)
+    root = sess.new_work_dir(spark, "resume")
+    return ingest.resume_ingest_after_stop(spark, pages, runs, f"{root}/bronze", f"{root}/run_state")
+
+
+def schema_drift_report(spark, sf_dir):
+    pages, _ = _pages(spark, sf_dir)
+    return ingest.schema_drift_report(pages)
+
+
+def page_fetch_audit(spark, sf_dir):
+    pages, runs = _pages(spark, sf_dir)
+    return ingest.page_fetch_audit(pages, runs)
+
+
+def refetch_audit(spark, sf_dir):
+    sess.prepare(spark)
+    return ingest.refetch_audit(read_input(spark, sf_dir, "request_history"))

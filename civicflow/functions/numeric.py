@@ -43,3 +43,14 @@ def format_suffixed(x: Column, digits: int, suffix: str) -> Column:
     rounded = round_half_away(x, digits)
     return F.when(rounded.isNotNull(),
                   F.concat(F.format_string(f"%.{digits}f", rounded), F.lit(suffix)))
+
+
+def mean_hours(hours: Column) -> Column:
+    """Mean of response hours summed as whole seconds and divided once.
+
+    Response hours are whole elapsed seconds / 3600, so summing the seconds as
+    integers is exact and the result no longer depends on the order in which
+    partial sums are combined; NULL when no value is present.
+    """
+    seconds = F.round(hours * F.lit(3600.0)).cast("long")
+    return F.try_divide(F.sum(seconds).cast("double"), F.count(hours).cast("double") * F.lit(3600.0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import BusinessRules
-from civicflow.functions.numeric import pct, round_half_away
+from civicflow.functions.numeric import mean_hours, pct, round_half_away
 from civicflow.plans.gold import MONTH, with_category
 
 # Rank accuracy of approximate percentiles: error at most n / accuracy.
@@ -63,7 +63,7 @@ def neighborhood_heat_map(silver: DataFrame) -> DataFrame:
          .groupBy("borough", "community_board", "council_district")
          .agg(F.count(F.lit(1)).alias("total_requests"),
               F.count_if("is_open_ticket").alias("open_requests"),
-              F.avg("response_hours").alias("_avg")))
+              mean_hours(F.col("response_hours")).alias("_avg")))
     borough_total = F.sum("total_requests").over(Window.partitionBy("borough"))
     return g.select("borough", "community_board", "council_district", "total_requests", "open_requests",
                     round_half_away(F.col("_avg"), 1).alias("avg_response_hours"),
@@ -92,7 +92,7 @@ def approx_overall_rt(fact: DataFrame, rules: BusinessRules | None = None,
     rules = rules or BusinessRules()
     h = F.col("response_hours")
     g = (fact.where(h.isNotNull() & (h >= 0))
-         .agg(F.count(F.lit(1)).alias("total"), F.avg(h).alias("_avg"),
+         .agg(F.count(F.lit(1)).alias("total"), mean_hours(h).alias("_avg"),
               F.count_if(h <= F.lit(rules.same_day_hours)).alias("_same"),
               F.count_if(h > F.lit(rules.sla_hours)).alias("_breach"),
               F.percentile_approx(h, [0.25, 0.5, 0.75, 0.95], accuracy).alias("_p")))

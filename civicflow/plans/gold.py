@@ -22,7 +22,7 @@ from civicflow import config
 from civicflow import schema as S
 from civicflow.config import BusinessRules
 from civicflow.functions.keys import surrogate_key
-from civicflow.functions.numeric import pct, round_half_away
+from civicflow.functions.numeric import mean_hours, pct, round_half_away
 from civicflow.functions.rules import (
     agency_category, classify_keywords, leading_int, performance_tier, response_bucket,
 )
@@ -73,7 +73,7 @@ def dim_agency(silver: DataFrame, rules: BusinessRules) -> DataFrame:
          .agg(F.mode("agency_name", True).alias("_name"),
               F.count(F.lit(1)).alias("total_requests"),
               F.count_if(F.col("status") == "CLOSED").alias("_closed"),
-              F.avg(hours).alias("_avg"),
+              mean_hours(hours).alias("_avg"),
               F.percentile(hours, F.array(F.lit(0.5), F.lit(0.95))).alias("_pct")))
     rate = pct(F.col("_closed"), F.col("total_requests"), 1)
     return g.select(
@@ -98,7 +98,7 @@ def dim_location(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
          .groupBy("borough", "community_board")
          .agg(F.count(F.lit(1)).alias("total_requests"),
               F.count_distinct("complaint_type").alias("unique_complaint_types"),
-              F.avg("response_hours").alias("_avg"),
+              mean_hours(F.col("response_hours")).alias("_avg"),
               F.count_if("is_open_ticket").alias("_open"),
               F.mode("complaint_type", True).alias("top_complaint_type"),
               F.median(F.when(valid, F.col("latitude"))).alias("_lat"),
@@ -138,7 +138,7 @@ def mart_response_time_by_borough(fact: DataFrame, dim_ct: DataFrame, as_of: dt.
     keys = MONTH + ["borough", "complaint_category"]
     g = (with_category(measurable, dim_ct).groupBy(*keys)
          .agg(F.count(F.lit(1)).alias("total_closed_requests"),
-              F.avg(hours).alias("_avg"),
+              mean_hours(hours).alias("_avg"),
               F.percentile(hours, F.array(*[F.lit(p) for p in (0.5, 0.25, 0.75, 0.95)])).alias("_p"),
               F.min(hours).alias("min_response_hours"),
               F.max(hours).alias("max_response_hours"),
@@ -227,7 +227,7 @@ def agency_month_stats(fact: DataFrame, dim_ag: DataFrame, as_of: dt.datetime,
               F.count_if(open_).alias("open_requests"),
               F.count_if(~open_).alias("closed_requests"),
               F.count_if(open_ & (F.col("due_date") < ts_lit(as_of))).alias("overdue_requests"),
-              F.avg(closed_hours).alias("_avg"),
+              mean_hours(closed_hours).alias("_avg"),
               F.percentile(closed_hours, F.array(F.lit(0.5), F.lit(0.95))).alias("_p")))
     return g.select(
         surrogate_key("created_year", "created_month", "agency").alias("surrogate_key"),

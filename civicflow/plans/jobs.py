@@ -319,3 +319,22 @@ def page_fetch_audit(spark, sf_dir):
 def refetch_audit(spark, sf_dir):
     sess.prepare(spark)
     return ingest.refetch_audit(read_input(spark, sf_dir, "request_history"))
+
+
+# --- rebuilds ---------------------------------------------------------------
+
+def rebuild_all_layers(spark, sf_dir):
+    """Full refresh of every layer into a new folder; one row per table with its size."""
+    from civicflow.plans import pipeline
+    lay = _layers(spark, sf_dir)
+    return pipeline.rebuild_all_layers(spark, lay.bronze().select(*S.BRONZE_COLUMNS), lay.rules(), lay.as_of,
+                                       sess.new_work_dir(spark, "rebuild"))
+
+
+def daily_replay_backfill(spark, sf_dir):
+    """Silver rebuilt by replaying Bronze loads in order, one year of loads per step."""
+    from civicflow.plans import incremental
+    lay = _layers(spark, sf_dir)
+    root = sess.new_work_dir(spark, "replay")
+    return incremental.daily_replay_backfill(spark, lay.bronze().select(*S.BRONZE_COLUMNS, S.ROW_ID), lay.rules(),
+                                             lay.as_of, f"{root}/silver", f"{root}/progress")

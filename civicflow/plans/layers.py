@@ -29,16 +29,16 @@ _CACHE: dict[tuple, "Layers"] = {}
 class Layers:
     """Lazily built, written-once layer tables."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+    def __init__(self, spark: SparkSession, source_dir: str | None, as_of: dt.datetime = DEFAULT_AS_OF,
                  bronze: DataFrame | None = None, rules: BusinessRules | None = None,
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, silver: DataFrame | None = None):
         self.spark = sess.prepare(spark)
         self.source_dir = source_dir
         self.as_of = as_of
         self._bronze = bronze
         self._rules = rules
         self.work_dir = work_dir or sess.new_work_dir(spark, "layers")
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {} if silver is None else {"silver": silver}
         self.silver_metrics: dict = {}
 
     # inputs
@@ -66,6 +66,10 @@ class Layers:
                                             columns=df.columns)
         return self._tables[name]
 
+    GOLD_TABLES = ("fact_requests", "dim_complaint_type", "dim_agency", "dim_location",
+                   "mart_response_time_by_borough", "mart_complaint_trends", "mart_agency_performance",
+                   "mart_seasonal_patterns")
+
     # layers
     def silver(self) -> DataFrame:
         if "silver" not in self._tables:
@@ -111,10 +115,11 @@ class Layers:
         """A layer table by its model name (`silver`, `fact_requests`, `dim_*`, `mart_*`)."""
         if name == "bronze":
             return self.bronze()
-        builder = getattr(self, name, None)
-        if builder is None:
+        if name == "fact_requests":
+            return self.fact()
+        if name != "silver" and name not in self.GOLD_TABLES:
             raise KeyError(name)
-        return builder()
+        return getattr(self, name)()
 
 
 def layers_for(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Layers:

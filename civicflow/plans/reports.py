@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicflow import config
 from civicflow.functions.numeric import (
-    format_count, format_suffixed, mean_of_rounded, pct, round_half_away,
+    format_count, format_suffixed, mean_hours, mean_of_rounded, pct, round_half_away,
 )
 from civicflow.functions.temporal import month_label
 
@@ -31,7 +31,7 @@ def _ordinal(col: str, order) -> F.Column:
 def total_kpis(fact: DataFrame) -> DataFrame:
     """Headline figures as display strings: `1,234`, `12.3h`, `45.6%`."""
     g = fact.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_open_ticket").alias("open"),
-                 F.avg("response_hours").alias("avg"),
+                 mean_hours(F.col("response_hours")).alias("avg"),
                  F.count_if(F.col("status") == "CLOSED").alias("closed"))
     rate = F.try_divide(F.lit(100.0) * F.col("closed"), F.col("n").cast("double"))
     return g.select(format_count(F.col("n")).alias("total_requests"),
@@ -47,7 +47,7 @@ def monthly_volume(trends: DataFrame) -> DataFrame:
 
 def borough_totals(fact: DataFrame) -> DataFrame:
     g = (fact.where(F.col("borough").isNotNull()).groupBy("borough")
-         .agg(F.count(F.lit(1)).alias("total_requests"), F.avg("response_hours").alias("_avg"),
+         .agg(F.count(F.lit(1)).alias("total_requests"), mean_hours(F.col("response_hours")).alias("_avg"),
               F.count_if("is_open_ticket").alias("_open")))
     return g.select("borough", "total_requests",
                     round_half_away(F.col("_avg"), 1).alias("avg_response_hours"),
@@ -85,7 +85,7 @@ def refresh_metadata(fact: DataFrame) -> DataFrame:
 def borough_scorecard(fact: DataFrame) -> DataFrame:
     g = (fact.where(F.col("borough").isNotNull()).groupBy("borough")
          .agg(F.count(F.lit(1)).alias("total_requests"),
-              F.avg("response_hours").alias("_avg"),
+              mean_hours(F.col("response_hours")).alias("_avg"),
               F.median("response_hours").alias("_median"),
               F.count_if("is_open_ticket").alias("_open"),
               F.count_if(F.col("status") == "CLOSED").alias("_closed"),
@@ -221,7 +221,7 @@ def overall_rt(fact: DataFrame, rules: config.BusinessRules | None = None) -> Da
     rules = rules or config.BusinessRules()
     h = F.col("response_hours")
     g = (fact.where(h.isNotNull() & (h >= 0))
-         .agg(F.count(F.lit(1)).alias("n"), F.avg(h).alias("avg"),
+         .agg(F.count(F.lit(1)).alias("n"), mean_hours(h).alias("avg"),
               F.percentile(h, F.array(*[F.lit(p) for p in (0.5, 0.25, 0.75, 0.95)])).alias("p"),
               F.count_if(h <= F.lit(rules.same_day_hours)).alias("same"),
               F.count_if(h > F.lit(rules.sla_hours)).alias("breach")))

@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "civicflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
     if shuffle_partitions:

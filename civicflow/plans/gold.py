@@ -27,6 +27,7 @@ from civicflow.functions.rules import (
     agency_category, classify_keywords, leading_int, performance_tier, response_bucket,
 )
 from civicflow.functions.temporal import day_name, month_name, season, ts_lit
+from civicflow.operators.percentiles import hours_percentiles
 
 MONTH = ["created_year", "created_month"]
 
@@ -66,15 +67,20 @@ def dim_complaint_type(silver: DataFrame, rules: BusinessRules) -> DataFrame:
 
 def dim_agency(silver: DataFrame, rules: BusinessRules) -> DataFrame:
     """Per non-null agency code: most frequent name, category, volume, closure rate by
-    status, response-hour mean, median and 95th percentile, and performance tier."""
+    status, response-hour mean, median and 95th percentile, and performance tier.
+
+    An agency's requests span all years, so its percentiles come from the
+    bucketed exact operator, whose memory does not grow with the agency's size.
+    """
     hours = F.col("response_hours")
-    g = (silver.where(F.col("agency").isNotNull())
-         .groupBy("agency")
+    known = silver.where(F.col("agency").isNotNull())
+    g = (known.groupBy("agency")
          .agg(F.mode("agency_name", True).alias("_name"),
               F.count(F.lit(1)).alias("total_requests"),
               F.count_if(F.col("status") == "CLOSED").alias("_closed"),
-              mean_hours(hours).alias("_avg"),
-              F.percentile(hours, F.array(F.lit(0.5), F.lit(0.95))).alias("_pct")))
+              mean_hours(hours).alias("_avg")))
+    pcts = hours_percentiles(known, ["agency"], hours, [0.5, 0.95]).select("agency", "p0", "p1")
+    g = g.join(pcts, "agency", "left")
     rate = pct(F.col("_closed"), F.col("total_requests"), 1)
     return g.select(
         surrogate_key("agency").alias("agency_key"),
@@ -84,8 +90,8 @@ def dim_agency(silver: DataFrame, rules: BusinessRules) -> DataFrame:
         "total_requests",
         rate.alias("closure_rate_pct"),
         round_half_away(F.col("_avg"), 1).alias("avg_response_hours"),
-        round_half_away(F.col("_pct")[0], 1).alias("median_response_hours"),
-        round_half_away(F.col("_pct")[1], 1).alias("p95_response_hours"),
+        round_half_away(F.col("p0"), 1).alias("median_response_hours"),
+        round_half_away(F.col("p1"), 1).alias("p95_response_hours"),
         performance_tier(rate).alias("performance_tier"),
     )
 

@@ -16,6 +16,7 @@ from civicflow.functions.numeric import (
     format_count, format_suffixed, mean_hours, mean_of_rounded, pct, round_half_away,
 )
 from civicflow.functions.temporal import month_label
+from civicflow.operators.percentiles import hours_percentiles
 
 
 def _month(df: DataFrame):
@@ -83,18 +84,20 @@ def refresh_metadata(fact: DataFrame) -> DataFrame:
 # --- boroughs ---------------------------------------------------------------
 
 def borough_scorecard(fact: DataFrame) -> DataFrame:
-    g = (fact.where(F.col("borough").isNotNull()).groupBy("borough")
+    known = fact.where(F.col("borough").isNotNull())
+    g = (known.groupBy("borough")
          .agg(F.count(F.lit(1)).alias("total_requests"),
               mean_hours(F.col("response_hours")).alias("_avg"),
-              F.median("response_hours").alias("_median"),
               F.count_if("is_open_ticket").alias("_open"),
               F.count_if(F.col("status") == "CLOSED").alias("_closed"),
               F.count_distinct(F.when(~F.col("has_null_complaint_type"), F.col("complaint_type_key")))
               .alias("unique_complaint_types")))
+    median = hours_percentiles(known, ["borough"], F.col("response_hours"), [0.5]).select("borough", "p0")
+    g = g.join(median, "borough", "left")
     n = F.col("total_requests")
     return g.select("borough", "total_requests",
                     round_half_away(F.col("_avg"), 1).alias("avg_response_hours"),
-                    round_half_away(F.col("_median"), 1).alias("median_response_hours"),
+                    round_half_away(F.col("p0"), 1).alias("median_response_hours"),
                     pct(F.col("_open"), n, 1).alias("open_rate_pct"),
                     pct(F.col("_closed"), n, 1).alias("closure_rate_pct"),
                     "unique_complaint_types").orderBy(F.desc("total_requests"), "borough")
@@ -217,19 +220,24 @@ def weekend_vs_weekday(trends: DataFrame) -> DataFrame:
 # --- response times ---------------------------------------------------------
 
 def overall_rt(fact: DataFrame, rules: config.BusinessRules | None = None) -> DataFrame:
-    """City-wide exact statistics over all measurable requests, any borough."""
+    """City-wide exact statistics over all measurable requests, any borough.
+
+    The percentiles come from the bucketed exact operator: the whole city is
+    one group, which Spark's `percentile` would merge in a single task.
+    """
     rules = rules or config.BusinessRules()
     h = F.col("response_hours")
-    g = (fact.where(h.isNotNull() & (h >= 0))
-         .agg(F.count(F.lit(1)).alias("n"), mean_hours(h).alias("avg"),
-              F.percentile(h, F.array(*[F.lit(p) for p in (0.5, 0.25, 0.75, 0.95)])).alias("p"),
-              F.count_if(h <= F.lit(rules.same_day_hours)).alias("same"),
-              F.count_if(h > F.lit(rules.sla_hours)).alias("breach")))
+    measurable = fact.where(h.isNotNull() & (h >= 0))
+    g = measurable.agg(F.count(F.lit(1)).alias("n"), mean_hours(h).alias("avg"),
+                       F.count_if(h <= F.lit(rules.same_day_hours)).alias("same"),
+                       F.count_if(h > F.lit(rules.sla_hours)).alias("breach"))
+    p = hours_percentiles(measurable, [], h, [0.5, 0.25, 0.75, 0.95]).drop("n")
+    g = g.withColumn("_k", F.lit(0)).join(p.withColumn("_k", F.lit(0)), "_k", "left")
     return g.select(round_half_away(F.col("avg"), 1).alias("mean_hours"),
-                    round_half_away(F.col("p")[0], 1).alias("median_hours"),
-                    round_half_away(F.col("p")[1], 1).alias("p25_hours"),
-                    round_half_away(F.col("p")[2], 1).alias("p75_hours"),
-                    round_half_away(F.col("p")[3], 1).alias("p95_hours"),
+                    round_half_away(F.col("p0"), 1).alias("median_hours"),
+                    round_half_away(F.col("p1"), 1).alias("p25_hours"),
+                    round_half_away(F.col("p2"), 1).alias("p75_hours"),
+                    round_half_away(F.col("p3"), 1).alias("p95_hours"),
                     pct(F.col("same"), F.col("n"), 1).alias("same_day_pct"),
                     pct(F.col("breach"), F.col("n"), 1).alias("sla_breach_pct"))
 

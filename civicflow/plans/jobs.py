@@ -338,3 +338,9 @@ def daily_replay_backfill(spark, sf_dir):
     root = sess.new_work_dir(spark, "replay")
     return incremental.daily_replay_backfill(spark, lay.bronze().select(*S.BRONZE_COLUMNS, S.ROW_ID), lay.rules(),
                                              lay.as_of, f"{root}/silver", f"{root}/progress")
+
+
+def open_ticket_aging(spark, sf_dir):
+    """Open-ticket backlog per agency by age band at the reference time."""
+    lay = _layers(spark, sf_dir)
+    return reports.open_ticket_aging(lay.fact(), lay.dim_agency(), lay.as_of)

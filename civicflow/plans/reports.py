@@ -274,3 +274,27 @@ def slowest_types(response: DataFrame, k: int = 15) -> DataFrame:
                  mean_of_rounded(F.col("sla_breach_rate_pct")).alias("sla_breach_rate_pct"),
                  F.sum("total_closed_requests").cast("long").alias("total_requests"))
             .orderBy(F.desc_nulls_last("avg_response_hours"), F.asc("complaint_category")).limit(k))
+
+
+# --- backlog ----------------------------------------------------------------
+
+# Age bands of open tickets in whole days since creation: (upper bound inclusive, column).
+AGE_BANDS = ((7, "open_0_7_days"), (30, "open_8_30_days"), (90, "open_31_90_days"))
+
+
+def open_ticket_aging(fact: DataFrame, dim_agency: DataFrame, as_of) -> DataFrame:
+    """Per agency: open tickets at the reference time by age band, and the age in
+    whole days of the oldest one. Ages count whole days from creation to as_of."""
+    from civicflow.functions.temporal import ts_lit
+    open_ = (fact.where(F.col("is_open_ticket") & (F.col("created_date") <= ts_lit(as_of)))
+             .join(dim_agency.select("agency_key", "agency"), "agency_key", "inner"))
+    age = F.floor(F.timestamp_diff("SECOND", F.col("created_date"), ts_lit(as_of)) / F.lit(86400)).cast("long")
+    lower = 0
+    bands = []
+    for upper, name in AGE_BANDS:
+        bands.append(F.count_if((age >= lower) & (age <= upper)).alias(name))
+        lower = upper + 1
+    bands.append(F.count_if(age >= lower).alias("open_over_90_days"))
+    return (open_.groupBy("agency").agg(F.count(F.lit(1)).alias("open_tickets"), *bands,
+                                        F.max(age).alias("oldest_open_days"))
+            .orderBy(F.desc("open_tickets"), "agency"))

@@ -3,6 +3,10 @@
 Each model is a DataFrame -> DataFrame function over Silver (or the fact),
 with its reference time `as_of` as an argument.
 
+Percentiles are exact and come from the bucketed operator in
+`civicflow.operators.percentiles`, so a month holding a large share of all
+requests never gathers its distinct values in one task.
+
 Joins of the fact to a dimension are plain inner equi-joins: the fact is large
 and the dimensions hold one row per complaint type or agency, so adaptive
 execution turns them into broadcast hash joins once the dimension's real size
@@ -142,16 +146,18 @@ def mart_response_time_by_borough(fact: DataFrame, dim_ct: DataFrame, as_of: dt.
     if months is not None:
         measurable = measurable.join(months, MONTH, "left_semi")
     keys = MONTH + ["borough", "complaint_category"]
-    g = (with_category(measurable, dim_ct).groupBy(*keys)
+    rows = with_category(measurable, dim_ct)
+    g = (rows.groupBy(*keys)
          .agg(F.count(F.lit(1)).alias("total_closed_requests"),
               mean_hours(hours).alias("_avg"),
-              F.percentile(hours, F.array(*[F.lit(p) for p in (0.5, 0.25, 0.75, 0.95)])).alias("_p"),
               F.min(hours).alias("min_response_hours"),
               F.max(hours).alias("max_response_hours"),
               F.count_if(hours > F.lit(rules.sla_hours)).alias("_breach"),
               *[_bucket_count(label).alias(name) for label, name in zip(
                   config.BUCKET_ORDER,
                   ["bucket_same_day", "bucket_3_days", "bucket_1_week", "bucket_1_month", "bucket_over_1_month"])]))
+    pcts = hours_percentiles(rows, keys, hours, [0.5, 0.25, 0.75, 0.95]).drop("n")
+    g = g.join(pcts, keys, "left").withColumn("_p", F.array("p0", "p1", "p2", "p3"))
     return g.select(
         surrogate_key(*keys).alias("surrogate_key"), *keys, "total_closed_requests",
         round_half_away(F.col("_avg"), 2).alias("avg_response_hours"),
@@ -233,8 +239,9 @@ def agency_month_stats(fact: DataFrame, dim_ag: DataFrame, as_of: dt.datetime,
               F.count_if(open_).alias("open_requests"),
               F.count_if(~open_).alias("closed_requests"),
               F.count_if(open_ & (F.col("due_date") < ts_lit(as_of))).alias("overdue_requests"),
-              mean_hours(closed_hours).alias("_avg"),
-              F.percentile(closed_hours, F.array(F.lit(0.5), F.lit(0.95))).alias("_p")))
+              mean_hours(closed_hours).alias("_avg")))
+    pcts = hours_percentiles(f.where(~open_), MONTH + ["agency_key"], F.col("response_hours"), [0.5, 0.95])
+    g = g.join(pcts.drop("n"), MONTH + ["agency_key"], "left").withColumn("_p", F.array("p0", "p1"))
     return g.select(
         surrogate_key("created_year", "created_month", "agency").alias("surrogate_key"),
         *keys, "total_requests", "open_requests", "closed_requests", "overdue_requests",

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import config
 from civicflow import session as sess
-from civicflow.plans import checks, ingest, reports
+from civicflow.plans import checks, incremental, ingest, pipeline, reports
 from civicflow.plans import quality as Q
 from civicflow.plans.layers import layers_for
 from civicflow.plans.silver import latest_request_rows as _latest
 from civicflow import schema as S
 from civicflow.operators.cleaning import clean_requests
-from civicflow.sources.tables import read_input, write_append
+from civicflow.sources.tables import read_bronze, read_input, write_append
 
 
 def as_of_of(spark: SparkSession) -> dt.datetime:
@@ -281,7 +281,6 @@ def ingest_pages_to_bronze(spark, sf_dir):
     pages, runs = _pages(spark, sf_dir)
     root = sess.new_work_dir(spark, "ingest")
     ingest.ingest_pages_to_bronze(spark, pages, runs, f"{root}/bronze", f"{root}/rejects", f"{root}/run_log")
-    from civicflow.sources.tables import read_bronze
     return read_bronze(spark, f"{root}/bronze")
 
 
@@ -307,8 +306,15 @@ def resume_ingest_after_stop(spark, sf_dir):
 
 
 def schema_drift_report(spark, sf_dir):
-    pages, _ = _pages(spark, sf_dir)
-    return ingest.schema_drift_report(pages)
+    """Record keys beyond the declared fields; the pages are ingested into a new
+    Bronze table that gains those keys as text columns."""
+    pages, runs = _pages(spark, sf_dir)
+    path = sess.new_work_dir(spark, "drift")
+    write_append(ingest.schema_drift_report(pages), f"{path}/report")
+    report = spark.read.parquet(f"{path}/report")
+    ingest.ingest_pages_to_bronze(spark, pages, runs, f"{path}/bronze",
+                                  extra_fields=ingest.new_field_names(report))
+    return report.select("field_name", "value_kind", "records", "first_page_id")
 
 
 def page_fetch_audit(spark, sf_dir):
@@ -325,7 +331,6 @@ def refetch_audit(spark, sf_dir):
 
 def rebuild_all_layers(spark, sf_dir):
     """Full refresh of every layer into a new folder; one row per table with its size."""
-    from civicflow.plans import pipeline
     lay = _layers(spark, sf_dir)
     return pipeline.rebuild_all_layers(spark, lay.bronze().select(*S.BRONZE_COLUMNS), lay.rules(), lay.as_of,
                                        sess.new_work_dir(spark, "rebuild"))
@@ -333,7 +338,6 @@ def rebuild_all_layers(spark, sf_dir):
 
 def daily_replay_backfill(spark, sf_dir):
     """Silver rebuilt by replaying Bronze loads in order, one year of loads per step."""
-    from civicflow.plans import incremental
     lay = _layers(spark, sf_dir)
     root = sess.new_work_dir(spark, "replay")
     return incremental.daily_replay_backfill(spark, lay.bronze().select(*S.BRONZE_COLUMNS, S.ROW_ID), lay.rules(),

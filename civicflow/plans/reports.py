@@ -8,7 +8,7 @@ decimals, each mart row weighing the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow import config
@@ -69,7 +69,7 @@ def top_categories(trends: DataFrame, dim_ct: DataFrame, k: int = 10) -> DataFra
 def response_buckets(fact: DataFrame) -> DataFrame:
     g = (fact.where(F.col("response_time_bucket").isNotNull())
          .groupBy("response_time_bucket").agg(F.count(F.lit(1)).alias("requests")))
-    total = F.sum("requests").over(Window.partitionBy())
+    total = g.agg(F.sum("requests")).scalar()
     return (g.select("response_time_bucket", "requests", pct(F.col("requests"), total, 1).alias("pct"))
             .orderBy(_ordinal("response_time_bucket", config.BUCKET_ORDER)))
 

@@ -73,17 +73,24 @@ _REPLAY_CACHE: dict = {}
 
 def replay_fetch(options: dict, start: str, end: str, limit: int, offset: int) -> list[dict]:
     """One page served from an archive of fetched pages: the newest fetch of each
-    request whose creation time lies in [start, end), in feed order."""
-    import pyarrow.parquet as pq
+    request whose creation time lies in [start, end), in feed order.
 
-    path = options["replay_pages"]
-    records = _REPLAY_CACHE.get(path)
+    A page only holds requests created before it was fetched, so only pages
+    fetched at or after `start` are read (a filter pushed into the Parquet scan).
+    """
+    import pyarrow as pa
+    import pyarrow.dataset as ds
+
+    key = (options["replay_pages"], start, end)
+    records = _REPLAY_CACHE.get(key)
     if records is None:
-        table = pq.read_table(path, columns=["fetched_at", "page_id", "http_status", "payload"]).to_pylist()
+        lo, hi = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+        since = pa.scalar(lo.replace(tzinfo=dt.timezone.utc), type=pa.timestamp("us", tz="UTC"))
+        pages = ds.dataset(options["replay_pages"]).to_table(
+            columns=["fetched_at", "page_id", "http_status", "payload"],
+            filter=(ds.field("fetched_at") >= since) & (ds.field("http_status") == 200)).to_pylist()
         newest: dict = {}
-        for page in sorted(table, key=lambda p: (p["fetched_at"], p["page_id"])):
-            if page["http_status"] != 200:
-                continue
+        for page in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"])):
             try:
                 body = json.loads(page["payload"])
             except ValueError:
@@ -93,13 +100,11 @@ def replay_fetch(options: dict, start: str, end: str, limit: int, offset: int) -
             for rec in body:
                 if isinstance(rec, dict) and rec.get("unique_key") is not None:
                     created = wall_clock(rec.get("created_date"))
-                    if created is not None:
+                    if created is not None and lo <= created < hi:
                         newest[rec["unique_key"]] = (created, rec)
-        records = sorted(newest.values(), key=lambda cr: (cr[0], cr[1]["unique_key"]))
-        _REPLAY_CACHE[path] = records
-    lo, hi = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
-    in_slice = [r for c, r in records if lo <= c < hi]
-    return in_slice[offset:offset + limit]
+        records = [r for _, r in sorted(newest.values(), key=lambda cr: (cr[0], cr[1]["unique_key"]))]
+        _REPLAY_CACHE[key] = records
+    return records[offset:offset + limit]
 
 
 def _resolve(spec: str):
@@ -181,13 +186,14 @@ def read_feed(spark: SparkSession, since: dt.datetime, until: dt.datetime, **opt
 def paged_api_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the feed from the next fetch cursor (from the run log) up to the
     reference time, replaying the archived pages of the folder, as typed rows."""
-    from civicflow.plans import jobs
     from civicflow.plans.ingest import next_fetch_cursor
+    from civicflow.plans.jobs import as_of_of
+    from civicflow.session import prepare
     from civicflow.sources.api_pages import typed_fields
     from civicflow.sources.tables import read_input, table_path
 
-    spark = jobs.sess.prepare(spark)
+    spark = prepare(spark)
     since = next_fetch_cursor(read_input(spark, sf_dir, "ingest_runs")).first()["fetch_from"]
-    texts = read_feed(spark, since, jobs.as_of_of(spark), fetcher="civicflow.sources.paged_api:replay_fetch",
+    texts = read_feed(spark, since, as_of_of(spark), fetcher="civicflow.sources.paged_api:replay_fetch",
                       replay_pages=table_path(sf_dir, "api_pages"), slice_hours=6, page_size=1000)
     return texts.select(*typed_fields(F.struct(*S.REQUEST_FIELDS)))

@@ -64,3 +64,14 @@ def test_resume_appends_once(spark, tmp_path):
     second = ingest.resume_ingest_after_stop(spark, pages, runs, bronze, state).collect()
     assert second == []
     assert spark.read.parquet(bronze).count() == 1
+
+
+def test_new_fields_become_bronze_columns_by_name(spark, tmp_path):
+    pages, runs = _pages(spark)
+    drift = ingest.schema_drift_report(pages)
+    bronze = str(tmp_path / "bronze")
+    ingest.ingest_pages_to_bronze(spark, pages, runs, bronze, extra_fields=ingest.new_field_names(drift))
+    df = spark.read.option("mergeSchema", "true").parquet(bronze)
+    got = {r["unique_key"]: r for r in df.collect()}
+    assert got["2"][":@computed_region_x"] == "3" and got["1"]["location"] == '{"latitude":"40.7"}'
+    assert dict(df.dtypes)["police_precinct"] == "bigint"

@@ -108,3 +108,31 @@ def approx_unique_types_by_location(silver: DataFrame, rsd: float = DISTINCT_RSD
     return (silver.where(F.col("borough").isNotNull()).groupBy("borough", "community_board")
             .agg(F.count(F.lit(1)).alias("total_requests"),
                  F.approx_count_distinct("complaint_type", rsd).alias("approx_unique_complaint_types")))
+
+
+def load_latency_by_month(bronze: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per creation month: how long requests took to reach Bronze.
+
+    The delay of a request is from its creation to its first load stamp
+    (requests without any stamp are left out). Per month: requests, the share
+    first loaded more than `late_after_hours` after creation, and the exact
+    median and 95th percentile of the delay in hours.
+    """
+    from civicflow.operators.percentiles import exact_percentiles
+
+    first = (bronze.where(F.col("_pipeline_loaded_at").isNotNull())
+             .groupBy("unique_key")
+             .agg(F.min("created_date").alias("created"), F.min("_pipeline_loaded_at").alias("loaded")))
+    delays = first.select(F.year("created").alias("created_year"), F.month("created").alias("created_month"),
+                          F.greatest(F.timestamp_diff("SECOND", F.col("created"), F.col("loaded")),
+                                     F.lit(0)).alias("_delay"))
+    keys = ["created_year", "created_month"]
+    g = delays.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("_delay") > F.lit(late_after_hours * 3600)).alias("_late"))
+    p = exact_percentiles(delays, keys, F.col("_delay"), [0.5, 0.95]).drop("n")
+    return (g.join(p, keys, "left")
+            .select(*keys, "requests", pct(F.col("_late"), F.col("requests"), 1).alias("late_pct"),
+                    round_half_away(F.col("p0"), 1).alias("median_delay_hours"),
+                    round_half_away(F.col("p1"), 1).alias("p95_delay_hours"))
+            .orderBy(*keys))

@@ -348,3 +348,9 @@ def open_ticket_aging(spark, sf_dir):
     """Open-ticket backlog per agency by age band at the reference time."""
     lay = _layers(spark, sf_dir)
     return reports.open_ticket_aging(lay.fact(), lay.dim_agency(), lay.as_of)
+
+
+def load_latency_by_month(spark, sf_dir):
+    """How long requests took to reach Bronze, per creation month."""
+    sess.prepare(spark)
+    return checks.load_latency_by_month(read_input(spark, sf_dir, "request_history"))

@@ -8,8 +8,8 @@ map grows with the number of distinct durations.
 Durations here are whole seconds, so the k-th smallest value of a group can be
 found by refinement instead:
 
-1. count values per (group, coarse bucket), pre-aggregated on every map task;
-   a group has at most `2 ** bucket_bits` buckets;
+1. count values per (group, bucket of `2 ** bucket_bits` seconds), pre-aggregated
+   on every map task; a group's size is the sum of its bucket counts;
 2. running counts over a group's buckets give each bucket's rank range; the
    group's few target ranks (two per percentile) travel as one array joined
    to each bucket row, and each bucket keeps the ranks that fall inside it;
@@ -40,43 +40,39 @@ def _ranks_inside(df: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], seconds: Column, ps: list[float],
-                      bucket_bits: int = 16, scale: float = 3600.0) -> DataFrame:
+                      bucket_bits: int = 12, scale: float = 3600.0) -> DataFrame:
     """Per group: `n` (non-NULL values) and `p0`, `p1`, ... the exact continuous
     percentiles of `seconds / scale` for the fractions in `ps`.
 
     `seconds` must hold non-negative whole numbers; groups without a value are
-    left out. With no keys, the whole input is one group.
+    left out. With no keys, the whole input is one group. A bucket spans
+    `2 ** bucket_bits` seconds (about 68 minutes by default), so the second
+    pass holds at most that many distinct values per chosen bucket.
     """
     if not keys:
         one = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], seconds, ps, bucket_bits, scale)
         return one.drop("_all")
-    vals = df.select(*keys, seconds.cast("long").alias("_s")).where(F.col("_s").isNotNull())
-    groups = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_s").alias("_max"))
-    # Bucket width per group: the smallest power of two giving at most 2 ** bucket_bits buckets.
-    bits = F.ceil(F.log2(F.col("_max").cast("double") + F.lit(1.0))).cast("int")
+    vals = (df.select(*keys, seconds.cast("long").alias("_s")).where(F.col("_s").isNotNull())
+            .withColumn("_b", F.shiftright(F.col("_s"), bucket_bits)))
+    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(*keys)
+    buckets = _with_rank_range(buckets.withColumn("n", F.sum("_c").over(whole)), keys, "_b")
     positions = [F.lit(float(p)) * (F.col("n") - 1).cast("double") for p in ps]
     ranks = F.array_distinct(F.array(*[F.floor(x).cast("long") for x in positions],
                                      *[F.ceil(x).cast("long") for x in positions]))
-    groups = groups.select(*keys, "n", F.greatest(F.lit(0), bits - F.lit(bucket_bits)).alias("_shift"),
-                           ranks.alias("_ranks"))
-
-    vals = vals.join(groups.select(*keys, "_shift"), keys, "inner").withColumn(
-        "_b", F.expr("shiftright(_s, _shift)"))
-    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    buckets = _with_rank_range(buckets, keys, "_b").join(groups.select(*keys, "_ranks"), keys, "inner")
-    chosen = _ranks_inside(buckets).select(*keys, "_b", "_start", "_rank")
+    chosen = _ranks_inside(buckets.withColumn("_ranks", ranks)).select(*keys, "n", "_b", "_start", "_rank")
 
-    wanted = chosen.select(*keys, "_b", "_start").distinct()
-    seconds_counts = (vals.join(wanted.select(*keys, "_b"), keys + ["_b"], "left_semi")
-                      .groupBy(*keys, "_b", "_s").agg(F.count(F.lit(1)).alias("_c")))
     wanted_ranks = chosen.groupBy(*keys, "_b").agg(F.collect_set("_rank").alias("_ranks"),
-                                                   F.first("_start").alias("_bstart"))
+                                                   F.first("_start").alias("_bstart"), F.first("n").alias("n"))
+    seconds_counts = (vals.join(wanted_ranks.select(*keys, "_b"), keys + ["_b"], "left_semi")
+                      .groupBy(*keys, "_b", "_s").agg(F.count(F.lit(1)).alias("_c")))
     per_second = _with_rank_range(seconds_counts.join(wanted_ranks, keys + ["_b"], "inner"),
                                   keys + ["_b"], "_s", F.col("_bstart"))
-    found = _ranks_inside(per_second).select(*keys, "_rank", (F.col("_s").cast("double") / F.lit(scale)).alias("_v"))
+    found = _ranks_inside(per_second).select(*keys, "n", "_rank",
+                                             (F.col("_s").cast("double") / F.lit(scale)).alias("_v"))
 
-    values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
-    out = groups.select(*keys, "n").join(values, keys, "inner")
+    out = found.groupBy(*keys).agg(F.first("n").alias("n"),
+                                   F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
     cols = []
     for i, p in enumerate(ps):
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")

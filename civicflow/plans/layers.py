@@ -124,7 +124,7 @@ class Layers:
 
 def layers_for(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Layers:
     """The session's shared `Layers` of a source folder and reference time."""
-    key = (spark.sparkContext.applicationId, posixpath.normpath(source_dir), as_of)
+    key = (sess.session_id(spark), posixpath.normpath(source_dir), as_of)
     if key not in _CACHE:
         _CACHE[key] = Layers(spark, source_dir, as_of)
     return _CACHE[key]

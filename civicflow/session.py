@@ -47,22 +47,46 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _conf(spark: SparkSession, key: str) -> str | None:
+    try:
+        return spark.conf.get(key, None)
+    except Exception:
+        return None
+
+
+def session_id(spark: SparkSession) -> str:
+    """Identifier of the running application (classic or connected session)."""
+    app = _conf(spark, "spark.app.id")
+    if app:
+        return app
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return str(id(spark))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for materialised tables and streaming checkpoints.
 
     Uses the cluster's `spark.checkpoint.dir`. A local session without one gets
     a new folder, registered as its checkpoint folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = _conf(spark, "spark.checkpoint.dir")
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
-        if not sc.master.startswith("local"):
+        master = _conf(spark, "spark.master") or ""
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="civicflow-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -19,7 +19,7 @@ from civicflow import schema as S
 from civicflow import session as sess
 from civicflow.config import DEFAULT_AS_OF, BusinessRules
 from civicflow.plans import gold
-from civicflow.plans.silver import build_silver_full, read_silver
+from civicflow.plans.silver import build_silver_full, read_silver, stg_requests
 from civicflow.sources.lookups import rules_from_lookups
 from civicflow.sources.tables import read_input, read_table, write_overwrite
 
@@ -80,7 +80,7 @@ class Layers:
 
     def fact(self) -> DataFrame:
         if "fact_requests" not in self._tables:
-            df = gold.fact_requests(self.silver(), self.as_of)
+            df = gold.fact_requests(stg_requests(self.silver()), self.as_of)
             write_overwrite(df, self.path("fact_requests"), S.MONTH_PARTITION)
             self._tables["fact_requests"] = read_table(self.spark, self.path("fact_requests"), S.FACT_SCHEMA)
         return self._tables["fact_requests"]

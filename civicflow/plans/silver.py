@@ -49,3 +49,9 @@ def build_silver_full(spark: SparkSession, bronze: DataFrame, rules: BusinessRul
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, S.SILVER_SCHEMA)
+
+
+def stg_requests(silver: DataFrame) -> DataFrame:
+    """The staging projection Gold models read: the Silver columns they use,
+    unchanged, so later scans prune the unused free-text and transport columns."""
+    return silver.select(*S.STAGING_COLUMNS)

@@ -72,9 +72,19 @@ SILVER_SCHEMA = T.StructType(
     list(BRONZE_SCHEMA.fields) + [T.StructField(n, t) for n, t in SILVER_DERIVED]
 )
 
+# Silver columns the Gold models read: Silver without the cross streets, landmark,
+# borough-block-lot, state-plane coordinates and the seven transport columns.
+STAGING_DROPPED = [
+    "cross_street_1", "cross_street_2", "landmark", "bbl", "x_coordinate_state_plane",
+    "y_coordinate_state_plane", "vehicle_type", "taxi_company_borough", "taxi_pick_up_location",
+    "bridge_highway_name", "bridge_highway_direction", "road_ramp", "bridge_highway_segment",
+]
+
 # Silver and the fact are laid out by creation month.
 MONTH_PARTITION = ["created_year", "created_month"]
 
+STAGING_COLUMNS = [c for c in SILVER_COLUMNS if c not in STAGING_DROPPED]
+
 FACT_COLUMNS = [
     "fact_key", "complaint_type_key", "agency_key", "location_key", "unique_key",
     "created_date", "closed_date", "due_date", "created_year", "created_month",

@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,8 +177,3 @@ def daily_replay_backfill(spark: SparkSession, bronze: DataFrame, rules: Busines
         upsert_partitioned(spark, silver_path, silver_rows(batch, rules, as_of), ["unique_key"], MONTH)
         write_append(spark.createDataFrame([(int(k), dt.datetime.now())], PROGRESS_SCHEMA), progress_path)
     return read_silver(spark, silver_path)
-
-
-def work_paths(spark: SparkSession, purpose: str, *names: str) -> dict[str, str]:
-    root = sess.new_work_dir(spark, purpose)
-    return {n: posixpath.join(root, n) for n in names}

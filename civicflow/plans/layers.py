@@ -19,7 +19,7 @@ from civicflow import schema as S
 from civicflow import session as sess
 from civicflow.config import DEFAULT_AS_OF, BusinessRules
 from civicflow.plans import gold
-from civicflow.plans.silver import build_silver_full, read_silver, stg_requests
+from civicflow.plans.silver import build_silver_full, stg_requests
 from civicflow.sources.lookups import rules_from_lookups
 from civicflow.sources.tables import read_input, read_table, write_overwrite
 

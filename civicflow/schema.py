@@ -108,8 +108,3 @@ FACT_SCHEMA = T.StructType(
     + [T.StructField(c, silver_type(c)) for c in FACT_COLUMNS[17:33]]
     + [T.StructField("_gold_refreshed_at", T.TimestampType())]
 )
-
-
-def ddl(schema: T.StructType) -> str:
-    """DDL text of a schema, for `createDataFrame` and streaming readers."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -85,8 +85,10 @@ def replay_fetch(options: dict, start: str, end: str, limit: int, offset: int) -
     records = _REPLAY_CACHE.get(key)
     if records is None:
         lo, hi = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
-        since = pa.scalar(lo.replace(tzinfo=dt.timezone.utc), type=pa.timestamp("us", tz="UTC"))
-        pages = ds.dataset(options["replay_pages"]).to_table(
+        archive = ds.dataset(options["replay_pages"])
+        stamp_type = archive.schema.field("fetched_at").type
+        since = pa.scalar(lo if stamp_type.tz is None else lo.replace(tzinfo=dt.timezone.utc), type=stamp_type)
+        pages = archive.to_table(
             columns=["fetched_at", "page_id", "http_status", "payload"],
             filter=(ds.field("fetched_at") >= since) & (ds.field("http_status") == 200)).to_pylist()
         newest: dict = {}

@@ -75,3 +75,28 @@ def test_new_fields_become_bronze_columns_by_name(spark, tmp_path):
     got = {r["unique_key"]: r for r in df.collect()}
     assert got["2"][":@computed_region_x"] == "3" and got["1"]["location"] == '{"latitude":"40.7"}'
     assert dict(df.dtypes)["police_precinct"] == "bigint"
+
+
+def test_refetch_audit_counts_copies_and_ties(spark):
+    import datetime as dt
+
+    from civicflow import schema as S
+    t1, t2 = dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 7)
+    cols = S.BRONZE_COLUMNS + [S.ROW_ID]
+
+    def row(key, status, stamp, rid):
+        values = dict.fromkeys(cols)
+        values.update(unique_key=key, created_date=dt.datetime(2024, 1, 5), status=status,
+                      _pipeline_loaded_at=stamp, _dlt_id=rid)
+        return tuple(values[c] for c in cols)
+
+    schema = S.BRONZE_SCHEMA.add(S.ROW_ID, "string")
+    rows = [row("a", "Open", t1, "r1"), row("a", "Open", t1, "r1"), row("a", "Closed", t2, "r2"),
+            row("a", None, None, "r3"), row("b", "Open", t2, "r4"), row("b", "Closed", t2, "r5"),
+            row("c", "Open", t1, "r6")]
+    got = {r["unique_key"]: r for r in ingest.refetch_audit(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {"a", "b"}
+    a, b = got["a"], got["b"]
+    assert (a["fetches"], a["exact_copies"], a["null_stamps"], a["status_values"], a["tied_latest"]) == (4, 1, 1, 2, False)
+    assert (a["first_loaded_at"], a["last_loaded_at"]) == (t1, t2)
+    assert (b["fetches"], b["exact_copies"], b["tied_latest"]) == (2, 0, True)

@@ -90,7 +90,8 @@ def test_refetch_audit_counts_copies_and_ties(spark):
                       _pipeline_loaded_at=stamp, _dlt_id=rid)
         return tuple(values[c] for c in cols)
 
-    schema = S.BRONZE_SCHEMA.add(S.ROW_ID, "string")
+    from pyspark.sql import types as T
+    schema = T.StructType(S.BRONZE_SCHEMA.fields + [T.StructField(S.ROW_ID, T.StringType())])
     rows = [row("a", "Open", t1, "r1"), row("a", "Open", t1, "r1"), row("a", "Closed", t2, "r2"),
             row("a", None, None, "r3"), row("b", "Open", t2, "r4"), row("b", "Closed", t2, "r5"),
             row("c", "Open", t1, "r6")]

@@ -25,3 +25,19 @@ def test_replay_equals_full_clean_and_resumes_without_redoing_steps(spark, tmp_p
     again = sorted((r["unique_key"], r["status"], r["created_month"])
                    for r in daily_replay_backfill(spark, bronze, rules, DEFAULT_AS_OF, silver, progress).collect())
     assert again == first and spark.read.parquet(progress).count() == steps == 4
+
+
+def test_incremental_upsert_loads_all_first_and_nothing_on_replay(spark, tmp_path):
+    from civicflow.plans.incremental import silver_incremental_upsert
+    c = ts("2023-05-01 10:00:00")
+    bronze = bronze_df(spark, [
+        bronze_row(unique_key="1", created_date=c, status="Open", _pipeline_loaded_at=ts("2023-05-02 00:00:00")),
+        bronze_row(unique_key="1", created_date=c, status="Closed", _pipeline_loaded_at=ts("2023-05-09 00:00:00")),
+        bronze_row(unique_key="2", created_date=c, status="Open", _pipeline_loaded_at=None)])
+    path = str(tmp_path / "silver")
+    silver, first = silver_incremental_upsert(spark, bronze, path, BusinessRules(), DEFAULT_AS_OF)
+    assert (first["cursor"], first["rows_read"], first["rows_kept"], first["silver_rows"]) == (None, 3, 2, 2)
+    before = sorted(tuple(r) for r in silver.collect())
+    silver, second = silver_incremental_upsert(spark, bronze, path, BusinessRules(), DEFAULT_AS_OF)
+    assert (second["rows_read"], second["silver_rows"]) == (0, 2)
+    assert sorted(tuple(r) for r in silver.collect()) == before

@@ -101,3 +101,16 @@ def test_refetch_audit_counts_copies_and_ties(spark):
     assert (a["fetches"], a["exact_copies"], a["null_stamps"], a["status_values"], a["tied_latest"]) == (4, 1, 1, 2, False)
     assert (a["first_loaded_at"], a["last_loaded_at"]) == (t1, t2)
     assert (b["fetches"], b["exact_copies"], b["tied_latest"]) == (2, 0, True)
+
+
+def test_cursor_after_committed_run_counts_later_stopped_runs(spark):
+    runs = spark.createDataFrame([
+        run(1, "completed", "2024-01-01 06:00:00", "2024-01-01 05:00:00"),
+        run(2, "failed", "2024-01-02 06:00:00"),
+        run(3, "completed", "2024-01-02 10:00:00", "2024-01-02 05:30:00"),
+        run(4, "running", "2024-01-03 06:00:00"),
+        run(5, "completed", "2024-01-04 06:00:00", "2024-01-09 00:00:00", job="service_requests_backfill"),
+    ], RUN_COLUMNS)
+    row = ingest.next_fetch_cursor(runs).first()
+    assert row["last_completed_run_id"] == 3 and str(row["last_cursor"]) == "2024-01-02 05:30:00"
+    assert str(row["fetch_from"]) == "2024-01-02 04:30:00" and row["stopped_runs"] == 1

@@ -7,11 +7,15 @@ it derives them here.
 from __future__ import annotations
 
 import hashlib
+import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm import byte_bpe
+from civicflow.llm.ngram_join import link_similar
 from civicflow.llm.substring_dedup import remove_repeated_passages
 
 
@@ -29,3 +33,25 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     kept = remove_repeated_passages(docs, window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.arrow_udf(_words_sha256, "string")("text").alias("kept_sha256"), "spans")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of at least 0.85."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return link_similar(docs, size=4, threshold=85).select("doc_id", "n_shingles", "component_id")
+
+
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """Digest of each list of ids as little-endian unsigned 32-bit integers."""
+    ends = ids.offsets.to_numpy()
+    raw = memoryview(ids.values.to_numpy().astype("<u4").view(np.uint8))
+    return pa.array([hashlib.sha256(raw[4 * a:4 * b]).hexdigest() for a, b in zip(ends, ends[1:])], type=pa.string())
+
+
+def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts of the documents, with digests of their ids and of the bytes these decode to."""
+    ranks = byte_bpe.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))

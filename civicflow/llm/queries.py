@@ -8,14 +8,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import byte_bpe
+from civicflow.llm import byte_bpe, quality_crf
+from civicflow.llm.chat_format import format_turns, read_segment, unescape
+from civicflow.llm.decontamination import find_benchmark_passages
+from civicflow.llm.html_text import extract_main_text
+from civicflow.llm.license_scan import scan_licenses
+from civicflow.llm.line_cleaning import clean_lines
 from civicflow.llm.ngram_join import link_similar
+from civicflow.llm.sharding import shuffle_into_shards
 from civicflow.llm.substring_dedup import remove_repeated_passages
 
 
@@ -55,3 +62,85 @@ def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = No
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
                        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it is kept once bad lines are gone."""
+    docs = clean_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                       "n_lines_removed")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document inside 13-word windows of benchmark items, and which items those are."""
+    docs = find_benchmark_passages(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return docs.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or contains."""
+    docs = read_table(spark, folder, "documents").select("doc_id", scan_licenses("text").alias("found")).select("doc_id", "found.*")
+    return docs.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+CONVERSATION = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of each conversation, read from its sorted segments one at a time."""
+    def row() -> dict:
+        return {"conv_id": current, "n_turns": turns, "turns_sha256": all_text.hexdigest(), "loss_chars": learned_chars,
+                "loss_sha256": learned.hexdigest(), "formatted_chars": chars}
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = pa.schema([(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names])
+    turns = 0
+    for batch in batches:
+        done = []
+        for conversation, segment, start, end in zip(*(batch[c].to_pylist() for c in ("conversation", "segment", "loss_start", "loss_end"))):
+            if turns == 0 or conversation != current:
+                if turns:
+                    done.append(row())
+                current, turns, chars, learned_chars, all_text, learned = conversation, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+            role, text = read_segment(segment)
+            turns += 1
+            chars += len(segment)
+            all_text.update(f"{role}\n{text}\n".encode())
+            if start is not None:
+                loss = unescape(segment[start:end])
+                learned_chars += len(loss)
+                learned.update(loss.encode())
+        yield pa.RecordBatch.from_pylist(done, schema=schema)
+    if turns:
+        yield pa.RecordBatch.from_pylist([row()], schema=schema)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations and report, read back from the result, their turns, learned text and length."""
+    order = ["conversation", "order", "position", "segment"]
+    segments = format_turns(conversations).repartition("conversation").sortWithinPartitions(*order)
+    return segments.mapInArrow(_read_back, CONVERSATION)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = quality_crf.train_on(docs, read_table(spark, folder, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_crf.quality("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality_crf.GOOD).cast("int")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A uniform shuffle of all documents into 24 shards of equal row counts."""
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
+    return shuffle_into_shards(docs, 24).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                                F.lit(None).cast("int").alias("grown_shard"))

@@ -18,8 +18,8 @@ WINDOW = 8
 LEAST_WORDS = 20
 #: In percent of all words.
 MOST_REPEATED = 30
-#: A sentence ends with one of these, perhaps inside quotes or brackets.
-SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
+#: A finished sentence anywhere in the line (the line itself may be cut off), or an announcement at its end.
+SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(\s|$)|[:;]\s*$"
 #: Marks and symbols that are no letters; prose has few of them.
 MARK = r"[!#*$%&|<>{}=_\\/~^+@\[\]]"
 MOST_MARKS = 0.15
@@ -43,7 +43,7 @@ def is_boilerplate(line: Column) -> Column:
 
 
 def is_unpunctuated(line: Column) -> Column:
-    """No sentence end, or more marks than prose has."""
+    """No finished sentence, or more marks than prose has."""
     return ~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(MARK)) > MOST_MARKS * F.length(line))
 
 

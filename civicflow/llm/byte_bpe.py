@@ -1,75 +1,75 @@
 """Byte-level BPE: texts to token ids and back, many pieces at a time.
 
-A text is split into pieces by a pattern. Each distinct piece of a block of texts
-is encoded once. Pieces of similar length share one padded matrix of token ids,
-one piece per row. In each round every row merges its leftmost pair of least
-rank, found in a hash table of pairs; rows close the gap, and finished rows leave
-the matrix.
+A text is split into pieces (words with the space before them, numbers, runs of
+marks, white space), and each distinct piece is encoded once. Pieces of similar
+length share one padded matrix of token ids, one piece per row. In each round
+every row merges its leftmost pair of least rank, found in a hash table of pairs;
+rows close the gap, and finished rows leave the matrix.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
+import unicodedata
 from functools import lru_cache
-from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civicflow.llm.repeats import blocks
+from civicflow.llm.words import mix, text_bytes, window_totals
 
-#: The pieces that are encoded separately. The same pieces as the pattern published with the rank files, with the
-#: commonest kind first and no backtracking; white space is the Unicode property.
-SPLIT_PATTERN = (r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
-                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-NO_PAIR = np.int32(2**31 - 1)
+NOTHING = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap: their rows would make a matrix mostly padding.
 LONGEST_ROW = 256
 ROWS_AT_ONCE = 1 << 14
 #: Distinct pieces a worker remembers between blocks.
-REMEMBERED = 200_000
-
-
-class PairTable:
-    """Open-addressing hash table from pairs of token ids to the id of the merged token."""
-
-    def __init__(self, pairs: np.ndarray, merged: np.ndarray):
-        bits = max(4, int(np.ceil(np.log2(len(pairs) * 4 + 1))))
-        self.shift, self.mask = np.uint64(64 - bits), np.int64((1 << bits) - 1)
-        self.pairs = np.full(1 << bits, -1, dtype=np.int64)
-        self.merged = np.full(1 << bits, NO_PAIR, dtype=np.int32)
-        slot = self._slot(pairs)
-        while len(pairs):
-            free = np.flatnonzero(self.pairs[slot] < 0)
-            _, one = np.unique(slot[free], return_index=True)
-            placed = free[one]
-            self.pairs[slot[placed]], self.merged[slot[placed]] = pairs[placed], merged[placed]
-            rest = np.ones(len(pairs), dtype=bool)
+REMEMBERED = 600_000
+
+OTHER, SPACE, LETTER, NUMBER = range(4)
+#: The characters with the Unicode property White_Space.
+WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
+
+class HashTable:
+    """Open-addressing table from 64-bit keys (not negative) to 32-bit values."""
+
+    def __init__(self, size: int):
+        bits = max(4, int(np.ceil(np.log2(size * 3 + 1))))
+        self.shift, self.mask, self.used = np.uint64(64 - bits), np.int64((1 << bits) - 1), 0
+        self.keys = np.full(1 << bits, -1, dtype=np.int64)
+        self.values = np.full(1 << bits, NOTHING, dtype=np.int32)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def insert(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that the table doesn't hold yet."""
+        self.used += len(keys)
+        slot = self._slot(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[slot] < 0)
+            placed = free[np.unique(slot[free], return_index=True)[1]]
+            self.keys[slot[placed]], self.values[slot[placed]] = keys[placed], values[placed]
+            rest = np.ones(len(keys), dtype=bool)
             rest[placed] = False
-            pairs, merged, slot = pairs[rest], merged[rest], (slot[rest] + 1) & self.mask
-
-    def _slot(self, pairs: np.ndarray) -> np.ndarray:
-        return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-
-    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Id of each merged pair, or NO_PAIR; an id below 0 is padding and merges with nothing."""
-        pairs = (left.astype(np.int64) << 32) | right
-        slot = self._slot(pairs)
-        there = self.pairs[slot]
-        out = np.where(there == pairs, self.merged[slot], NO_PAIR)
-        open_ = np.flatnonzero((there != pairs) & (there >= 0))
+            keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) & self.mask
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or NOTHING."""
+        slot = self._slot(keys)
+        there = self.keys[slot]
+        out = np.where(there == keys, self.values[slot], NOTHING)
+        open_ = np.flatnonzero((there != keys) & (there >= 0))
         while len(open_):
             slot[open_] = (slot[open_] + 1) & self.mask
-            there = self.pairs[slot[open_]]
-            found = there == pairs[open_]
-            out[open_[found]] = self.merged[slot[open_[found]]]
+            there = self.keys[slot[open_]]
+            found = there == keys[open_]
+            out[open_[found]] = self.values[slot[open_[found]]]
             open_ = open_[~found & (there >= 0)]
-        out[(left < 0) | (right < 0)] = NO_PAIR
         return out
 
 
@@ -79,6 +79,45 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of every Unicode character."""
+    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], dtype=np.uint8)
+    kinds[WHITE_SPACE] = SPACE
+    return kinds
+
+
+def piece_starts(characters: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts begin, given their code points and the places between texts.
+
+    The same pieces as those of the pattern published with the rank files:
+    's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
+    """
+    n = len(characters)
+    padded = np.append(characters, [0, 0, 0])
+    kind = character_kinds()[characters]
+    edge = np.zeros(n + 1, dtype=bool)
+    edge[edges] = True
+    edge[0] = edge[n] = True
+    start = edge[:n].copy()
+    start[1:] |= kind[1:] != kind[:-1]
+    blank = characters == 0x20
+    # a blank joins the piece after it, and leaves the white space before it
+    joined = np.append(False, blank[:-1]) & (kind != SPACE) & ~edge[:n]
+    start &= ~joined
+    before_word = (kind == SPACE) & ~edge[1:] & np.append(kind[1:] != SPACE, False)
+    start |= before_word
+    quote = np.flatnonzero((characters == 0x27) & start & ~edge[1:])
+    one, two = padded[quote + 1], padded[quote + 2]
+    pair = ~edge[np.minimum(quote + 2, n)]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long_ = pair & (((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l")))
+    start[quote[short | long_] + 1] = False
+    after = np.concatenate([quote[short] + 2, quote[long_] + 3])
+    start[after[after < n]] = True
+    return np.flatnonzero(start)
+
+
 class Vocabulary:
     """Tokens of a rank file (one base64 token and its rank per line)."""
 
@@ -87,7 +126,8 @@ class Vocabulary:
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         left, right, merged = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
-        self.table = PairTable((left << 32) | right, merged.astype(np.int32))
+        self.table = HashTable(len(pairs))
+        self.table.insert((left << 32) | right, merged.astype(np.int32))
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         size = max(self.ranks.values()) + 1
         self.tokens = [b""] * size
@@ -96,29 +136,45 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
-        self.split = regex.compile(SPLIT_PATTERN)
         self.forget()
 
     def forget(self) -> None:
-        self.known = defaultdict(count().__next__)
+        self.known = HashTable(REMEMBERED)
         self.piece_ids, self.piece_lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Id of each merged pair, or NOTHING; an id below 0 is padding and merges with nothing."""
+        out = self.table.find((left.astype(np.int64) << 32) | np.maximum(right, 0))
+        out[(left < 0) | (right < 0)] = NOTHING
+        return out
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, and how many belong to each text."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        pieces = [self.split.findall(t) for t in texts]
-        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), dtype=np.int64)
-        if len(self.known) > len(self.piece_lengths):
-            fresh = [p.encode() for p in list(self.known)[len(self.piece_lengths):]]
-            ids, lengths = self.encode_pieces(fresh)
+        data, offsets = text_bytes(column)
+        text = data.tobytes().decode()
+        characters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+        edges = offsets if len(characters) == len(data) else np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
+        starts = piece_starts(characters, edges)
+        ends = np.append(starts[1:], len(characters))[:len(starts)]
+        keys = (mix(window_totals(characters, starts, ends) + (ends - starts).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+        numbers = self.known.find(keys)
+        if (numbers == NOTHING).any():
+            if len(self.piece_lengths) > REMEMBERED:
+                self.forget()
+                numbers[:] = NOTHING
+            missing = np.flatnonzero(numbers == NOTHING)
+            fresh, at, back = np.unique(keys[missing], return_index=True, return_inverse=True)
+            ids, lengths = self.encode_pieces([text[a:b].encode() for a, b in zip(starts[missing[at]].tolist(), ends[missing[at]].tolist())])
+            new = np.arange(len(self.piece_lengths), len(self.piece_lengths) + len(fresh), dtype=np.int32)
+            if self.known.used + len(fresh) <= 2 * REMEMBERED:
+                self.known.insert(fresh, new)
+            numbers[missing] = new[back]
             self.piece_ids = np.concatenate([self.piece_ids, ids])
             self.piece_lengths = np.concatenate([self.piece_lengths, lengths])
-        starts = np.cumsum(self.piece_lengths) - self.piece_lengths
+        id_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         lengths = self.piece_lengths[numbers]
-        ids = self.piece_ids[spread(starts[numbers], lengths)]
-        ends = np.append(0, np.cumsum(lengths))
-        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
+        ids = self.piece_ids[spread(id_starts[numbers], lengths)]
+        return ids, np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(starts, edges)])
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces one after the other, and how many belong to each piece."""
@@ -151,13 +207,13 @@ class Vocabulary:
         ids = np.full((len(pieces), width + 1), -1, dtype=np.int32)
         ids[np.repeat(np.arange(len(pieces)), lengths), spread(np.zeros(len(pieces), np.int64), lengths)] = (
             self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)])
-        pair = self.table.find(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(pieces), width)
+        pair = self.merged(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(pieces), width)
         merged = np.full((len(pieces), width), -1, dtype=np.int32)
         row = np.arange(len(pieces))
         while len(row):
             at = pair.argmin(axis=1)
             best = pair[np.arange(len(row)), at]
-            over = best == NO_PAIR
+            over = best == NOTHING
             if over.any():
                 merged[row[over], :ids.shape[1] - 1] = ids[over, :-1]
                 row, ids, pair, at, best = row[~over], ids[~over], pair[~over], at[~over], best[~over]
@@ -171,18 +227,18 @@ class Vocabulary:
             ids = np.take_along_axis(ids, shifted, axis=1)
             ids[k, at] = best
             pair = np.take_along_axis(pair, shifted[:, :used], axis=1)
-            pair[k, at] = self.table.find(ids[k, at], ids[k, at + 1])
+            pair[k, at] = self.merged(ids[k, at], ids[k, at + 1])
             inner = at > 0
-            pair[k[inner], at[inner] - 1] = self.table.find(ids[k[inner], at[inner] - 1], ids[k[inner], at[inner]])
+            pair[k[inner], at[inner] - 1] = self.merged(ids[k[inner], at[inner] - 1], ids[k[inner], at[inner]])
         return merged[merged >= 0], lengths
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one long piece, with a heap of pairs over a linked list."""
         ids = self.byte_ids[np.frombuffer(piece, dtype=np.uint8)]
-        ranks = self.table.find(ids[:-1], ids[1:])
+        ranks = self.merged(ids[:-1], ids[1:])
         ids, n = ids.tolist(), len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(int(r), i, ids[i], ids[i + 1]) for i, r in enumerate(ranks) if r != NO_PAIR]
+        heap = [(int(r), i, ids[i], ids[i + 1]) for i, r in enumerate(ranks) if r != NOTHING]
         heapq.heapify(heap)
         while heap:
             rank, i, left, right = heapq.heappop(heap)
@@ -223,7 +279,7 @@ def encode(text: Column | str, ranks: bytes) -> Column:
     def run(column: pa.Array) -> pa.Array:
         vocab, ids, counts = vocabulary(ranks), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for start, length in blocks(column):
-            own, own_counts = vocab.encode([t or "" for t in column.slice(start, length).to_pylist()])
+            own, own_counts = vocab.encode(column.slice(start, length))
             ids.append(own)
             counts.append(own_counts)
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), type=pa.int32()), pa.array(np.concatenate(ids)))

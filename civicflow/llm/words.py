@@ -61,6 +61,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
+def window_totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hash of each range of values; the ranges ascend and don't overlap."""
+    out = np.empty(len(starts), dtype=_U64)
+    i = 0
+    while i < len(out):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + _SEGMENT, side="right")))
+        low, high = int(starts[i]), int(ends[j - 1])
+        power, inverse = _power_tables(high - low + 1)
+        total = np.zeros(high - low + 1, dtype=_U64)
+        np.cumsum((values[low:high].astype(_U64) + _U64(1)) * power[:high - low], out=total[1:])
+        begin, end = starts[i:j] - low, ends[i:j] - low
+        out[i:j] = (total[end] - total[begin]) * inverse[begin]
+        i = j
+    return out
+
+
 @dataclass
 class Words:
     """Words of consecutive texts; text i owns the words first[i] up to first[i + 1]."""
@@ -77,17 +93,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        out = np.empty(len(self.starts), dtype=_U64)
-        i = 0
-        while i < len(out):
-            j = max(i + 1, int(np.searchsorted(self.ends, self.starts[i] + _SEGMENT, side="right")))
-            low, high = int(self.starts[i]), int(self.ends[j - 1])
-            power, inverse = _power_tables(high - low)
-            total = np.zeros(high - low + 1, dtype=_U64)
-            np.cumsum((self.data[low:high].astype(_U64) + _U64(1)) * power[:high - low], out=total[1:])
-            begin, end = self.starts[i:j] - low, self.ends[i:j] - low
-            out[i:j] = (total[end] - total[begin]) * inverse[begin]
-            i = j
+        out = window_totals(self.data, self.starts, self.ends)
         return mix(out + (self.ends - self.starts).astype(_U64) * _U64(0xD6E8FEB86659FD93))
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -23,7 +24,7 @@ def library(ranks):
 
 def odd_texts():
     rng = random.Random(3)
-    alphabet = "aábcde  \n\t\r\x1c\x1f\x85  'sx19٣漢字🙂👩‍💻%$#!"
+    alphabet = "''aábcdevl  \n\t\r\x1c\x1f\x85  'sx19٣漢字🙂👩‍💻%$#!"
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(60))) for _ in range(400)]
     texts += ["", " ", "don't we'll", "<|endoftext|>", "a" * 5000, "ab" * 3000 + "!" * 700, " " * 900 + "x", "0123456789" * 80]
     return texts + ["the cat sat on the mat " * 200, "Überraschungsmoment " * 3, "".join(map(chr, range(1, 0x500)))]
@@ -41,7 +42,7 @@ def test_workers_forget_pieces_without_changing_ids(ranks, library, monkeypatch)
     monkeypatch.setattr("civicflow.llm.byte_bpe.REMEMBERED", 5)
     vocab = Vocabulary(ranks)
     for text in odd_texts()[:50]:
-        ids, counts = vocab.encode([text])
+        ids, counts = vocab.encode(pa.array([text]))
         assert ids.tolist() == library.encode_ordinary(text) and counts.tolist() == [len(ids)]
 
 

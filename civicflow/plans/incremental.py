@@ -23,7 +23,7 @@ from civicflow import schema as S
 from civicflow import session as sess
 from civicflow.config import BusinessRules
 from civicflow.functions.temporal import ts_lit
-from civicflow.operators.upsert import upsert_partitioned
+from civicflow.operators.upsert import finish_pending_upsert, upsert_partitioned
 from civicflow.plans import gold
 from civicflow.plans.silver import read_silver, silver_rows
 from civicflow.sources.tables import path_exists, read_table, write_append, write_overwrite
@@ -31,11 +31,16 @@ from civicflow.sources.tables import path_exists, read_table, write_append, writ
 MONTH = S.MONTH_PARTITION
 
 
-def silver_cursor(spark: SparkSession, silver_path: str):
-    """Greatest load stamp in Silver; None when Silver is missing or has no stamp."""
+def silver_cursor(spark: SparkSession, silver_path: str) -> str | None:
+    """Greatest load stamp in Silver as text; None when Silver is missing or has no stamp.
+
+    Text keeps the stamp as stored: a collected timestamp would shift by the time
+    zone of the machine that runs the job.
+    """
+    finish_pending_upsert(spark, silver_path, MONTH)
     if not path_exists(spark, silver_path):
         return None
-    return spark.read.parquet(silver_path).agg(F.max(S.LOAD_STAMP)).first()[0]
+    return spark.read.parquet(silver_path).agg(F.max(S.LOAD_STAMP).cast("string")).first()[0]
 
 
 def silver_incremental_upsert(spark: SparkSession, bronze: DataFrame, silver_path: str,
@@ -43,8 +48,10 @@ def silver_incremental_upsert(spark: SparkSession, bronze: DataFrame, silver_pat
     """Clean Bronze rows loaded strictly after Silver's cursor and upsert them by key.
 
     With no Silver (or no stamp in it) the batch is all of Bronze. The cursor
-    filter is a literal, so it reaches the Bronze scan. Replaying the same
-    batch leaves Silver unchanged. Returns Silver and the run's counts.
+    filter is a literal, so it reaches the Bronze scan. An upsert that was stopped
+    half-way is completed first, so the cursor never runs ahead of the rows.
+    Replaying the same batch leaves Silver unchanged. Returns Silver and the run's
+    counts.
     """
     cursor = silver_cursor(spark, silver_path)
     stamp = F.col(S.LOAD_STAMP)
@@ -132,10 +139,15 @@ def open_ticket_months(fact: DataFrame) -> DataFrame:
 
 def refresh_agency_mart(spark: SparkSession, mart_path: str, fact: DataFrame, dim_ag: DataFrame,
                         months: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Recompute touched months and months with open tickets, then volume changes."""
+    """Recompute touched months and months with open tickets, then volume changes.
+
+    Names and categories are those of the dimension in all months, as in a rebuild.
+    """
     touched = months.unionByName(open_ticket_months(fact)).distinct()
     prior = spark.read.parquet(mart_path)
     fresh = gold.agency_month_stats(fact, dim_ag, as_of, months=touched)
+    named = ["agency_name", "agency_category"]
+    prior = prior.drop(*named).join(dim_ag.select("agency_key", *named), "agency_key")
     combined = _replace_months(prior.select(*gold.AGENCY_MART_BASE, "_refreshed_at"), fresh, touched)
     return _replace_table(spark, gold.agency_windows(combined), mart_path)
 
@@ -146,34 +158,37 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("step", T.LongType()),
                                 T.StructField("done_at", T.TimestampType())])
 
 
-def replay_steps(bronze: DataFrame, step: str = "year") -> DataFrame:
-    """Bronze rows with the replay step of their load: NULL stamps first (step 0),
-    then loads grouped by `step` ("year", "month" or "day") of their stamp."""
-    fmt = {"year": "yyyy", "month": "yyyyMM", "day": "yyyyMMdd"}[step]
-    s = F.col(S.LOAD_STAMP)
-    return bronze.withColumn("_step", F.when(s.isNull(), F.lit(0)).otherwise(
-        F.date_format(s, fmt).cast("long")))
+def replay_steps(bronze: DataFrame, step: str = "year") -> list[tuple[int, str | None, str | None]]:
+    """The replay's steps in load order: (number, first stamp, stamp after the last).
+
+    Rows without a stamp come first, as step 0 without bounds; the others are the
+    years, months or days (`step`) that hold loads.
+    """
+    start = F.date_trunc(step, S.LOAD_STAMP)
+    number = F.date_format(start, {"year": "yyyy", "month": "yyyyMM", "day": "yyyyMMdd"}[step]).cast("long")
+    rows = bronze.select(F.coalesce(number, F.lit(0)).alias("n"), start.cast("string").alias("a"),
+                         (start + F.expr(f"INTERVAL 1 {step}")).cast("string").alias("b")).distinct().orderBy("n").collect()
+    return [tuple(r) for r in rows]
 
 
 def daily_replay_backfill(spark: SparkSession, bronze: DataFrame, rules: BusinessRules, as_of: dt.datetime,
                           silver_path: str, progress_path: str, step: str = "year") -> DataFrame:
     """Rebuild Silver by upserting Bronze loads in load order.
 
-    Loads are processed in steps of consecutive loads; inside a step the
-    newest fetch per key wins, across steps the later step replaces the key's
-    row, which is the same as replaying one load at a time. After each step
-    Silver is written and the step recorded, so a stopped replay resumes
-    with the next step.
+    Loads are processed in steps of consecutive loads; inside a step the newest
+    fetch per key wins, across steps the later step replaces the key's row, which is
+    the same as replaying one load at a time. A step's bounds are literals, so they
+    reach the Bronze scan. After each step Silver is written and the step recorded,
+    so a stopped replay resumes with the next step.
     """
-    staged = replay_steps(bronze, step)
-    steps = [r[0] for r in staged.select("_step").distinct().orderBy("_step").collect()]
     done = set()
-    if path_exists(spark, progress_path):
+    if path_exists(spark, progress_path, PROGRESS_SCHEMA):
         done = {r[0] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("step").collect()}
-    for k in steps:
+    stamp = F.col(S.LOAD_STAMP)
+    for k, first, after in replay_steps(bronze, step):
         if k in done:
             continue
-        batch = staged.where(F.col("_step") == k).drop("_step")
+        batch = bronze.where(stamp.isNull() if first is None else (stamp >= ts_lit(first)) & (stamp < ts_lit(after)))
         upsert_partitioned(spark, silver_path, silver_rows(batch, rules, as_of), ["unique_key"], MONTH)
         write_append(spark.createDataFrame([(int(k), dt.datetime.now())], PROGRESS_SCHEMA), progress_path)
     return read_silver(spark, silver_path)

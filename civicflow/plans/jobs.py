@@ -239,9 +239,10 @@ def approx_unique_types_by_location(spark, sf_dir):
 # --- data contracts ---------------------------------------------------------
 
 def _rule_results(spark, sf_dir, suites=None):
+    """Rule results of some suites, also appended to the run record."""
     lay = _layers(spark, sf_dir)
     rules = Q.load_rules(lay.input("quality_rules"))
-    return Q.run_rules(spark, rules, lay.table, lay.as_of, suites)
+    return Q.record_results(Q.run_rules(spark, rules, lay.table, lay.as_of, suites), lay.path("quality_results"))
 
 
 def run_quality_rules(spark, sf_dir):
@@ -250,10 +251,12 @@ def run_quality_rules(spark, sf_dir):
 
 
 def bronze_quality_gate(spark, sf_dir):
+    """The Bronze contract; `daily_run` stops before Silver when an error rule fails."""
     return _rule_results(spark, sf_dir, Q.BRONZE_SUITES)
 
 
 def silver_quality_gate(spark, sf_dir):
+    """The Silver contract; `daily_run` stops before Gold when an error rule fails."""
     return _rule_results(spark, sf_dir, Q.SILVER_SUITES)
 
 
@@ -266,7 +269,10 @@ def model_tests(spark, sf_dir):
 
 
 def quality_gate_summary(spark, sf_dir):
-    return Q.quality_gate_summary(_rule_results(spark, sf_dir))
+    """Pass or fail per suite. `civicflow.plans.quality.check_layers` can stop at the first failure."""
+    lay = _layers(spark, sf_dir)
+    rules = Q.load_rules(lay.input("quality_rules"))
+    return Q.quality_gate_summary(Q.check_layers(spark, rules, lay.table, lay.as_of, lay.path("quality_results")))
 
 
 # --- ingestion --------------------------------------------------------------

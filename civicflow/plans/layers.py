@@ -5,7 +5,7 @@ Most jobs and reports read the same Silver, fact, dimensions and marts. A
 (`spark.checkpoint.dir`) and hands out DataFrames that read the written
 table, so lineage is cut at every layer and a lost executor never forces a
 rebuild from Bronze. Objects are kept per session, source folder and
-reference time.
+reference time until the input files change.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow import schema as S
 from civicflow import session as sess
@@ -21,9 +22,9 @@ from civicflow.config import DEFAULT_AS_OF, BusinessRules
 from civicflow.plans import gold
 from civicflow.plans.silver import build_silver_full, stg_requests
 from civicflow.sources.lookups import rules_from_lookups
-from civicflow.sources.tables import read_input, read_table, write_overwrite
+from civicflow.sources.tables import read_input, read_table, table_path, write_overwrite
 
-_CACHE: dict[tuple, "Layers"] = {}
+_CACHE: dict[tuple, tuple[int, "Layers"]] = {}
 
 
 class Layers:
@@ -122,12 +123,23 @@ class Layers:
         return getattr(self, name)()
 
 
+def input_state(spark: SparkSession, source_dir: str) -> int:
+    """Digest of the names, sizes and times of the files that the layers are built from."""
+    paths = [table_path(source_dir, name) for name in ("request_history", "code_lookups")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def layers_for(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Layers:
-    """The session's shared `Layers` of a source folder and reference time."""
+    """The session's shared `Layers` of a source folder and reference time.
+
+    They are built anew once files of Bronze or the lookups were added or changed.
+    """
     key = (sess.session_id(spark), posixpath.normpath(source_dir), as_of)
-    if key not in _CACHE:
-        _CACHE[key] = Layers(spark, source_dir, as_of)
-    return _CACHE[key]
+    state = input_state(spark, source_dir)
+    if key not in _CACHE or _CACHE[key][0] != state:
+        _CACHE[key] = (state, Layers(spark, source_dir, as_of))
+    return _CACHE[key][1]
 
 
 def forget_layers() -> None:

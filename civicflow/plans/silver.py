@@ -11,7 +11,7 @@ from civicflow import schema as S
 from civicflow.config import BusinessRules
 from civicflow.operators.cleaning import clean_requests
 from civicflow.operators.dedup import latest_per_key
-from civicflow.sources.tables import read_table, write_overwrite
+from civicflow.sources.tables import path_exists, read_table, write_overwrite
 
 
 def latest_request_rows(bronze: DataFrame) -> DataFrame:
@@ -35,8 +35,12 @@ def build_silver_full(spark: SparkSession, bronze: DataFrame, rules: BusinessRul
 
     Returns the table as written and the run's counts: rows read, kept after
     dedup and written, gathered with observations during the single write.
-    Empty input writes nothing.
+    Empty input writes nothing and leaves an existing table as it is.
     """
+    if bronze.isEmpty():
+        silver = (read_silver(spark, silver_path) if path_exists(spark, silver_path)
+                  else spark.createDataFrame([], S.SILVER_SCHEMA))
+        return silver, {"rows_read": 0, "rows_kept": 0, "rows_written": 0}
     read_obs, kept_obs = Observation("silver_read"), Observation("silver_kept")
     observed = bronze.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     kept = latest_request_rows(observed).observe(kept_obs, F.count(F.lit(1)).alias("rows"))

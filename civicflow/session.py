@@ -18,6 +18,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Folders that `new_work_dir` named in this process.
+_MADE: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "civicflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session configured for the pipeline: UTC, AQE, no UI."""
@@ -93,4 +97,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the shared root (created by the first write)."""
     root = shared_root(spark).rstrip("/")
-    return posixpath.join(root, "civicflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = posixpath.join(root, "civicflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _MADE.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with `new_work_dir`; other folders stay."""
+    if path not in _MADE:
+        raise ValueError(f"not a working folder of this run: {path}")
+    _MADE.remove(path)
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -28,9 +28,25 @@ _INTEGER_TEXT = r"^[+-]?\d+$"
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
+def _array_of(payload: Column, element: str) -> Column:
+    """The body as an array; NULL unless all of it is one JSON array.
+
+    Spark's parser stops after the first value. Inside one more pair of brackets
+    anything behind the array is an error or a second element.
+    """
+    outer = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<array<{element}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+
+
 def parsed_body(pages: DataFrame) -> Column:
     """The body as an array of raw element texts; NULL when it is not a JSON array."""
-    return F.from_json(F.col("payload"), T.ArrayType(T.StringType()))
+    return _array_of(F.col("payload"), "string")
+
+
+def json_kind(value: Column) -> Column:
+    """`object`, `array` or `string` (any other value) of a variant."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("string")
 
 
 def usable_flag(pages: DataFrame) -> Column:
@@ -45,10 +61,14 @@ def page_objects(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     field texts), plus any `extra` page columns.
     """
     keep = ["page_id", "run_id", "fetched_at"] + [c for c in (extra or []) if c not in ("page_id", "run_id", "fetched_at")]
-    body = parsed_body(pages)
-    exploded = (pages.where((F.col("http_status") == 200) & body.isNotNull())
-                .select(*keep, F.posexplode(body).alias("record_index", "record_json")))
-    objects = exploded.where(F.ltrim(F.col("record_json")).startswith("{"))
+    # a JSON string may look like an object; the parsed value tells (NULL where an object repeats a key)
+    bodies = (pages.where(F.col("http_status") == 200)
+              .select(*keep, parsed_body(pages).alias("_texts"), _array_of(F.col("payload"), "variant").alias("_values")))
+    exploded = (bodies.where(F.col("_texts").isNotNull())
+                .select(*keep, "_values", F.posexplode("_texts").alias("record_index", "record_json")))
+    looks = F.from_json("record_json", "map<string, string>").isNotNull()
+    value = F.get("_values", F.col("record_index"))
+    objects = exploded.where(F.when(F.col("_values").isNotNull(), json_kind(value) == "object").otherwise(looks)).drop("_values")
     return objects.withColumn("record_index", F.col("record_index").cast("long")).withColumn(
         "texts", F.from_json(F.col("record_json"), _TEXTS_SCHEMA))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,10 +61,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*order) if order else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be read at the path."""
+def path_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> bool:
+    """True when a Parquet table is at the path, False when nothing is there.
+
+    Any other error (no permission, a damaged table, a lost connection) is raised:
+    a caller that took it for "no table" would replace the table. With a schema, a
+    folder without data files counts as an empty table.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        reader.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

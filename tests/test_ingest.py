@@ -114,3 +114,97 @@ def test_cursor_after_committed_run_counts_later_stopped_runs(spark):
     row = ingest.next_fetch_cursor(runs).first()
     assert row["last_completed_run_id"] == 3 and str(row["last_cursor"]) == "2024-01-02 05:30:00"
     assert str(row["fetch_from"]) == "2024-01-02 04:30:00" and row["stopped_runs"] == 1
+
+
+def _bodies(spark, payloads):
+    import datetime as dt
+    rows = [(i, 1, dt.datetime(2026, 7, 1), 200, p) for i, p in enumerate(payloads)]
+    return spark.createDataFrame(rows, "page_id long, run_id long, fetched_at timestamp, http_status int, payload string")
+
+
+def test_only_whole_json_arrays_are_pages(spark):
+    """Bodies made up for this test: text behind the array, single quotes, strings that look like objects."""
+    from civicflow.sources import api_pages
+    good = '{"unique_key":"1","created_date":"2026-07-01T00:00:00"}'
+    payloads = [f"[{good}]", f"[{good}] junk", f"[{good}],[{good}]", "[{'unique_key':'1'}]", good, f"[{good}", "[]", "", None,
+                '["{x", "{\\"unique_key\\":\\"9\\"}", 3, null, [1], ' + good + "]", '[{"a":"1","a":"2"}]']
+    got = sorted((r.page_id, r.record_index) for r in api_pages.page_objects(_bodies(spark, payloads)).collect())
+    assert got == [(0, 0), (9, 5), (10, 0)]
+
+
+def test_new_fields_keep_their_kind_and_get_distinct_columns(spark):
+    """Field names that differ in case only, and texts that begin like objects and arrays, made up for this test."""
+    from civicflow.plans import ingest
+    payload = ('[{"unique_key":"1","created_date":"2026-07-01T00:00:00","Status":"{x","status":"Open","note":"[see file]",'
+               '"place":{"a":"1"},"list":["1"],"Note":"n"}]')
+    pages = _bodies(spark, [payload])
+    drift = {r.field_name: r.value_kind for r in ingest.schema_drift_report(pages).collect()}
+    assert drift == {"Status": "string", "note": "string", "Note": "string", "place": "object", "list": "array"}
+    runs = spark.createDataFrame([(1, "load")], "run_id long, load_id string")
+    row = ingest.bronze_rows(pages, runs, sorted(drift)).first().asDict()
+    assert (row["status"], row["Status_2"], row["Note"], row["note_2"]) == ("Open", "{x", "n", "[see file]")
+
+
+def test_an_empty_bronze_leaves_silver_as_it_is(spark, tmp_path):
+    import datetime as dt
+
+    from civicflow.config import BusinessRules
+    from civicflow.plans.silver import build_silver_full
+    from rows import bronze_df, bronze_row, ts
+    path, as_of = str(tmp_path / "silver"), dt.datetime(2026, 7, 3)
+    row = bronze_row(unique_key="1", created_date=ts("2026-01-02 03:04:05"), _pipeline_loaded_at=ts("2026-01-03 00:00:00"))
+    build_silver_full(spark, bronze_df(spark, [row]), BusinessRules(), as_of, path)
+    silver, counts = build_silver_full(spark, bronze_df(spark, []), BusinessRules(), as_of, path)
+    assert silver.count() == 1 and counts["rows_written"] == 0
+    assert build_silver_full(spark, bronze_df(spark, []), BusinessRules(), as_of, str(tmp_path / "none"))[0].count() == 0
+
+
+def _feed_rows(spark, *keys_and_days):
+    from rows import bronze_df, bronze_row, ts
+    from civicflow import schema as S
+    return bronze_df(spark, [bronze_row(unique_key=k, created_date=ts(f"2026-06-{day:02d} 10:00:00"), status=status)
+                             for k, day, status in keys_and_days]).select(*S.REQUEST_FIELDS)
+
+
+def _keys(df):
+    return sorted(((r.unique_key, r.status) for r in df.collect()), key=str)
+
+
+def test_an_ingestion_run_appends_only_what_is_new_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    import pytest
+    bronze, state, at = str(tmp_path / "bronze"), str(tmp_path / "state"), dt.datetime(2026, 7, 3)
+    first = _feed_rows(spark, ("1", 1, "Open"), ("2", 5, "Open"), ("2", 5, "Open"))
+    assert _keys(ingest.ingest_from_cursor(spark, first, bronze, state, at)) == [("1", "Open"), ("2", "Open")]
+    more = _feed_rows(spark, ("1", 1, "Closed"), ("2", 5, "Open"), ("2", 5, "Closed"), ("3", 6, None))
+    commit = ingest._commit_cursor
+
+    def stopped(*_):
+        raise OSError("stopped before the cursor is committed")
+    monkeypatch.setattr(ingest, "_commit_cursor", stopped)
+    with pytest.raises(OSError):
+        ingest.ingest_from_cursor(spark, more, bronze, state, at)
+    monkeypatch.setattr(ingest, "_commit_cursor", commit)
+    assert _keys(ingest.ingest_from_cursor(spark, more, bronze, state, at)) == []
+    assert _keys(spark.read.parquet(bronze)) == sorted([("1", "Open"), ("2", "Closed"), ("2", "Open"), ("3", None)], key=str)
+    cursors = spark.read.parquet(state).orderBy("committed_at").selectExpr("cast(cursor as string) c").collect()
+    assert [r.c for r in cursors] == ["2026-06-05 10:00:00", "2026-06-06 10:00:00"]
+
+
+def test_a_full_refresh_repeated_is_in_bronze_once(spark, tmp_path):
+    import datetime as dt
+    bronze, state, at = str(tmp_path / "bronze"), str(tmp_path / "state"), dt.datetime(2026, 7, 3)
+    feed = _feed_rows(spark, ("1", 1, "Closed"), ("2", 5, "Open"))
+    ingest.ingest_from_cursor(spark, feed, bronze, state, at)
+    for _ in range(2):
+        assert _keys(ingest.bronze_full_refresh(spark, feed, bronze, state, at, "load-a")) == [("1", "Closed"), ("2", "Open")]
+        assert spark.read.parquet(bronze).count() == 4
+
+
+def test_pages_ingested_again_append_nothing(spark, tmp_path):
+    pages, runs = _pages(spark)
+    path = str(tmp_path / "bronze")
+    first = ingest.ingest_pages_to_bronze(spark, pages, runs, path).count()
+    assert first > 0 and ingest.ingest_pages_to_bronze(spark, pages, runs, path).count() == 0
+    assert spark.read.parquet(path).count() == first

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import components
-from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, positions_of
+from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, hashes_of, positions_of
 from civicflow.llm.words import SPACED, mix, split_words, window_hashes, window_starts
 from civicflow.session import shared_root
 
@@ -40,7 +40,7 @@ PART_TOKENS = 1 << 21
 #: Weight of the list lengths in the number of long lists, as its authors measured it for DivideSkip.
 LONG_LIST_WEIGHT = 0.0085
 
-SETS = "row long, n_shingles long, set long, tokens binary, held binary"
+SETS = "row long, n_shingles long, set long, tokens binary"
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -85,7 +85,7 @@ def _ask_shingles(size: int, buckets: int):
                 shared = holders[group] > 1 if len(group) else new
                 by_place = np.argsort(at[new])
                 texts = np.stack([part["row"].to_numpy(), counts, sets, first_of_set])
-                marks = np.stack([hashes[shared].view(np.int64), at[new][group[shared]], text[shared]])
+                marks = np.stack([hashes[shared].view(np.int64), at[new][group[shared]] << 32 | text[shared]])
                 # the word index of a shingle tells its text again
                 starts = np.full(length + 1, n_words)
                 np.minimum.at(starts, text, at)
@@ -101,11 +101,12 @@ def _shared_shingles(threshold: int):
         rows = table.to_pylist()
         own = next(r for r in rows if r["texts"] is not None)
         row, counts, sets, first_of_set, starts = np.frombuffer(own["texts"], dtype=np.int64).reshape(5, -1)
-        near_hash, near_at, near_text = np.frombuffer(own["marks"], dtype=np.int64).reshape(3, -1)
+        near_hash, near_place = np.frombuffer(own["marks"], dtype=np.int64).reshape(2, -1)
+        near_at, near_text = near_place >> 32, near_place & 0xFFFFFFFF
         replies = [r for r in rows if r["positions"] is not None]
         at = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["positions"]) for r in replies]])
-        hashes = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r["hashes"], dtype=np.int64) for r in replies]])
-        held = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r["counts"], dtype="<u4") for r in replies]]).astype(np.int64)
+        hashes = np.concatenate([np.zeros(0, np.int64), *[hashes_of(r["hashes"]).view(np.int64) for r in replies]])
+        held = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["counts"]) for r in replies]])
         order = np.argsort(at)
         at, hashes, held = at[order], hashes[order], held[order]
         # shingles that several texts of this block hold were asked for once
@@ -117,13 +118,11 @@ def _shared_shingles(threshold: int):
         text = np.concatenate([np.searchsorted(starts, at[single], side="right") - 1, near_text])
         hashes, held = np.concatenate([hashes[single], near_hash]), np.concatenate([held[single], near_held])
         order = np.lexsort((hashes, held, text))
-        hashes, held = hashes[order], held[order]
+        hashes = hashes[order]
         ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(counts))))
         enough = (first_of_set > 0) & (counts > 0) & (100 * np.diff(ends) >= threshold * counts)
         tokens = [hashes[a:b].tobytes() if ok else None for a, b, ok in zip(ends, ends[1:], enough)]
-        rarity = [held[a:b].astype("<u4").tobytes() if ok else None for a, b, ok in zip(ends, ends[1:], enough)]
-        return pa.table({"row": row, "n_shingles": counts, "set": sets,
-                         "tokens": pa.array(tokens, type=pa.binary()), "held": pa.array(rarity, type=pa.binary())})
+        return pa.table({"row": row, "n_shingles": counts, "set": sets, "tokens": pa.array(tokens, type=pa.binary())})
     return merge
 
 
@@ -131,15 +130,13 @@ def _prefix(threshold: int):
     """The shared shingles among the rarest ones of each class, one of which every linked class also has there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, node, alone = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            found = [np.zeros((4, 0), np.int64)]
             for own, n, raw in zip(batch["set"].to_pylist(), batch["n_shingles"].to_pylist(), batch["tokens"].to_pylist()):
                 tokens = np.frombuffer(raw, dtype=np.int64)
                 unshared = n - len(tokens)
                 rare = tokens[:max(0, n - -(-threshold * n // 100) + 1 - unshared)]
-                token.append(rare)
-                node.append(np.full(len(rare), own))
-                alone.append(np.full(len(rare), unshared))
-            yield pa.record_batch([pa.array(np.concatenate(x)) for x in (token, node, alone)], names=["token", "set", "unshared"])
+                found.append(np.stack([rare, *[np.full(len(rare), x) for x in (own, unshared, len(tokens))]]))
+            yield pa.record_batch([pa.array(x) for x in np.hstack(found)], names=["token", "set", "unshared", "length"])
     return run
 
 
@@ -231,19 +228,18 @@ def shingle_sets(docs: DataFrame, size: int, threshold: int, text_col: str, row_
 
 def set_links(sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs (a, b) of set digests that connect all linked sets: a spanning forest, not every pair."""
-    able = (sets.where("tokens is not null").groupBy("set")
-            .agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")).checkpoint())
-    postings = able.mapInArrow(_prefix(threshold), "token long, set long, unshared long")
-    hubs = (postings.groupBy("token").agg(F.min(F.struct("unshared", "set"))["set"].alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-    members = postings.join(hubs, "token").select("hub", "set").distinct().checkpoint()
-    sizes = (members.join(able.select("set", F.octet_length("tokens").alias("bytes")), "set")
-             .groupBy("hub").agg(F.ceil(F.sum("bytes") / (8 * PART_TOKENS)).cast("int").alias("parts")))
+    able = sets.where("tokens is not null")
+    postings = able.mapInArrow(_prefix(threshold), "token long, set long, unshared long, length long")
+    hubs = (postings.groupBy("token").agg(F.min(F.struct("unshared", "set"))["set"].alias("hub"), F.min("set").alias("a"), F.max("set").alias("b"))
+            .where("a < b").select("token", "hub"))
+    members = postings.join(hubs, "token").select("hub", "set", "length").distinct().checkpoint()
+    sizes = members.groupBy("hub").agg(F.ceil(F.sum("length") / PART_TOKENS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     met = (members.join(sizes, "hub").withColumn("part", part)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set"))
-    return met.join(able, "set").groupBy("hub", "low", "high").applyInArrow(_join_group(threshold), "a long, b long")
+    tokens = able.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
+    return met.join(tokens, "set").groupBy("hub", "low", "high").applyInArrow(_join_group(threshold), "a long, b long")
 
 
 def link_similar(docs: DataFrame, size: int = 5, threshold: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

@@ -51,7 +51,8 @@ def _pack(hashes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
 
 
-def _unpack(raw: bytes) -> np.ndarray:
+def hashes_of(raw: bytes) -> np.ndarray:
+    """Hashes as `ask` and the answers pack them, without the bytes left out."""
     wide = np.zeros((len(raw) // HASH_BYTES, 8), dtype=np.uint8)
     wide[:, :HASH_BYTES] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, HASH_BYTES)
     return wide.view(np.uint64).ravel()
@@ -63,6 +64,7 @@ def _planes(positions: np.ndarray) -> bytes:
 
 
 def positions_of(raw: bytes) -> np.ndarray:
+    """Positions, or counts, from their byte planes."""
     planes = np.frombuffer(raw, dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
@@ -88,7 +90,7 @@ def _answer(counted: bool):
         asked = [r for r in rows if r["hashes"] is not None]
         out = [(r["block"], None, None, None, r["texts"], r["marks"]) for r in rows if r["hashes"] is None]
         if asked:
-            hashes = np.concatenate([_unpack(r["hashes"]) for r in asked])
+            hashes = np.concatenate([hashes_of(r["hashes"]) for r in asked])
             order = np.argsort(hashes)
             ranked = hashes[order]
             new = np.append(True, ranked[1:] != ranked[:-1])
@@ -102,8 +104,8 @@ def _answer(counted: bool):
                 i += len(positions)
                 again = count > 1
                 if again.any():
-                    out.append((r["block"], _planes(positions[again]), own[again].tobytes() if counted else None,
-                                count[again].astype("<u4").tobytes() if counted else None, None, None))
+                    out.append((r["block"], _planes(positions[again]), _pack(own[again]).tobytes() if counted else None,
+                                _planes(count[again]) if counted else None, None, None))
         kinds = [pa.int64(), *[pa.binary()] * 5]
         names = [f.split()[0] for f in ANSWERED.split(", ")]
         columns = zip(*out) if out else [[] for _ in names]

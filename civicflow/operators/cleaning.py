@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow import schema as S
 from civicflow.config import BusinessRules
@@ -32,8 +33,29 @@ def normalise_text(rules: BusinessRules, columns: list[str]) -> dict[str, Column
     return out
 
 
+#: `yyyy-MM-dd`, `T`, `HH:mm:ss` and an optional fraction of a second.
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+
+
+def parse_date_texts(bronze: DataFrame) -> DataFrame:
+    """Bronze with its date columns as timestamps.
+
+    Dates that arrive as text, as after a schema change of the feed, are converted;
+    text of any other shape and impossible dates become NULL. Timestamps stay.
+    """
+    texts = [c for c in S.TIMESTAMP_FIELDS if c in bronze.columns and isinstance(bronze.schema[c].dataType, T.StringType)]
+    return bronze.withColumns({c: F.when(F.col(c).rlike(_DATE_TEXT), F.col(c).try_cast("timestamp")) for c in texts})
+
+
 def clean_requests(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime) -> DataFrame:
-    """Silver rows of Bronze rows: Bronze columns cleaned plus the 14 derived columns.
+    """Silver rows of Bronze rows, in Silver's column order (see `with_cleaned_columns`)."""
+    out = with_cleaned_columns(bronze, rules, cleaned_at)
+    return out.select(*[F.col(c).cast(S.SILVER_SCHEMA[c].dataType) if c in S.SILVER_SCHEMA.fieldNames() else F.col(c)
+                        for c in S.SILVER_COLUMNS])
+
+
+def with_cleaned_columns(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime) -> DataFrame:
+    """Bronze columns cleaned plus the 14 derived columns; any other columns stay.
 
     * text: strip, collapse blanks and upper-case the vocabulary columns;
       strip the free text; empty text becomes NULL;
@@ -45,6 +67,7 @@ def clean_requests(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datet
     * date parts with 0 = Monday; weekend and after-hours flags;
     * coordinates outside the bounding box are both removed.
     """
+    bronze = parse_date_texts(bronze)
     cols = bronze.columns
     text = normalise_text(rules, cols)
     if "complaint_type" in text:
@@ -85,6 +108,4 @@ def clean_requests(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datet
         "has_negative_response_time": negative,
         "_silver_cleaned_at": ts_lit(cleaned_at),
     }
-    out = staged.withColumns(derived)
-    return out.select(*[F.col(c).cast(S.SILVER_SCHEMA[c].dataType) if c in S.SILVER_SCHEMA.fieldNames() else F.col(c)
-                        for c in S.SILVER_COLUMNS])
+    return staged.withColumns(derived)

@@ -13,15 +13,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow import config
 from civicflow import session as sess
-from civicflow.plans import checks, incremental, ingest, pipeline, reports
+from civicflow.plans import checks, history, incremental, ingest, pipeline, reports
 from civicflow.plans import quality as Q
 from civicflow.plans.layers import layers_for
+from civicflow.plans.silver import build_silver_full
 from civicflow.plans.silver import latest_request_rows as _latest
 from civicflow import schema as S
 from civicflow.operators.cleaning import clean_requests
+from civicflow.sources import api_pages
 from civicflow.sources.tables import read_bronze, read_input, write_append
 
 
@@ -360,3 +363,30 @@ def load_latency_by_month(spark, sf_dir):
     """How long requests took to reach Bronze, per creation month."""
     sess.prepare(spark)
     return checks.load_latency_by_month(read_input(spark, sf_dir, "request_history"))
+
+
+# --- history ----------------------------------------------------------------
+
+def request_version_history(spark, sf_dir):
+    """What was known about each request, from when until when, over Bronze and the fetched pages."""
+    lay = _layers(spark, sf_dir)
+    pages, runs = _pages(spark, sf_dir)
+    rows = api_pages.bronze_rows_from_pages(pages, runs, keep=["page_id", "record_index"])
+    return history.request_versions(lay.bronze(), rows, lay.rules(), lay.as_of)
+
+
+def agency_backlog_by_month(spark, sf_dir):
+    """Requests opened, closed and still open per agency and month."""
+    lay = _layers(spark, sf_dir)
+    return history.agency_backlog_by_month(lay.silver(), lay.as_of)
+
+
+def silver_from_text_dates(spark, sf_dir):
+    """Silver from page records whose dates are still text."""
+    lay = _layers(spark, sf_dir)
+    pages, runs = _pages(spark, sf_dir)
+    rows = api_pages.decode_records(api_pages.page_objects(pages), runs, keep=["texts"])
+    texts = rows.withColumns({c: F.col(f"texts.{c}") for c in S.TIMESTAMP_FIELDS})
+    texts = texts.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()).select(*S.BRONZE_COLUMNS)
+    silver, _ = build_silver_full(spark, texts, lay.rules(), lay.as_of, sess.new_work_dir(spark, "text-dates"))
+    return silver

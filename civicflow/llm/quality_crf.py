@@ -27,6 +27,8 @@ from civicflow.llm.words import SPACED, mix, split_words
 GOOD = 0.7
 ROUNDS = 3
 STEPS = 150
+#: Long texts are learned from in chains of so many lines.
+PIECE = 40
 FEATURES = ("words", "word_length", "capitals", "digits", "bars", "symbols", "marks", "exclaimed", "foreign",
             "same_as_before", "distinct", "ends_sentence", "starts_upper")
 
@@ -147,7 +149,11 @@ class _Ascent:
 
 def train(texts: pa.Array, labels: np.ndarray) -> LineModel:
     """Fit the chain and its calibration to labelled texts (1 good, 0 bad)."""
-    features, length, first = line_features(texts)
+    return fit(*line_features(texts), labels)
+
+
+def fit(features: np.ndarray, length: np.ndarray, first: np.ndarray, labels: np.ndarray) -> LineModel:
+    """`train` for texts whose line features are known."""
     width = 3 * len(FEATURES) + 1
     model = LineModel(features.mean(axis=0) if len(features) else np.zeros(len(FEATURES)),
                       features.std(axis=0) + 1e-6 if len(features) else np.ones(len(FEATURES)), np.zeros(width), np.zeros((2, 2)))
@@ -157,15 +163,16 @@ def train(texts: pa.Array, labels: np.ndarray) -> LineModel:
     inputs = model.inputs(features, first)
     of_line = np.repeat(labels, np.diff(first))
     good = of_line.astype(float)
+    pieces = np.unique(np.concatenate([first, *[np.arange(a, b, PIECE) for a, b in zip(first, first[1:])]]))
     follows = np.ones(len(good), dtype=bool)
-    follows[first[:-1][np.diff(first) > 0]] = False
+    follows[pieces[:-1]] = False
     at = np.flatnonzero(follows)
     for _ in range(ROUNDS):
         seen = np.zeros((2, 2))
         np.add.at(seen, (good[at - 1].astype(int), good[at].astype(int)), 1)
         ascent = _Ascent(width + 4, 0.1)
         for _ in range(STEPS):
-            chance, changes = model.marginals(inputs, first)
+            chance, changes = model.marginals(inputs, pieces)
             gradient = np.append((good - chance) @ inputs - 0.1 * model.weights, (seen - changes - 0.1 * model.moves).ravel()) / len(good)
             move = ascent.step(gradient)
             model.weights = model.weights + move[:width]
@@ -188,13 +195,32 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = 8000, text_col: s
              label_col: str = "quality") -> LineModel:
     """Fit a model to at most `sample` labelled documents, chosen by a hash of their id.
 
+    The sample bounds what is learned from; every document is scored.
+
     Rows without id or label teach nothing; a repeated id counts with its least label.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("__label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(sample))
-    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(F.xxhash64(id_col), id_col, text_col)
-            .limit(sample).select(text_col, "__label").toArrow())
-    return train(rows[text_col].combine_chunks() if len(rows) else pa.array([], pa.string()), rows["__label"].to_numpy().astype(float))
+    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+            .select("__label", _packed_features(text_col).alias("lines"), F.xxhash64(id_col, text_col).alias("place"))
+            .orderBy("place").limit(sample).toArrow())
+    width = len(FEATURES) + 1
+    lines = [np.frombuffer(raw, dtype=np.float32).reshape(-1, width) for raw in rows["lines"].to_pylist()]
+    both = np.concatenate([np.zeros((0, width), np.float32), *lines]).astype(float)
+    first = np.cumsum([0, *map(len, lines)])
+    return fit(both[:, :-1], both[:, -1], first, rows["__label"].to_numpy().astype(float))
+
+
+def _packed_features(text: Column | str) -> Column:
+    """Features and length of each line as packed 32-bit floats, so that no text goes to the driver."""
+    def run(column: pa.Array) -> pa.Array:
+        out = []
+        for start, n in blocks(column):
+            features, length, first = line_features(column.slice(start, n))
+            both = np.column_stack([features, length]).astype(np.float32)
+            out += [both[a:b].tobytes() for a, b in zip(first, first[1:])]
+        return pa.array(out, type=pa.binary())
+    return F.arrow_udf(run, "binary")(text)
 
 
 def quality(text: Column | str, model: LineModel) -> Column:

@@ -1,28 +1,29 @@
-"""Exact continuous percentiles of whole-second durations with bounded memory.
+"""Exact continuous percentiles with bounded memory.
 
 Spark's `percentile` keeps, per group, a map of every distinct value to its
 count and merges those maps in one task per group. For a group holding a
 large share of all requests (the whole city, a big agency, all years) that
 map grows with the number of distinct durations.
 
-Durations here are whole seconds, so the k-th smallest value of a group can be
-found by refinement instead:
+The k-th smallest value of a group is found by refinement instead:
 
-1. count values per (group, bucket of `2 ** bucket_bits` seconds), pre-aggregated
-   on every map task; a group's size is the sum of its bucket counts;
+1. count values per (group, bucket of neighbouring values), pre-aggregated on
+   every map task; a group's size is the sum of its bucket counts;
 2. running counts over a group's buckets give each bucket's rank range; the
    group's few target ranks (two per percentile) travel as one array joined
    to each bucket row, and each bucket keeps the ranks that fall inside it;
-3. values are counted per second only inside those buckets, and running
+3. single values are counted only inside those buckets, and running
    counts there give the exact value at each target rank.
 
-Windows run over bucket counts and over the seconds of the chosen buckets,
+Windows run over bucket counts and over the values of the chosen buckets,
 never over raw rows, and no pairs of rows are formed. The result equals
 `percentile` (linear interpolation between the two closest ranks).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,19 +42,26 @@ def _ranks_inside(df: DataFrame) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, keys: list[str], seconds: Column, ps: list[float],
                       bucket_bits: int = 12, scale: float = 3600.0) -> DataFrame:
+    """Percentiles of `seconds / scale`, where `seconds` holds non-negative whole numbers.
+
+    A bucket spans `2 ** bucket_bits` seconds (about 68 minutes by default), so the
+    second pass holds at most that many distinct values per chosen bucket.
+    """
+    return value_percentiles(df, keys, seconds.cast("long"), lambda s: F.shiftright(s, bucket_bits), ps, scale)
+
+
+def value_percentiles(df: DataFrame, keys: list[str], value: Column, bucket: Callable[[Column], Column], ps: list[float],
+                      scale: float = 1.0) -> DataFrame:
     """Per group: `n` (non-NULL values) and `p0`, `p1`, ... the exact continuous
-    percentiles of `seconds / scale` for the fractions in `ps`.
+    percentiles of `value / scale` for the fractions in `ps`.
 
-    `seconds` must hold non-negative whole numbers; groups without a value are
-    left out. With no keys, the whole input is one group. A bucket spans
-    `2 ** bucket_bits` seconds (about 68 minutes by default), so the second
-    pass holds at most that many distinct values per chosen bucket.
+    `bucket` maps values to buckets and never falls as values grow. Keys must not be
+    NULL; groups without a value are left out. With no keys, the whole input is one
+    group.
     """
     if not keys:
-        one = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], seconds, ps, bucket_bits, scale)
-        return one.drop("_all")
-    vals = (df.select(*keys, seconds.cast("long").alias("_s")).where(F.col("_s").isNotNull())
-            .withColumn("_b", F.shiftright(F.col("_s"), bucket_bits)))
+        return value_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, bucket, ps, scale).drop("_all")
+    vals = df.select(*keys, value.alias("_s")).where(F.col("_s").isNotNull()).withColumn("_b", bucket(F.col("_s")))
     buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     whole = Window.partitionBy(*keys)
     buckets = _with_rank_range(buckets.withColumn("n", F.sum("_c").over(whole)), keys, "_b")

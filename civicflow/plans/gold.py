@@ -31,7 +31,7 @@ from civicflow.functions.rules import (
     agency_category, classify_keywords, leading_int, performance_tier, response_bucket,
 )
 from civicflow.functions.temporal import day_name, month_name, season, ts_lit
-from civicflow.operators.percentiles import hours_percentiles
+from civicflow.operators.percentiles import hours_percentiles, value_percentiles
 
 MONTH = ["created_year", "created_month"]
 
@@ -100,21 +100,26 @@ def dim_agency(silver: DataFrame, rules: BusinessRules) -> DataFrame:
     )
 
 
+def _block(degrees):
+    """Coordinates to thousandths of a degree, about a city block."""
+    return F.floor(degrees * 1000)
+
+
 def dim_location(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per known borough and community board (a NULL board is its own group): volume,
     distinct types, mean hours, open rate, most frequent type and median centroid."""
-    valid = F.col("has_valid_geo")
-    g = (silver.where(F.col("borough").isNotNull())
-         .groupBy("borough", "community_board")
+    located = silver.where(F.col("borough").isNotNull()).withColumn("location_key", surrogate_key("borough", "community_board"))
+    g = (located.groupBy("location_key", "borough", "community_board")
          .agg(F.count(F.lit(1)).alias("total_requests"),
               F.count_distinct("complaint_type").alias("unique_complaint_types"),
               mean_hours(F.col("response_hours")).alias("_avg"),
               F.count_if("is_open_ticket").alias("_open"),
-              F.mode("complaint_type", True).alias("top_complaint_type"),
-              F.median(F.when(valid, F.col("latitude"))).alias("_lat"),
-              F.median(F.when(valid, F.col("longitude"))).alias("_lon")))
+              F.mode("complaint_type", True).alias("top_complaint_type")))
+    for name, column in (("_lat", "latitude"), ("_lon", "longitude")):
+        middle = value_percentiles(located.where("has_valid_geo"), ["location_key"], F.col(column), _block, [0.5])
+        g = g.join(middle.select("location_key", F.col("p0").alias(name)), "location_key", "left")
     return g.select(
-        surrogate_key("borough", "community_board").alias("location_key"),
+        "location_key",
         "borough", "community_board",
         leading_int(F.col("community_board")).alias("cb_number"),
         "total_requests", "unique_complaint_types",

@@ -18,3 +18,11 @@ def test_exact_percentiles_equal_spark_percentile(spark):
     for g, w in want.items():
         assert got[g]["n"] == w["n"]
         assert [got[g][f"p{i}"] for i in range(len(PS))] == list(w["p"]), g
+
+
+def test_medians_of_coordinates_equal_spark_median(spark):
+    from civicflow.operators.percentiles import value_percentiles
+    rows = [("big", -74 + (i * 7919 % 10_007) / 31_013) for i in range(9_000)] + [("two", -73.9), ("two", -73.7), ("one", 40.5), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.p0 for r in value_percentiles(df, ["g"], F.col("x"), lambda x: F.floor(x * 1000), [0.5]).collect()}
+    assert got == {r.g: r.m for r in df.groupBy("g").agg(F.median("x").alias("m")).where("m is not null").collect()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import byte_bpe, quality_crf
@@ -20,6 +20,10 @@ from civicflow.llm.substring_dedup import remove_repeated_passages
 from civicflow.session import new_work_dir
 
 
+#: Row numbers (8 bytes each) that are sent to every executor at most.
+BROADCAST_ROWS = 2_000_000
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model calls good."""
     model = quality_crf.train_on(docs, read_table(spark, folder, "labels"))
@@ -27,11 +31,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: that of the least id. Documents without words stay."""
-    grouped = link_similar(docs, size=5, threshold=80)
-    order = Window.partitionBy("component_id").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    copies = grouped.where("n_shingles > 0 and component_id is not null").withColumn("__place", F.row_number().over(order)).where("__place = 1")
-    return copies.select(*docs.columns).union(grouped.where("n_shingles = 0 or component_id is null").select(*docs.columns))
+    """One document of each group of near copies: that of the least id. Documents without words stay.
+
+    Only row numbers of the copies are looked up in the documents, so their texts
+    aren't shuffled while the list of copies is small enough to broadcast.
+    """
+    numbered = docs.withColumn("__number", F.monotonically_increasing_id())
+    grouped = (link_similar(numbered, size=5, threshold=80).where("n_shingles > 0 and component_id is not null")
+               .select("__number", "doc_id", "component_id"))
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__number"))["__number"].alias("__number"))
+    copies = grouped.join(first, "__number", "left_anti").select("__number").checkpoint()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    return numbered.join(copies, "__number", "left_anti").drop("__number")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,6 +37,8 @@ from civicflow.llm.words import SPACED, mix, split_words, window_hashes, window_
 from civicflow.session import shared_root
 
 PART_TOKENS = 1 << 21
+#: Bytes of a shingle's hash. Sets are compared within small groups, where so many bits never collide.
+TOKEN_BYTES = 6
 #: Weight of the list lengths in the number of long lists, as its authors measured it for DivideSkip.
 LONG_LIST_WEIGHT = 0.0085
 
@@ -91,7 +93,7 @@ def _ask_shingles(size: int, buckets: int):
                 np.minimum.at(starts, text, at)
                 texts = np.vstack([texts, np.minimum.accumulate(starts[::-1])[::-1][:length]])
                 yield ask(block, buckets, at[new][by_place], hashes[new][by_place],
-                          texts.astype(np.int64).tobytes(), marks.astype(np.int64).tobytes())
+                          texts.astype(np.int64).tobytes(), marks.astype(np.int64).tobytes(), TOKEN_BYTES)
                 block += 1
     return run
 
@@ -105,7 +107,7 @@ def _shared_shingles(threshold: int):
         near_at, near_text = near_place >> 32, near_place & 0xFFFFFFFF
         replies = [r for r in rows if r["positions"] is not None]
         at = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["positions"]) for r in replies]])
-        hashes = np.concatenate([np.zeros(0, np.int64), *[hashes_of(r["hashes"]).view(np.int64) for r in replies]])
+        hashes = np.concatenate([np.zeros(0, np.int64), *[hashes_of(r["hashes"], TOKEN_BYTES).view(np.int64) for r in replies]])
         held = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["counts"]) for r in replies]])
         order = np.argsort(at)
         at, hashes, held = at[order], hashes[order], held[order]
@@ -113,7 +115,7 @@ def _shared_shingles(threshold: int):
         slot = np.minimum(np.searchsorted(at, near_at), max(len(at) - 1, 0))
         known = at[slot] == near_at if len(at) else np.zeros(len(near_at), dtype=bool)
         near_held = np.where(known, held[slot], 1) if len(at) else np.ones(len(near_at), np.int64)
-        near_hash = np.where(known, hashes[slot], near_hash & ((1 << 56) - 1)) if len(at) else near_hash & ((1 << 56) - 1)
+        near_hash = np.where(known, hashes[slot], near_hash & ((1 << 8 * TOKEN_BYTES) - 1)) if len(at) else near_hash & ((1 << 8 * TOKEN_BYTES) - 1)
         single = ~np.isin(at, near_at)
         text = np.concatenate([np.searchsorted(starts, at[single], side="right") - 1, near_text])
         hashes, held = np.concatenate([hashes[single], near_hash]), np.concatenate([held[single], near_held])
@@ -223,7 +225,7 @@ def shingle_sets(docs: DataFrame, size: int, threshold: int, text_col: str, row_
     """Per document the size and 64-bit digest of its set; shared shingles for one document of each set that can link."""
     texts = docs.select(F.col(text_col).alias("text"), F.col(row_col).alias("row"))
     asked = texts.mapInArrow(_ask_shingles(size, bucket_count(texts, "text")), ASKED)
-    return answers(asked, counted=True).groupBy("block").applyInArrow(_shared_shingles(threshold), SETS)
+    return answers(asked, counted=True, width=TOKEN_BYTES).groupBy("block").applyInArrow(_shared_shingles(threshold), SETS)
 
 
 def set_links(sets: DataFrame, threshold: int) -> DataFrame:
@@ -258,8 +260,9 @@ def link_similar(docs: DataFrame, size: int = 5, threshold: int = 80, text_col:
     set_of = (sets.groupBy("row").agg(F.first("n_shingles").alias("n_shingles"), F.first("set").alias("__set"))
               .join(groups.withColumnsRenamed({"node": "__set", "component": "__group"}), "__set", "left")
               .select(F.col("row").alias("__row"), "n_shingles", F.coalesce("__group", "__set").alias("__group")))
-    grouped = rows.join(set_of, "__row").drop("__row")
-    least = grouped.groupBy("__group").agg(F.min(id_col).alias("__least"))
-    return (grouped.join(least, "__group")
+    # everything up to here is about ids and hashes; the documents themselves are joined once
+    least = (rows.select("__row", id_col).join(set_of, "__row").groupBy("__group").agg(F.min(id_col).alias("__least")))
+    labels = set_of.join(least, "__group").select("__row", "n_shingles", "__least")
+    return (rows.join(labels, "__row")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("__least")).otherwise(F.col(id_col)))
-            .drop("__group", "__least"))
+            .drop("__row", "__least"))

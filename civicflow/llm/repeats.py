@@ -25,6 +25,7 @@ from civicflow.llm.words import mix
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 2 << 20
+#: Bytes sent of each hash. The bucket, chosen by all 64 bits, tells more of it, and buckets grow in number with the corpus.
 HASH_BYTES = 7
 
 ASKED = "bucket long, block long, positions binary, hashes binary, texts binary, marks binary"
@@ -47,14 +48,14 @@ def blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
         start, taken = end, int(sizes[end - 1])
 
 
-def _pack(hashes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+def _pack(hashes: np.ndarray, width: int) -> np.ndarray:
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :width]
 
 
-def hashes_of(raw: bytes) -> np.ndarray:
+def hashes_of(raw: bytes, width: int) -> np.ndarray:
     """Hashes as `ask` and the answers pack them, without the bytes left out."""
-    wide = np.zeros((len(raw) // HASH_BYTES, 8), dtype=np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(raw) // width, 8), dtype=np.uint8)
+    wide[:, :width] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, width)
     return wide.view(np.uint64).ravel()
 
 
@@ -69,13 +70,14 @@ def positions_of(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
-def ask(block: int, buckets: int, positions: np.ndarray, hashes: np.ndarray, texts: bytes, marks: bytes) -> pa.RecordBatch:
+def ask(block: int, buckets: int, positions: np.ndarray, hashes: np.ndarray, texts: bytes, marks: bytes,
+        width: int = HASH_BYTES) -> pa.RecordBatch:
     """Rows that ask for one block's hashes (distinct, positions ascending), and one row that keeps what it must remember."""
     bucket = (mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.int64)
     order = np.argsort(bucket, kind="stable")
     used, begins = np.unique(bucket[order], return_index=True)
     ends = np.append(begins[1:], len(order))
-    packed, positions = _pack(hashes[order]), positions[order]
+    packed, positions = _pack(hashes[order], width), positions[order]
     rows = [(int(b), block, _planes(positions[i:j]), packed[i:j].tobytes(), None, None)
             for b, i, j in zip(used, begins, ends)]
     rows.append((block % buckets, block, None, None, texts, marks))
@@ -84,13 +86,13 @@ def ask(block: int, buckets: int, positions: np.ndarray, hashes: np.ndarray, tex
     return pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*rows), kinds)], names=names)
 
 
-def _answer(counted: bool):
+def _answer(counted: bool, width: int):
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         asked = [r for r in rows if r["hashes"] is not None]
         out = [(r["block"], None, None, None, r["texts"], r["marks"]) for r in rows if r["hashes"] is None]
         if asked:
-            hashes = np.concatenate([hashes_of(r["hashes"]) for r in asked])
+            hashes = np.concatenate([hashes_of(r["hashes"], width) for r in asked])
             order = np.argsort(hashes)
             ranked = hashes[order]
             new = np.append(True, ranked[1:] != ranked[:-1])
@@ -104,7 +106,7 @@ def _answer(counted: bool):
                 i += len(positions)
                 again = count > 1
                 if again.any():
-                    out.append((r["block"], _planes(positions[again]), _pack(own[again]).tobytes() if counted else None,
+                    out.append((r["block"], _planes(positions[again]), _pack(own[again], width).tobytes() if counted else None,
                                 _planes(count[again]) if counted else None, None, None))
         kinds = [pa.int64(), *[pa.binary()] * 5]
         names = [f.split()[0] for f in ANSWERED.split(", ")]
@@ -113,6 +115,6 @@ def _answer(counted: bool):
     return answer
 
 
-def answers(asked: DataFrame, counted: bool = False) -> DataFrame:
+def answers(asked: DataFrame, counted: bool = False, width: int = HASH_BYTES) -> DataFrame:
     """Per block: the positions whose hash another block also holds (with `counted`: the hashes and in how many blocks)."""
-    return asked.groupBy("bucket").applyInArrow(_answer(counted), ANSWERED)
+    return asked.groupBy("bucket").applyInArrow(_answer(counted, width), ANSWERED)

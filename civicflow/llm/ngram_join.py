@@ -45,53 +45,56 @@ LONG_LIST_WEIGHT = 0.0085
 SETS = "row long, n_shingles long, set long, tokens binary"
 
 
-def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Hash, text number and first word index of every shingle; a shorter text is one shingle as a whole."""
+def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, ordered by hash: hash, text number and word index; and each text's first word.
+
+    A text of fewer words than `size` is one shingle as a whole.
+    """
     words = split_words(column, SPACED, lower=True)
-    hashes = words.hashes()
+    word_hashes, counts = words.hashes(), words.counts
     at = window_starts(words.first, size)
-    out, counts = [window_hashes(hashes, size)[at] if len(at) else at.astype(np.uint64)], words.counts
-    places = [at]
+    places, hashes = [at], [window_hashes(word_hashes, size)[at] if len(at) else at.astype(np.uint64)]
     for short in range(1, size):
         own = words.first[:-1][counts == short]
         if len(own):
             places.append(own)
-            out.append(mix(window_hashes(hashes, short)[own] + np.uint64(short)))
-    places, out = np.concatenate(places), np.concatenate(out)
-    return out, np.searchsorted(words.first, places, side="right") - 1, places, len(hashes)
+            hashes.append(mix(window_hashes(word_hashes, short)[own] + np.uint64(short)))
+    at, hashes = np.concatenate(places), np.concatenate(hashes)
+    order = np.lexsort((at, hashes))
+    at, hashes = at[order], hashes[order]
+    text = np.searchsorted(words.first, at, side="right") - 1
+    once = np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[:len(hashes)]
+    return hashes[once], text[once], at[once], words.first[:-1]
+
+
+def _set_digests(hashes: np.ndarray, text: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each text's set of shingles: a sum, so the order doesn't matter."""
+    by_text = mix(hashes[np.argsort(text, kind="stable")] ^ np.uint64(0x5851F42D4C957F2D))
+    sums = np.append(np.uint64(0), np.cumsum(by_text, dtype=np.uint64))[np.append(0, np.cumsum(counts))]
+    return mix(np.diff(sums) + counts.astype(np.uint64)).view(np.int64)
 
 
 def _ask_shingles(size: int, buckets: int):
+    """Ask for every distinct shingle of a block once; texts with a set that the block already has add none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, length in blocks(batch["text"]):
                 part = batch.slice(start, length)
-                hashes, text, at, n_words = _shingles(part["text"], size)
-                order = np.lexsort((at, hashes))
-                hashes, text, at = hashes[order], text[order], at[order]
-                once = np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[:len(hashes)]
-                hashes, text, at = hashes[once], text[once], at[once]
+                hashes, text, at, first_words = _shingles(part["text"], size)
                 counts = np.bincount(text, minlength=length)
-                by_text = np.argsort(text, kind="stable")
-                sums = np.append(np.uint64(0), np.cumsum(mix(hashes[by_text] ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
-                ends = np.append(0, np.cumsum(counts))
-                sets = mix(sums[ends[1:]] - sums[ends[:-1]] + counts.astype(np.uint64)).view(np.int64)
+                sets = _set_digests(hashes, text, counts)
                 first_of_set = np.zeros(length, dtype=bool)
                 first_of_set[np.unique(sets, return_index=True)[1]] = True
                 mine = first_of_set[text]
                 hashes, text, at = hashes[mine], text[mine], at[mine]
+
                 new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
                 group = np.cumsum(new) - 1
-                holders = np.bincount(group) if len(group) else group
-                shared = holders[group] > 1 if len(group) else new
+                several = np.bincount(group, minlength=1)[group] > 1
                 by_place = np.argsort(at[new])
-                texts = np.stack([part["row"].to_numpy(), counts, sets, first_of_set])
-                marks = np.stack([hashes[shared].view(np.int64), at[new][group[shared]] << 32 | text[shared]])
-                # the word index of a shingle tells its text again
-                starts = np.full(length + 1, n_words)
-                np.minimum.at(starts, text, at)
-                texts = np.vstack([texts, np.minimum.accumulate(starts[::-1])[::-1][:length]])
+                texts = np.stack([part["row"].to_numpy(), counts, sets, first_of_set, first_words])
+                marks = np.stack([hashes[several].view(np.int64), at[new][group[several]] << 32 | text[several]])
                 yield ask(block, buckets, at[new][by_place], hashes[new][by_place],
                           texts.astype(np.int64).tobytes(), marks.astype(np.int64).tobytes(), TOKEN_BYTES)
                 block += 1
@@ -99,28 +102,33 @@ def _ask_shingles(size: int, buckets: int):
 
 
 def _shared_shingles(threshold: int):
+    """Per text of a block its shared shingles, rarest first, if they are enough for a link.
+
+    How rare a shingle is, is the number of blocks that hold it.
+    """
+    def joined(parts: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         own = next(r for r in rows if r["texts"] is not None)
-        row, counts, sets, first_of_set, starts = np.frombuffer(own["texts"], dtype=np.int64).reshape(5, -1)
+        row, counts, sets, first_of_set, first_words = np.frombuffer(own["texts"], dtype=np.int64).reshape(5, -1)
+        replies = [r for r in rows if r["positions"] is not None]
+        at = joined([positions_of(r["positions"]) for r in replies])
+        hashes = joined([hashes_of(r["hashes"], TOKEN_BYTES).view(np.int64) for r in replies])
+        held = joined([positions_of(r["counts"]) for r in replies])
+
+        # what several texts of this block hold was asked for once, at its first place
         near_hash, near_place = np.frombuffer(own["marks"], dtype=np.int64).reshape(2, -1)
         near_at, near_text = near_place >> 32, near_place & 0xFFFFFFFF
-        replies = [r for r in rows if r["positions"] is not None]
-        at = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["positions"]) for r in replies]])
-        hashes = np.concatenate([np.zeros(0, np.int64), *[hashes_of(r["hashes"], TOKEN_BYTES).view(np.int64) for r in replies]])
-        held = np.concatenate([np.zeros(0, np.int64), *[positions_of(r["counts"]) for r in replies]])
-        order = np.argsort(at)
-        at, hashes, held = at[order], hashes[order], held[order]
-        # shingles that several texts of this block hold were asked for once
-        slot = np.minimum(np.searchsorted(at, near_at), max(len(at) - 1, 0))
-        known = at[slot] == near_at if len(at) else np.zeros(len(near_at), dtype=bool)
-        near_held = np.where(known, held[slot], 1) if len(at) else np.ones(len(near_at), np.int64)
-        near_hash = np.where(known, hashes[slot], near_hash & ((1 << 8 * TOKEN_BYTES) - 1)) if len(at) else near_hash & ((1 << 8 * TOKEN_BYTES) - 1)
+        blocks_with = np.ones(int(max(at.max(initial=0), near_at.max(initial=0))) + 1, dtype=np.int64)
+        blocks_with[at] = held
         single = ~np.isin(at, near_at)
-        text = np.concatenate([np.searchsorted(starts, at[single], side="right") - 1, near_text])
-        hashes, held = np.concatenate([hashes[single], near_hash]), np.concatenate([held[single], near_held])
-        order = np.lexsort((hashes, held, text))
-        hashes = hashes[order]
+        text = np.concatenate([np.searchsorted(first_words, at[single], side="right") - 1, near_text])
+        hashes = np.concatenate([hashes[single], near_hash & ((1 << 8 * TOKEN_BYTES) - 1)])
+        held = np.concatenate([held[single], blocks_with[near_at]])
+
+        hashes = hashes[np.lexsort((hashes, held, text))]
         ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(counts))))
         enough = (first_of_set > 0) & (counts > 0) & (100 * np.diff(ends) >= threshold * counts)
         tokens = [hashes[a:b].tobytes() if ok else None for a, b, ok in zip(ends, ends[1:], enough)]

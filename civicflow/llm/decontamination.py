@@ -26,7 +26,6 @@ from civicflow.session import shared_root
 SHINGLE = 3
 PART_BYTES = 32 << 20
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: str) -> Column:
@@ -114,7 +113,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13,
 
     rows = (docs.drop("n_words", "n_hit", "item_ids", "contaminated")
             .withColumns(dict(zip(("__key1", "__key2"), text_keys(id_col, text_col))))
-            .withColumn("n_words", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")))
+            .withColumn("n_words", F.coalesce(F.size(F.array_remove(F.split(text_col, NO_WORD), "")), F.lit(0)).cast("long")))
     return (rows.join(result, ["__key1", "__key2"], "left").drop("__key1", "__key2")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))

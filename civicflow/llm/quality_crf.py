@@ -7,7 +7,7 @@ probability of being good; their mean, weighted by line length, is calibrated to
 the probability that the whole document is good.
 
 Only documents carry labels, so the lines of bad documents begin as bad and are
-labelled anew by the model itself in `ROUNDS` rounds: prose between junk then
+labelled anew by the model itself in a few rounds: prose between junk then
 counts as good.
 """
 
@@ -25,8 +25,8 @@ from civicflow.llm.words import SPACED, mix, split_words
 
 #: Documents that score at least this much count as good.
 GOOD = 0.7
-ROUNDS = 3
-STEPS = 150
+#: Steps of each round; later rounds go on from the weights of the one before.
+STEPS = (150, 40, 40)
 #: Long texts are learned from in chains of so many lines.
 PIECE = 40
 FEATURES = ("words", "word_length", "capitals", "digits", "bars", "symbols", "marks", "exclaimed", "foreign",
@@ -167,11 +167,11 @@ def fit(features: np.ndarray, length: np.ndarray, first: np.ndarray, labels: np.
     follows = np.ones(len(good), dtype=bool)
     follows[pieces[:-1]] = False
     at = np.flatnonzero(follows)
-    for _ in range(ROUNDS):
+    for steps in STEPS:
         seen = np.zeros((2, 2))
         np.add.at(seen, (good[at - 1].astype(int), good[at].astype(int)), 1)
         ascent = _Ascent(width + 4, 0.1)
-        for _ in range(STEPS):
+        for _ in range(steps):
             chance, changes = model.marginals(inputs, pieces)
             gradient = np.append((good - chance) @ inputs - 0.1 * model.weights, (seen - changes - 0.1 * model.moves).ravel()) / len(good)
             move = ascent.step(gradient)
@@ -191,7 +191,7 @@ def fit(features: np.ndarray, length: np.ndarray, first: np.ndarray, labels: np.
     return model
 
 
-def train_on(docs: DataFrame, labels: DataFrame, sample: int = 8000, text_col: str = "text", id_col: str = "doc_id",
+def train_on(docs: DataFrame, labels: DataFrame, sample: int = 4000, text_col: str = "text", id_col: str = "doc_id",
              label_col: str = "quality") -> LineModel:
     """Fit a model to at most `sample` labelled documents, chosen by a hash of their id.
 

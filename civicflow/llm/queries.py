@@ -139,8 +139,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A uniform shuffle of all documents into 24 shards of equal row counts."""
+    """A uniform shuffle of all documents into 24 shards of equal row counts, with the size and checksum of each text there."""
+    docs = shuffle_into_shards(read_table(spark, folder, "documents").select("doc_id", "text"), 24)
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = read_table(spark, folder, "documents").select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
-    return shuffle_into_shards(docs, 24).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                                F.lit(None).cast("int").alias("grown_shard"))
+    return docs.select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
+                       F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

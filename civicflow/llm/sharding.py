@@ -2,9 +2,9 @@
 
 How many rows each input partition sends to each shard is drawn first: this
 matrix follows the multivariate hypergeometric law that a uniform permutation of
-all rows would give it. Each partition then permutes its own rows and deals them
-out by its row of the matrix, and each shard permutes what it received. Only the
-counts pass through the driver.
+all rows would give it. Each partition then deals its own rows out in random order
+by its row of the matrix, and each shard permutes what it received. Only the counts
+pass through the driver, and whole rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from __future__ import annotations
 from math import exp, lgamma
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.session import shared_root
+from civicflow.session import new_work_dir
 
 #: Rows of a shard that are ordered together; larger shards are ordered in several runs.
 RUN_ROWS = 1_000_000
+#: Bits of `monotonically_increasing_id` that number the rows of one partition.
+ROW_BITS = 33
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
@@ -60,35 +63,51 @@ def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed:
     return matrix
 
 
+def _deal(sent: dict[int, list[int]], seed: int):
+    """The shard of each row number: every partition deals out its rows in a random order of its own."""
+    dealt: dict[int, np.ndarray] = {}
+
+    def shards_of(rows: pa.Array) -> pa.Array:
+        numbers = rows.to_numpy(zero_copy_only=False)
+        parts, out = numbers >> ROW_BITS, np.empty(len(numbers), dtype=np.int32)
+        here = np.unique(parts).tolist()
+        for part in set(dealt) - set(here):
+            del dealt[part]
+        for part in here:
+            if part not in dealt:
+                counts = sent[part]
+                dealt[part] = np.random.default_rng([seed, part]).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
+            mine = parts == part
+            out[mine] = dealt[part][numbers[mine] & ((1 << ROW_BITS) - 1)]
+        return pa.array(out)
+    return shards_of
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row of `docs` with its shard (from 0) and its slot in the shard (from 0, without gaps).
 
     These columns replace input columns of the same name. Contents never matter:
     nulls, empty texts and equal rows are placed like all others. With fewer rows
-    than shards, the last shards stay empty.
+    than shards, the last shards stay empty. The rows are written once with their
+    numbers, so that a repeated task deals them out as before.
     """
     spark = docs.sparkSession
-    shared_root(spark)
-    rows = docs.drop("shard", "slot").withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()}).checkpoint()
-    parts = sorted(map(tuple, rows.groupBy("__part").count().collect()))
+    path = new_work_dir(spark, "numbered-rows")
+    docs.drop("shard", "slot").withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    parts = sorted(map(tuple, rows.groupBy(F.shiftright("__row", ROW_BITS)).count().collect()))
     total = sum(n for _, n in parts)
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([n for _, n in parts], sizes, seed)
-    ends = spark.createDataFrame([(part, np.cumsum(sent).tolist()) for (part, _), sent in zip(parts, matrix)],
-                                 "__part int, __ends array<long>")
+    deal = F.arrow_udf(_deal({part: sent for (part, _), sent in zip(parts, matrix)}, seed), "int")
 
     order = lambda step: F.xxhash64(F.lit(seed), F.lit(step), "__row")
-    place = F.row_number().over(Window.partitionBy("__part").orderBy(order(1), "__row")) - 1
-    dealt = (rows.withColumn("__place", place).join(ends, "__part")
-             .withColumn("shard", F.size(F.filter("__ends", lambda end: end <= F.col("__place"))))
-             .drop("__place", "__ends", "__part"))
-
     runs = 1 + max(sizes) // RUN_ROWS
-    dealt = dealt.withColumn("__run", F.pmod(order(2), F.lit(runs)).cast("int"))
+    dealt = rows.withColumns({"shard": deal("__row"), "__run": F.pmod(order(2), F.lit(runs)).cast("int")})
     before = Window.partitionBy("shard").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("shard", "__run").count()
               .select("shard", "__run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start")))
     within = F.row_number().over(Window.partitionBy("shard", "__run").orderBy(order(3), "__row")) - 1
-    return (dealt.withColumn("__within", within).join(starts, ["shard", "__run"])
+    return (dealt.withColumn("__within", within).join(F.broadcast(starts), ["shard", "__run"])
             .withColumn("slot", (F.col("__start") + F.col("__within")).cast("long"))
             .drop("__run", "__row", "__within", "__start"))

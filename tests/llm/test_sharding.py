@@ -1,10 +1,12 @@
 """Exact shard sizes, kept rows, and the law of the shuffle."""
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from civicflow.llm import sharding
+from civicflow.llm import queries, sharding
 from civicflow.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 
 
@@ -49,3 +51,11 @@ def test_draws_follow_the_hypergeometric_law():
     assert np.abs(np.bincount(draws, minlength=21) - np.bincount(other, minlength=21)).max() < 350
     big = [draw_hypergeometric(rng, 10**10, 23 * 10**10, 10**7) for _ in range(200)]
     assert abs(np.mean(big) / (10**7 / 24) - 1) < 1e-3
+
+
+def test_checksums_are_of_the_texts_in_the_shards(spark, documents, tmp_path, monkeypatch):
+    documents([(1, "one"), (2, None), (3, "\u00e9")]).write.parquet(str(tmp_path / "documents.parquet"))
+    marked = lambda docs, shards: shuffle_into_shards(docs, shards).withColumn("text", F.concat("text", F.lit("!")))
+    monkeypatch.setattr(queries, "shuffle_into_shards", marked)
+    got = {r.doc_id: (r.size, r.text_crc32) for r in queries.document_shards(spark, str(tmp_path)).collect()}
+    assert got == {i: (len(t) + 8, crc32(t)) for i, t in {1: b"one!", 2: b"", 3: "\u00e9!".encode()}.items()}

@@ -1,17 +1,19 @@
 """Extract the main text of web pages by what the pages of a host agree on.
 
-Each page's containers (body, div, article and so on) are scored by the text
-that stands directly in them, less text in links. A page votes for the path of
-its best container, written as tags with their classes, digits left out, so that
-`div.post-17` and `div.post-18` count as the same. Spark adds up the votes of a
-host; then every page is read again at the host's winning path. A page without
-that path keeps its own best container.
+A page votes for the path of its smallest container (body, div, article and so on)
+that holds all of its text besides menus, notices and the like. Paths are written
+as tags with their classes, digits left out, so that `div.post-17` and
+`div.post-18` count as the same. A body that only divides the page into parts
+stands back for the part with most text. Spark adds up the votes of a host; then
+every page is read again at the host's winning path. A page without that path, or
+with more text around it, keeps its own container.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +27,7 @@ RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "i
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "td", "th", "center", "figure", "details"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "thead", "tbody", "caption",
                        "blockquote", "pre", "hr", "address", "figcaption", "summary", "fieldset", "head", "header", "footer", "nav", "aside", "form"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that never hold the article's own text.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -38,15 +41,32 @@ ASIDE_NAMES = re.compile(
 
 @dataclass
 class Page:
-    """The containers of a page (path, parent and score) and its blocks of text."""
+    """The containers of a page (path, parent and length of the text directly inside) and its blocks of text."""
 
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    scores: list[float] = field(default_factory=lambda: [0.0])
+    lengths: list[int] = field(default_factory=lambda: [0])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def best(self) -> str:
-        return self.paths[max(range(len(self.paths)), key=lambda i: (self.scores[i], -i))]
+        """The path of the smallest containers with all text; an article is never narrowed."""
+        own, whole, inner = Counter(), Counter(), {}
+        inside = list(self.lengths)
+        for i in range(len(self.paths) - 1, 0, -1):
+            inside[self.parents[i]] += inside[i]
+        for i, path in enumerate(self.paths):
+            own[path] += self.lengths[i]
+            whole[path] += inside[i]
+            if i:
+                inner.setdefault(self.paths[self.parents[i]], {})[path] = None
+        at = ""
+        while not own[at] and at in inner and whole[at]:
+            largest = max(inner[at], key=whole.__getitem__)
+            name = at.rpartition(">")[2].partition(".")[0]
+            if name == "article" or name not in ("", "html", "body") and whole[largest] < whole[at]:
+                break
+            at = largest
+        return at
 
     def text(self, path: str) -> str:
         """The blocks inside containers at a path, in page order."""
@@ -71,7 +91,7 @@ def read_page(source: str) -> Page:
     """Read a page in one pass. Elements left open end with their parent, as browsers have it."""
     page, stack = Page(), [("", 0, False)]
     pieces: list[str] = []
-    linked, in_link, end = 0, False, 0
+    linked, in_link, heading, end = 0, False, False, 0
 
     def flush() -> None:
         nonlocal linked
@@ -79,7 +99,8 @@ def read_page(source: str) -> Page:
         if text:
             at = stack[-1][1]
             page.blocks.append((at, text))
-            page.scores[at] += len(text) - 2 * linked
+            # a block that is mostly links is a menu, unless it is a title
+            page.lengths[at] += len(text) if heading or 2 * linked < len(text) else 0
         pieces.clear()
         linked = 0
 
@@ -97,6 +118,7 @@ def read_page(source: str) -> Page:
             continue
         if tag in BLOCKS:
             flush()
+            heading = tag in HEADINGS and not match[1]
         elif tag == "br":
             pieces.append(" ")
         if match[1]:
@@ -124,7 +146,7 @@ def read_page(source: str) -> Page:
             name = re.sub(r"\d+", "", ".".join([tag, *sorted(attributes.get("class", "").lower().split())]))
             page.paths.append(f"{page.paths[parent]}>{name}")
             page.parents.append(parent)
-            page.scores.append(0.0)
+            page.lengths.append(0)
             parent = len(page.paths) - 1
         if aside or tag in CONTAINERS:
             stack.append((tag, parent, aside))
@@ -143,7 +165,8 @@ def _texts(source: pa.Array, path: pa.Array) -> pa.Array:
     out = []
     for raw, winner in zip(source.to_pylist(), path.to_pylist()):
         page = read_page(raw or "")
-        out.append(page.text(winner or "") or page.text(page.best()))
+        own, winner = page.best(), winner or ""
+        out.append(page.text(own) if winner.startswith(f"{own}>") else page.text(winner) or page.text(own))
     return pa.array(out, type=pa.string())
 
 

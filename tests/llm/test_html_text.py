@@ -37,6 +37,19 @@ def test_a_host_agrees_on_the_container(spark):
     assert got[9] == "short story" and got[10] == "box text"
 
 
+def test_containers_inside_an_article_lose_nothing(spark):
+    parts = '<h1><a href="/1">Title</a></h1><div class="intro">Intro</div><div class="content"><p>{}</p></div>'
+    long = "content " * 200
+    rows = [(1, "http://a.example", f"<body><nav>Menu</nav><article>{parts.format(long)}</article></body>"),
+            (2, "http://b.example", f'<body><div class="page"><div class="post">{parts.format(long)}</div><footer>Foot</footer></div></body>'),
+            (3, "http://c.example", f"<body>{parts.format(long)}</body>")]
+    # most pages of this host have nothing around their content
+    rows += [(n, "http://d.example", f'<body><div class="post"><div class="content"><p>{long}</p></div></div></body>') for n in (4, 5)]
+    rows += [(6, "http://d.example", f'<body><div class="post">{parts.format(long)}</div></body>')]
+    got = texts(spark, rows)
+    assert {got[i] for i in (1, 2, 3, 6)} == {f"Title\n\nIntro\n\n{long.strip()}"} and got[4] == got[5] == long.strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "", "just text &amp; no tags"), (4, "http://d.example", "<p>cut off <b>page"),
             (5, "http://e.example", "<div><p>a < b and b > c</p></div>"), (6, "http://f.example", "<article><p>" + "long " * 100_000 + "</article>"),

@@ -256,13 +256,14 @@ def link_similar(docs: DataFrame, size: int = 5, threshold: int = 80, text_col:
     """Group documents that are linked, directly or through others.
 
     `threshold` is the least Jaccard similarity in percent. Returns every row of
-    `docs` with n_shingles and component_id, the smallest id of its group (null
-    ids count only where a group has no other); these replace input columns of
-    the same name. A text of fewer than `size` words is one shingle; an empty or
+    `docs` with n_shingles, component_id, the smallest id of its group (null
+    ids count only where a group has no other), and group_key, which tells groups
+    apart even if ids repeat (null for a text without words); these replace input
+    columns of the same name. A text of fewer than `size` words is one shingle; an empty or
     null text has none, links with nothing and is its own group.
     """
     shared_root(docs.sparkSession)
-    rows = docs.drop("n_shingles", "component_id").withColumn("__row", F.xxhash64(text_col))
+    rows = docs.drop("n_shingles", "component_id", "group_key").withColumn("__row", F.xxhash64(text_col))
     sets = shingle_sets(rows, size, threshold, text_col, "__row").checkpoint()
     groups = components(set_links(sets, threshold))
     set_of = (sets.groupBy("row").agg(F.first("n_shingles").alias("n_shingles"), F.first("set").alias("__set"))
@@ -270,7 +271,7 @@ def link_similar(docs: DataFrame, size: int = 5, threshold: int = 80, text_col:
               .select(F.col("row").alias("__row"), "n_shingles", F.coalesce("__group", "__set").alias("__group")))
     # everything up to here is about ids and hashes; the documents themselves are joined once
     least = (rows.select("__row", id_col).join(set_of, "__row").groupBy("__group").agg(F.min(id_col).alias("__least")))
-    labels = set_of.join(least, "__group").select("__row", "n_shingles", "__least")
+    labels = set_of.join(least, "__group").select("__row", "n_shingles", "__least", F.when(F.col("n_shingles") > 0, F.col("__group")).alias("group_key"))
     return (rows.join(labels, "__row")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("__least")).otherwise(F.col(id_col)))
             .drop("__row", "__least"))

@@ -20,7 +20,7 @@ from civicflow.llm.substring_dedup import remove_repeated_passages
 from civicflow.session import new_work_dir
 
 
-#: Row numbers (8 bytes each) that are sent to every executor at most.
+#: Row ids (8 bytes each) that are sent to every executor at most.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -30,20 +30,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(quality_crf.quality("text", model) >= quality_crf.GOOD)
 
 
+def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with `__id`, made of a row's file and its place there, so that every read gives the same.
+
+    Anything but a plain Parquet table is written as one first.
+    """
+    plan = docs._jdf.queryExecution().analyzed().toString().strip()
+    if not (plan.startswith("Relation") and plan.endswith("parquet")):
+        path = new_work_dir(spark, "corpus-rows")
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
+    file = docs.metadataColumn("_metadata")
+    return docs.withColumn("__id", F.xxhash64(file["file_path"], file["row_index"]))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: that of the least id. Documents without words stay.
 
-    Only row numbers of the copies are looked up in the documents, so their texts
+    Only row ids of the copies are looked up in the documents, so their texts
     aren't shuffled while the list of copies is small enough to broadcast.
     """
-    numbered = docs.withColumn("__number", F.monotonically_increasing_id())
-    grouped = (link_similar(numbered, size=5, threshold=80).where("n_shingles > 0 and component_id is not null")
-               .select("__number", "doc_id", "component_id"))
-    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__number"))["__number"].alias("__number"))
-    copies = grouped.join(first, "__number", "left_anti").select("__number").checkpoint()
+    rows = with_row_ids(spark, docs)
+    grouped = link_similar(rows, size=5, threshold=80).where("n_shingles > 0").select("__id", "doc_id", "group_key")
+    first = grouped.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__id"))["__id"].alias("__id"))
+    copies = grouped.join(first, "__id", "left_anti").select("__id").checkpoint()
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    return numbered.join(copies, "__number", "left_anti").drop("__number")
+    return rows.join(copies, "__id", "left_anti").drop("__id")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

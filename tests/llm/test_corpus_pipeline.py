@@ -37,3 +37,20 @@ def test_stages_accept_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).collect() == []
+
+
+def test_one_of_each_group_stays_however_the_files_are_split(spark, tmp_path):
+    text = lambda n: " ".join(f"w{n}x{i}" for i in range(30))
+    # made-up ids: 7 stands for two unlike texts, and two copies have none
+    rows = [(i, text(i)) for i in range(40)] + [(100 + i, text(i)) for i in range(0, 40, 3)] + [(7, text(50)), (None, text(60)), (None, text(60))]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "text").write.parquet(str(tmp_path / "docs"))
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "1g")
+        kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+        spark.conf.set(key, "0")
+        got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    finally:
+        spark.conf.set(key, before)
+    assert got == sorted([(i, text(i)) for i in range(40)] + [(7, text(50)), (None, text(60))], key=str)

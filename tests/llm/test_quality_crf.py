@@ -62,3 +62,8 @@ def test_texts_without_words_and_too_few_labels():
     assert np.isfinite(scores).all() and scores[0] == scores[1] == scores[2] == model.prior
     for texts, labels in ((pa.array([], pa.string()), np.zeros(0)), (pa.array(["all good."]), np.ones(1))):
         assert np.isfinite(train(texts, labels).score(pa.array(["some text", None]))).all()
+
+
+def test_thousands_of_labels_are_learned_from(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'Plain words.' as text", "1 as quality")
+    assert train_on(docs.select("doc_id", "text"), docs.select("doc_id", "quality")).prior == 6001 / 6002

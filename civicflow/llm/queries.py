@@ -21,6 +21,7 @@ from civicflow.llm.decontamination import find_benchmark_passages
 from civicflow.llm.html_text import extract_main_text
 from civicflow.llm.license_scan import scan_licenses
 from civicflow.llm.line_cleaning import clean_lines
+from civicflow.llm.line_dedup import drop_shared_lines
 from civicflow.llm.ngram_join import link_similar
 from civicflow.llm.sharding import shuffle_into_shards
 from civicflow.llm.substring_dedup import remove_repeated_passages
@@ -144,3 +145,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return docs.select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, those dropped because five documents or more share them, and a digest of the text left."""
+    docs = drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

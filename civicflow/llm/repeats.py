@@ -59,7 +59,7 @@ def hashes_of(raw: bytes, width: int) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
-def _planes(positions: np.ndarray) -> bytes:
+def pack_positions(positions: np.ndarray) -> bytes:
     """Ascending positions as byte planes, whose upper ones compress to almost nothing."""
     return np.ascontiguousarray(positions.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
@@ -78,7 +78,7 @@ def ask(block: int, buckets: int, positions: np.ndarray, hashes: np.ndarray, tex
     used, begins = np.unique(bucket[order], return_index=True)
     ends = np.append(begins[1:], len(order))
     packed, positions = _pack(hashes[order], width), positions[order]
-    rows = [(int(b), block, _planes(positions[i:j]), packed[i:j].tobytes(), None, None)
+    rows = [(int(b), block, pack_positions(positions[i:j]), packed[i:j].tobytes(), None, None)
             for b, i, j in zip(used, begins, ends)]
     rows.append((block % buckets, block, None, None, texts, marks))
     names = [f.split()[0] for f in ASKED.split(", ")]
@@ -106,8 +106,8 @@ def _answer(counted: bool, width: int):
                 i += len(positions)
                 again = count > 1
                 if again.any():
-                    out.append((r["block"], _planes(positions[again]), _pack(own[again], width).tobytes() if counted else None,
-                                _planes(count[again]) if counted else None, None, None))
+                    out.append((r["block"], pack_positions(positions[again]), _pack(own[again], width).tobytes() if counted else None,
+                                pack_positions(count[again]) if counted else None, None, None))
         kinds = [pa.int64(), *[pa.binary()] * 5]
         names = [f.split()[0] for f in ANSWERED.split(", ")]
         columns = zip(*out) if out else [[] for _ in names]

@@ -5,7 +5,7 @@ D for symbols and E for a text that a document of a smaller id also has.
 
 Copies are found by whole texts. Texts are cut into ranges by short prefixes, which
 are made as long as a sample needs to tell neighbours apart; a prefix that holds
-several ranges' worth of texts is spread over them by hash. Each range enters its
+the texts of several ranges is spread over them by hash. Each range enters its
 texts in a compressed trie whose ends know the ids that stop there. A task sends a
 text only the first time it reads it, or when it meets a smaller id, so a text that
 a third of all documents share costs a few rows a task.
@@ -24,6 +24,7 @@ from itertools import permutations
 from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,18 +38,18 @@ FILTERS = "ABCDE"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 SYMBOLS = re.compile(rb"[#$%&*|]")
 
-ROUTED = "slot long, text binary, {id}, fails string"
+ROUTED = "slot long, text binary, id {kind}, part string, fails string"
+MARKED = "id {kind}, part string, fails string"
 
 
-def failed_filters(raw: bytes) -> str:
+def failed_filters(text: str) -> str:
     """The filters A to D that a text fails: under 200 words, under half of the words distinct, over 3 % capitals, any symbol."""
+    raw = text.encode()
     words = raw.split()
-    chars = len(raw.decode())
+    capitals = len(raw) - len(raw.translate(None, CAPITALS))
     return "".join(name for name, fails in (
-        ("A", len(words) < 200),
-        ("B", 100 * len(set(words)) < 50 * len(words)),
-        ("C", 100 * (len(raw) - len(raw.translate(None, CAPITALS))) > 3 * chars),
-        ("D", SYMBOLS.search(raw) is not None)) if fails)
+        ("A", len(words) < 200), ("B", 100 * len(set(words)) < 50 * len(words)),
+        ("C", 100 * capitals > 3 * len(text)), ("D", SYMBOLS.search(raw) is not None)) if fails)
 
 
 def separating_prefixes(texts: list[bytes], ranges: int) -> list[bytes]:
@@ -73,10 +74,9 @@ class Slots:
         self.bounds, self.shares = bounds, shares
 
     def of(self, text: bytes, digest: bytes) -> int:
-        value = crc32(digest)
-        low, high = bisect_left(self.bounds, text[:4 * PREFIX_CHARS]), bisect_right(self.bounds, text)
-        held = next((high - i for i in range(low, high) if text.startswith(self.bounds[i])), 0) if high - low > 1 else 0
-        return (high - (value % held if held else 0)) * self.shares + value // 7 % self.shares
+        value, last = crc32(digest), bisect_right(self.bounds, text)
+        first = bisect_left(self.bounds, self.bounds[last - 1]) + 1 if last else 0
+        return (first + value % (last - first + 1)) * self.shares + (value >> 16) % self.shares
 
 
 class TextTrie:
@@ -125,57 +125,58 @@ def _route(slots: Slots):
         least: dict[bytes, tuple] = {}
         for batch in batches:
             ids = batch["id"].to_pylist()
-            texts = [(t or "").encode() for t in batch["text"].to_pylist()]
-            digests = [hashlib.blake2b(t, digest_size=16).digest() for t in texts]
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            digests = [hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts]
             here: dict[bytes, tuple] = {}
             for digest, i in zip(digests, map(_ordered, ids)):
                 here[digest] = min(i, here.get(digest, i))
             slot, sent, fails = [], [], []
             for text, digest, i in zip(texts, digests, map(_ordered, ids)):
                 copy = i > min(here[digest], least.get(digest, i))
-                slot.append(crc32(repr(i).encode()) if copy else slots.of(text, digest))
-                sent.append(None if copy else text)
+                raw = None if copy else text.encode()
+                slot.append(crc32(repr(i).encode()) if copy else slots.of(raw, digest))
+                sent.append(raw)
                 fails.append(failed_filters(text) + "E" * copy)
             for digest, i in here.items():
                 least[digest] = min(i, least.get(digest, i))
             yield pa.record_batch({"slot": pa.array(slot, type=pa.int64()), "text": pa.array(sent, type=pa.binary()),
-                                   "id": batch["id"], "fails": pa.array(fails, type=pa.string())})
+                                   "id": batch["id"], "part": batch["part"], "fails": pa.array(fails, type=pa.string())})
     return run
 
 
 def _mark_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Enter one range's texts in a trie, then mark all documents at an end but that of the smallest id."""
-    trie, kind = TextTrie(), None
+    trie = TextTrie()
     for batch in batches:
-        kind = batch.schema.field("id").type
-        known = pa.compute.is_null(batch["text"])
-        yield pa.record_batch({c: batch[c].filter(known) for c in ("id", "fails")})
-        rest = batch.filter(pa.compute.invert(known))
-        for text, i, fails in zip(*(rest[c].to_pylist() for c in ("text", "id", "fails"))):
-            trie.enter(text).append((_ordered(i), fails))
-    ids, marks = [], []
+        known = pc.is_null(batch["text"])
+        yield batch.filter(known).select(["id", "part", "fails"])
+        rest = batch.filter(pc.invert(known))
+        for text, *row in zip(*(rest[c].to_pylist() for c in ("text", "id", "part", "fails"))):
+            trie.enter(text).append(row)
+    marked = []
     for kept in trie.ends():
-        least = min(i for i, _ in kept)
-        ids += [i[1] for i, _ in kept]
-        marks += [fails + "E" * (i > least) for i, fails in kept]
-    yield pa.record_batch({"id": pa.array(ids, type=kind), "fails": pa.array(marks, type=pa.string())})
+        least = min(_ordered(i) for i, _, _ in kept)
+        marked += [(i, part, fails + "E" * (_ordered(i) > least)) for i, part, fails in kept]
+    if marked:
+        kinds = [batch.schema.field(c).type for c in ("id", "part", "fails")]
+        yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*marked), kinds)], names=["id", "part", "fails"])
 
 
-def document_failures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """(id, fails): the letters of the filters that each document fails, for every row of `docs`.
+def document_failures(docs: DataFrame, part_col: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """(id, part, fails): the letters of the filters that each document fails, for every row of `docs`.
 
-    A null text counts as empty. Rows without id come before all others; of equal
-    texts with equal ids none is a copy of the other.
+    A null text or part counts as empty. Rows without id come before all others; of
+    equal texts with equal ids none is a copy of the other.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     total, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)), F.count("*")).first()
     wanted = max(16, -(-total // RANGE_BYTES))
     ranges = min(wanted, PREFIX_RANGES)
     sample = texts.sample(min(1.0, SAMPLED_PER_RANGE * ranges / max(rows, 1)), seed=1).select(F.left("text", F.lit(PREFIX_CHARS)))
     bounds = separating_prefixes([(t or "").encode() for t, in sample.collect()], ranges)
-    routed = texts.mapInArrow(_route(Slots(bounds, -(-wanted // ranges))), ROUTED.format(id=f"id {kind}"))
-    return routed.groupBy("slot").applyInArrow(_mark_copies, f"id {kind}, fails string")
+    routed = texts.mapInArrow(_route(Slots(bounds, -(-wanted // ranges))), ROUTED.format(kind=kind))
+    return routed.groupBy("slot").applyInArrow(_mark_copies, MARKED.format(kind=kind))
 
 
 def audit_orders(counted: DataFrame) -> DataFrame:
@@ -203,17 +204,13 @@ def audit_orders(counted: DataFrame) -> DataFrame:
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, part_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The report of `audit_orders` for every value of a column, null counting as an empty string.
+    """The report of `audit_orders` for every value of a column of `docs`, null counting as an empty string.
 
-    `labels` (the id column, quality, toxic) may lack documents, which then are neither good nor toxic;
-    of several labels of one document the largest counts. Documents that share an id also share a part:
-    the smallest that they have.
+    `labels` has the id column, quality and toxic (1: good, toxic). Documents without
+    a label are neither; of several labels of one document the largest count. Without
+    documents the report is empty.
     """
-    parts = docs.groupBy(F.col(id_col).alias("id")).agg(F.min(F.coalesce(F.col(part_col).cast("string"), F.lit(""))).alias("part"))
-    marks = (labels.groupBy(F.col(id_col).alias("id"))
-             .agg(F.coalesce(F.max("quality") == 1, F.lit(False)).alias("good"), F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic")))
-    known = parts.join(marks, "id", "left").fillna(False, ["good", "toxic"]).withColumnRenamed("id", "__id")
-    failures = document_failures(docs, text_col, id_col)
-    counted = (failures.join(known, F.col("id").eqNullSafe(F.col("__id")))
+    marks = labels.groupBy(F.col(id_col).alias("id")).agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    counted = (document_failures(docs, part_col, text_col, id_col).join(marks, "id", "left").fillna(False, ["good", "toxic"])
                .groupBy("part", "fails", "good", "toxic").agg(F.count("*").alias("n")))
     return audit_orders(counted)

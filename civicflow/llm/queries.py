@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from civicflow.llm import byte_bpe, quality_crf
 from civicflow.llm.chat_format import format_turns, read_segment, unescape
 from civicflow.llm.decontamination import find_benchmark_passages
+from civicflow.llm.filter_audit import audit_filters
+from civicflow.llm.hard_negatives import mine_hard_negatives
 from civicflow.llm.html_text import extract_main_text
 from civicflow.llm.license_scan import scan_licenses
 from civicflow.llm.line_cleaning import clean_lines
@@ -151,3 +153,16 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     """Per document: its lines, those dropped because five documents or more share them, and a digest of the text left."""
     docs = drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents, at every step of every order."""
+    report = audit_filters(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), read_table(spark, folder, "labels"))
+    return report.select("part", "filter_order", F.col("step").cast("int"), "kept", "removed", "redundant", "unique_fails",
+                         "good_lost", "toxic_lost", "shapley")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector: three for each of its five best positives."""
+    found = mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+    return found.select("anchor_id", "positive_id", F.col("rank").cast("int"), "negative_id", "positive_score", "negative_score")

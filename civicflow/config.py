@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 # Reference time of the shipped sample tables; jobs accept any other as_of.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 3, 0, 0, 0)
 # First creation time the incremental fetch starts from when no run has committed.
@@ -122,14 +124,18 @@ SEASON_ORDER = ("Spring", "Summer", "Fall", "Winter")
 
 @dataclass(frozen=True)
 class BusinessRules:
-    """Vocabularies and thresholds used by cleaning, Gold models and reports."""
+    """Vocabularies and thresholds used by cleaning, Gold models and reports.
+
+    Code maps are dictionaries or tables (source_value, target_value); the valid
+    statuses and boroughs are maps whose sources are the allowed values.
+    """
 
-    complaint_aliases: dict = field(default_factory=lambda: dict(COMPLAINT_ALIASES))
-    status_aliases: dict = field(default_factory=lambda: dict(STATUS_ALIASES))
-    valid_statuses: tuple = VALID_STATUSES
-    valid_boroughs: tuple = VALID_BOROUGHS
+    complaint_aliases: dict | DataFrame = field(default_factory=lambda: dict(COMPLAINT_ALIASES))
+    status_aliases: dict | DataFrame = field(default_factory=lambda: dict(STATUS_ALIASES))
+    valid_statuses: dict | DataFrame = field(default_factory=lambda: {s: s for s in VALID_STATUSES})
+    valid_boroughs: dict | DataFrame = field(default_factory=lambda: {b: b for b in VALID_BOROUGHS})
     complaint_keywords: tuple = COMPLAINT_KEYWORDS
-    agency_categories: dict = field(default_factory=lambda: dict(AGENCY_CATEGORIES))
+    agency_categories: dict | DataFrame = field(default_factory=lambda: dict(AGENCY_CATEGORIES))
     upper_text_columns: tuple = UPPER_TEXT_COLUMNS
     strip_text_columns: tuple = STRIP_TEXT_COLUMNS
     # Bounding box of valid coordinates.

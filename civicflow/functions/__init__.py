@@ -6,7 +6,7 @@ from civicflow.functions.numeric import (
     format_count, format_suffixed, mean_of_rounded, pct, round_half_away,
 )
 from civicflow.functions.rules import (
-    agency_category, classify_keywords, leading_int, performance_tier, response_bucket,
+    classify_keywords, leading_int, performance_tier, response_bucket,
 )
 from civicflow.functions.temporal import (
     day_name, month_label, month_name, parse_wall_clock, season, ts_lit,
@@ -15,7 +15,7 @@ from civicflow.functions.text import collapse_upper, empty_to_null, strip_text
 
 __all__ = [
     "surrogate_key", "format_count", "format_suffixed", "mean_of_rounded", "pct",
-    "round_half_away", "agency_category", "classify_keywords", "leading_int",
+    "round_half_away", "classify_keywords", "leading_int",
     "performance_tier", "response_bucket", "day_name", "month_label", "month_name",
     "parse_wall_clock", "season", "ts_lit", "collapse_upper", "empty_to_null", "strip_text",
 ]

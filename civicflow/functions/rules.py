@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -30,17 +31,15 @@ def performance_tier(rate: Column, tiers=config.PERFORMANCE_TIERS,
     return expr.otherwise(lowest)
 
 
-def classify_keywords(text: Column, rules: Iterable[tuple[str, str]], default: str = "Other") -> Column:
+def classify_keywords(text: Column, rules: Iterable[tuple[str, str]], default: str | None = "Other") -> Column:
     """Category of the first rule whose keyword occurs in the text, ignoring case.
 
     Substrings count: a rule for TREE also matches STREET.
     """
+    # one constant, however many rules there are
+    known = F.from_json(F.lit(json.dumps([{"k": k.lower(), "c": c} for k, c in rules])), "array<struct<k: string, c: string>>")
     lowered = F.lower(text)
-    expr = None
-    for keyword, category in rules:
-        cond = lowered.contains(keyword.lower())
-        expr = F.when(cond, category) if expr is None else expr.when(cond, category)
-    return F.lit(default) if expr is None else expr.otherwise(default)
+    return F.coalesce(F.get(F.filter(known, lambda rule: F.contains(lowered, rule["k"])), F.lit(0))["c"], F.lit(default))
 
 
 def map_lookup(c: Column, mapping: Mapping[str, str]) -> Column:
@@ -53,17 +52,6 @@ def map_lookup(c: Column, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), c)
 
 
-def replace_aliases(c: Column, aliases: Mapping[str, str]) -> Column:
-    """Mapped value where the map lists c, else c unchanged."""
-    if not aliases:
-        return c
-    return F.coalesce(map_lookup(c, aliases), c)
-
-
-def agency_category(code: Column, mapping: Mapping[str, str], default: str = "Other") -> Column:
-    return F.coalesce(map_lookup(code, mapping), F.lit(default))
-
-
 def leading_int(c: Column) -> Column:
     """Leading digits as int (`07 BROOKLYN` -> 7, `0 Unspecified` -> 0); NULL without digits."""
     digits = F.regexp_extract(c, r"^(\d+)", 1)

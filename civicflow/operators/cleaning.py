@@ -1,14 +1,15 @@
 """Cleaning Bronze rows into Silver rows.
 
-The whole chain is one projection: text normalisation, alias maps, borough
-check, closing-date repair, response hours, calendar parts, geo check and
-quality flags. It keeps every input row and is row-local, so it needs no
-shuffle and runs inside whole-stage code generation.
+The whole chain is row-local and keeps every input row: text normalisation, alias
+maps, borough check, closing-date repair, response hours, calendar parts, geo check
+and quality flags. It needs no shuffle while the code maps are small enough for
+Spark to broadcast them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import types as T
 
 from civicflow import schema as S
 from civicflow.config import BusinessRules
-from civicflow.functions.rules import replace_aliases
 from civicflow.functions.temporal import ts_lit
 from civicflow.functions.text import collapse_upper, strip_text
+from civicflow.operators.mapping import with_mapped
+from civicflow.sources.tables import quoted
 
 
 def normalise_text(rules: BusinessRules, columns: list[str]) -> dict[str, Column]:
@@ -47,20 +49,20 @@ def parse_date_texts(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({c: F.when(F.col(c).rlike(_DATE_TEXT), F.col(c).try_cast("timestamp")) for c in texts})
 
 
-def clean_requests(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime) -> DataFrame:
-    """Silver rows of Bronze rows, in Silver's column order (see `with_cleaned_columns`)."""
+def clean_requests(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime, added: Iterable[str] = ()) -> DataFrame:
+    """Silver rows of Bronze rows, in Silver's column order (see `with_cleaned_columns`), then the `added` columns."""
     out = with_cleaned_columns(bronze, rules, cleaned_at)
     return out.select(*[F.col(c).cast(S.SILVER_SCHEMA[c].dataType) if c in S.SILVER_SCHEMA.fieldNames() else F.col(c)
-                        for c in S.SILVER_COLUMNS])
+                        for c in S.SILVER_COLUMNS], *[F.col(quoted(c)) for c in added])
 
 
-def with_cleaned_columns(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime) -> DataFrame:
+def with_cleaned_columns(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt.datetime, check_borough: bool = True) -> DataFrame:
     """Bronze columns cleaned plus the 14 derived columns; any other columns stay.
 
     * text: strip, collapse blanks and upper-case the vocabulary columns;
       strip the free text; empty text becomes NULL;
     * complaint type and status go through their alias maps; a borough
-      outside the valid list becomes NULL;
+      outside the valid list becomes NULL (unless `check_borough` is false);
     * a closing date before creation is flagged and removed (equal is kept),
       so such a ticket counts as open;
     * response hours are whole elapsed seconds / 3600;
@@ -70,14 +72,12 @@ def with_cleaned_columns(bronze: DataFrame, rules: BusinessRules, cleaned_at: dt
     bronze = parse_date_texts(bronze)
     cols = bronze.columns
     text = normalise_text(rules, cols)
-    if "complaint_type" in text:
-        text["complaint_type"] = replace_aliases(text["complaint_type"], rules.complaint_aliases)
-    if "status" in text:
-        text["status"] = replace_aliases(text["status"], rules.status_aliases)
-    if "borough" in text:
-        b = text["borough"]
-        text["borough"] = F.when(b.isin(*rules.valid_boroughs), b)
     staged = bronze.withColumns(text)
+    for name, codes in (("complaint_type", rules.complaint_aliases), ("status", rules.status_aliases)):
+        if name in text:
+            staged = with_mapped(staged, name, codes, "_code").withColumn(name, F.coalesce("_code", name)).drop("_code")
+    if "borough" in text and check_borough:
+        staged = with_mapped(staged, "borough", rules.valid_boroughs, "_code").withColumn("borough", F.when(F.col("_code").isNotNull(), F.col("borough"))).drop("_code")
 
     created, closed = F.col("created_date"), F.col("closed_date")
     negative = F.coalesce(closed < created, F.lit(False))

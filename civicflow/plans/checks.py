@@ -3,11 +3,17 @@ variants of the response-time and location statistics for very large data."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import BusinessRules
 from civicflow.functions.numeric import mean_hours, pct, round_half_away
+from civicflow.functions.keys import surrogate_key
+from civicflow.functions.rules import classify_keywords
+from civicflow.operators.cleaning import with_cleaned_columns
+from civicflow.operators.mapping import with_mapped
 from civicflow.plans.gold import MONTH, with_category
 
 # Rank accuracy of approximate percentiles: error at most n / accuracy.
@@ -136,3 +142,44 @@ def load_latency_by_month(bronze: DataFrame, late_after_hours: float = 24.0) ->
                     round_half_away(F.col("p0"), 1).alias("median_delay_hours"),
                     round_half_away(F.col("p1"), 1).alias("p95_delay_hours"))
             .orderBy(*keys))
+
+
+def layer_reconciliation(bronze: DataFrame, silver: DataFrame, fact: DataFrame, trends: DataFrame, agency_mart: DataFrame) -> DataFrame:
+    """Rows of every layer per creation month of Bronze, and whether they balance.
+
+    The marts leave out requests without complaint type or borough, and without agency;
+    these are counted apart. Each layer is reduced to its months before they are lined up.
+    """
+    def months(df: DataFrame, **counts) -> DataFrame:
+        return df.groupBy(*MONTH).agg(*[c.cast("long").alias(n) for n, c in counts.items()])
+
+    rows = F.count("*")
+    dated = bronze.select(F.year("created_date").alias("created_year"), F.month("created_date").alias("created_month"))
+    layers = [months(silver, silver_rows=rows),
+              months(fact, fact_rows=rows, no_type_or_borough=F.count_if(F.col("has_null_complaint_type") | F.col("borough").isNull()),
+                     no_agency=F.count_if(F.col("agency_key") == surrogate_key(F.lit(None)))),
+              months(trends, trends_requests=F.sum("total_requests")), months(agency_mart, agency_requests=F.sum("total_requests"))]
+    out = months(dated, bronze_rows=rows)
+    for layer in layers:
+        same = [out[c].eqNullSafe(layer[c]) for c in MONTH]
+        out = out.join(layer, same[0] & same[1], "left").drop(*[layer[c] for c in MONTH])
+    columns = ["bronze_rows", "silver_rows", "fact_rows", "trends_requests", "no_type_or_borough", "agency_requests", "no_agency"]
+    return out.fillna(0, columns).select(*MONTH, *columns, F.expr(
+        "silver_rows = fact_rows and fact_rows = trends_requests + no_type_or_borough and fact_rows = agency_requests + no_agency").alias("balanced"))
+
+
+def unmapped_code_report(latest: DataFrame, rules: BusinessRules, as_of: dt.datetime) -> DataFrame:
+    """Values of the newest request rows that no code map covers, with their requests and first and last creation.
+
+    Requests are counted per field and value first; only distinct values meet the maps.
+    """
+    cleaned = with_cleaned_columns(latest, rules, as_of, check_borough=False)
+    fields = F.array(*[F.struct(F.lit(c).alias("field_name"), F.col(c).alias("field_value")) for c in ("complaint_type", "agency", "status", "borough")])
+    values = (cleaned.select("created_date", F.inline(fields)).where("field_value is not null").groupBy("field_name", "field_value")
+              .agg(F.count("*").alias("requests"), F.min("created_date").alias("first_created"), F.max("created_date").alias("last_created")))
+    types = values.where("field_name = 'complaint_type'").withColumn("_category", classify_keywords(F.col("field_value"), rules.complaint_keywords, default=None))
+    out = types.where("_category is null").drop("_category")
+    for field, codes in (("agency", rules.agency_categories), ("status", rules.valid_statuses), ("borough", rules.valid_boroughs)):
+        known = with_mapped(values.where(F.col("field_name") == field), "field_value", codes, "_code")
+        out = out.unionByName(known.where("_code is null").drop("_code"))
+    return out

@@ -28,9 +28,10 @@ from civicflow.config import BusinessRules
 from civicflow.functions.keys import surrogate_key
 from civicflow.functions.numeric import mean_hours, pct, round_half_away
 from civicflow.functions.rules import (
-    agency_category, classify_keywords, leading_int, performance_tier, response_bucket,
+    classify_keywords, leading_int, performance_tier, response_bucket,
 )
 from civicflow.functions.temporal import day_name, month_name, season, ts_lit
+from civicflow.operators.mapping import with_mapped
 from civicflow.operators.percentiles import hours_percentiles, value_percentiles
 
 MONTH = ["created_year", "created_month"]
@@ -84,13 +85,13 @@ def dim_agency(silver: DataFrame, rules: BusinessRules) -> DataFrame:
               F.count_if(F.col("status") == "CLOSED").alias("_closed"),
               mean_hours(hours).alias("_avg")))
     pcts = hours_percentiles(known, ["agency"], hours, [0.5, 0.95]).select("agency", "p0", "p1")
-    g = g.join(pcts, "agency", "left")
+    g = with_mapped(g.join(pcts, "agency", "left"), "agency", rules.agency_categories, "_category")
     rate = pct(F.col("_closed"), F.col("total_requests"), 1)
     return g.select(
         surrogate_key("agency").alias("agency_key"),
         "agency",
         F.coalesce("_name", "agency").alias("agency_name"),
-        agency_category(F.col("agency"), rules.agency_categories).alias("agency_category"),
+        F.coalesce("_category", F.lit("Other")).alias("agency_category"),
         "total_requests",
         rate.alias("closure_rate_pct"),
         round_half_away(F.col("_avg"), 1).alias("avg_response_hours"),

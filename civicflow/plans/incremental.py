@@ -26,7 +26,7 @@ from civicflow.functions.temporal import ts_lit
 from civicflow.operators.upsert import finish_pending_upsert, upsert_partitioned
 from civicflow.plans import gold
 from civicflow.plans.silver import read_silver, silver_rows
-from civicflow.sources.tables import path_exists, read_table, write_append, write_overwrite
+from civicflow.sources.tables import added_columns, path_exists, read_table, write_append, write_overwrite
 
 MONTH = S.MONTH_PARTITION
 
@@ -60,7 +60,8 @@ def silver_incremental_upsert(spark: SparkSession, bronze: DataFrame, silver_pat
                             F.count_distinct("unique_key").alias("kept")).first()
     metrics = {"cursor": cursor, "rows_read": counts["read"], "rows_kept": counts["kept"]}
     if counts["read"]:
-        upsert_partitioned(spark, silver_path, silver_rows(batch_rows, rules, as_of), ["unique_key"], MONTH)
+        added = [c for c in added_columns(spark, silver_path).values() if c in bronze.columns]
+        upsert_partitioned(spark, silver_path, silver_rows(batch_rows, rules, as_of, added), ["unique_key"], MONTH)
     metrics["rows_written"] = metrics["rows_kept"]
     silver = read_silver(spark, silver_path)
     metrics["silver_rows"] = silver.count()

@@ -278,6 +278,23 @@ def quality_gate_summary(spark, sf_dir):
     return Q.quality_gate_summary(Q.check_layers(spark, rules, lay.table, lay.as_of, lay.path("quality_results")))
 
 
+def conditional_rule_suite(spark, sf_dir):
+    """The data team's own rules on the cleaned request rows."""
+    return Q.check_rows(spark, clean_request_rows(spark, sf_dir), Q.REQUEST_RULES, as_of_of(spark))
+
+
+def layer_reconciliation(spark, sf_dir):
+    """Row counts of all layers per month, and whether they balance."""
+    lay = _layers(spark, sf_dir)
+    return checks.layer_reconciliation(lay.bronze(), lay.silver(), lay.fact(), lay.mart_complaint_trends(), lay.mart_agency_performance())
+
+
+def unmapped_code_report(spark, sf_dir):
+    """Values in the requests that the code maps don't cover."""
+    lay = _layers(spark, sf_dir)
+    return checks.unmapped_code_report(_latest(lay.bronze()), lay.rules(), lay.as_of)
+
+
 # --- ingestion --------------------------------------------------------------
 
 def _pages(spark, sf_dir):

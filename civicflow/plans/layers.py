@@ -112,6 +112,10 @@ class Layers:
         return self._materialise("mart_seasonal_patterns", lambda: gold.mart_seasonal_patterns(
             self.fact(), self.dim_complaint_type(), self.as_of))
 
+    def use(self, tables: dict[str, DataFrame]) -> None:
+        """Take these tables as they are instead of building them."""
+        self._tables |= tables
+
     def table(self, name: str) -> DataFrame:
         """A layer table by its model name (`silver`, `fact_requests`, `dim_*`, `mart_*`)."""
         if name == "bronze":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,23 @@ from civicflow import schema as S
 from civicflow.config import BusinessRules
 from civicflow.operators.cleaning import clean_requests
 from civicflow.operators.dedup import latest_per_key
-from civicflow.sources.tables import path_exists, read_table, write_overwrite
+from civicflow.sources.tables import path_exists, quoted, read_table, write_overwrite
 
 
-def latest_request_rows(bronze: DataFrame) -> DataFrame:
+def latest_request_rows(bronze: DataFrame, added: Iterable[str] = ()) -> DataFrame:
     """The most recently loaded fetch of each request, Bronze columns unchanged.
 
     Stamp ties are broken by the Bronze row id when present (exact copies
-    share it), otherwise by a hash of the row.
+    share it), otherwise by a hash of the row. `added` names further columns to keep.
     """
     tiebreak = [S.ROW_ID] if S.ROW_ID in bronze.columns else None
-    return latest_per_key(bronze, ["unique_key"], S.LOAD_STAMP, tiebreak).select(*S.BRONZE_COLUMNS)
+    return latest_per_key(bronze, ["unique_key"], S.LOAD_STAMP, tiebreak).select(*S.BRONZE_COLUMNS, *map(quoted, added))
 
 
-def silver_rows(bronze: DataFrame, rules: BusinessRules, as_of: dt.datetime) -> DataFrame:
-    """Silver rows of a Bronze batch: newest fetch per key, cleaned and flagged."""
-    return clean_requests(latest_request_rows(bronze), rules, as_of)
+def silver_rows(bronze: DataFrame, rules: BusinessRules, as_of: dt.datetime, added: Iterable[str] = ()) -> DataFrame:
+    """Silver rows of a Bronze batch: newest fetch per key, cleaned and flagged; `added` columns stay as they are."""
+    added = list(added)
+    return clean_requests(latest_request_rows(bronze, added), rules, as_of, added)
 
 
 def build_silver_full(spark: SparkSession, bronze: DataFrame, rules: BusinessRules,

@@ -1,9 +1,7 @@
 """Business rules read from the `code_lookups` table.
 
-The table is a small, fixed configuration table (one row per map entry). It
-is read once on the driver, with a hard size bound, and turned into literal
-expressions, so the cleaning and classification stay single projections with
-no join.
+Maps from one value to another stay tables, which the jobs join, so they may grow to
+any size. Only the keyword rules, which apply in their order, are read as a list.
 """
 
 from __future__ import annotations
@@ -15,34 +13,24 @@ from pyspark.sql import functions as F
 
 from civicflow.config import BusinessRules
 
-MAX_LOOKUP_ROWS = 10_000
+#: Map name -> the field of the rules that it fills.
+MAPS = {"complaint_alias": "complaint_aliases", "status_alias": "status_aliases", "agency_category": "agency_categories",
+        "status_valid": "valid_statuses", "borough_valid": "valid_boroughs"}
 
 
 def rules_from_lookups(lookups: DataFrame, base: BusinessRules | None = None) -> BusinessRules:
     """Vocabularies from a `code_lookups` table (lookup_id, map_name, source_value, target_value).
 
-    Maps missing from the table keep the defaults of `base`.
+    Maps missing from the table keep the defaults of `base`. Of several rows for one
+    value the last counts.
     """
-    rows = (lookups.select("lookup_id", "map_name", "source_value", "target_value")
-            .orderBy(F.col("lookup_id").asc_nulls_last())
-            .limit(MAX_LOOKUP_ROWS + 1).collect())
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"code_lookups holds more than {MAX_LOOKUP_ROWS} rows")
-    maps: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
-        maps.setdefault(r["map_name"], []).append((r["source_value"], r["target_value"]))
-    rules = base or BusinessRules()
+    present = {r[0] for r in lookups.select("map_name").distinct().collect()}
     changes = {}
-    if "complaint_alias" in maps:
-        changes["complaint_aliases"] = dict(maps["complaint_alias"])
-    if "status_alias" in maps:
-        changes["status_aliases"] = dict(maps["status_alias"])
-    if "status_valid" in maps:
-        changes["valid_statuses"] = tuple(s for s, _ in maps["status_valid"])
-    if "borough_valid" in maps:
-        changes["valid_boroughs"] = tuple(s for s, _ in maps["borough_valid"])
-    if "complaint_keyword" in maps:
-        changes["complaint_keywords"] = tuple(maps["complaint_keyword"])
-    if "agency_category" in maps:
-        changes["agency_categories"] = dict(maps["agency_category"])
-    return replace(rules, **changes)
+    for name, field in MAPS.items():
+        if name in present:
+            changes[field] = (lookups.where(F.col("map_name") == name).groupBy("source_value")
+                              .agg(F.max_by("target_value", F.coalesce("lookup_id", F.lit(2**63 - 1))).alias("target_value")))
+    if "complaint_keyword" in present:
+        keywords = lookups.where("map_name = 'complaint_keyword'").orderBy(F.col("lookup_id").asc_nulls_last())
+        changes["complaint_keywords"] = tuple((r[0], r[1]) for r in keywords.select("source_value", "target_value").toLocalIterator())
+    return replace(base or BusinessRules(), **changes)

@@ -12,6 +12,7 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow import schema as S
@@ -61,6 +62,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*order) if order else df
 
 
+def read_columns(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table with the columns of `like`; those that it gained later are NULL in older files."""
+    stored = spark.read.parquet(path)
+    later = [f for f in like.schema if f.name not in stored.columns]
+    if later:
+        stored = spark.read.schema(T.StructType([*stored.schema, *later])).parquet(path)
+    return stored.select(*[F.col(quoted(c)) for c in like.columns])
+
+
+def quoted(column: str) -> str:
+    """A column name as an SQL identifier."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def path_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> bool:
     """True when a Parquet table is at the path, False when nothing is there.
 
@@ -76,3 +91,20 @@ def path_exists(spark: SparkSession, path: str, schema: T.StructType | str | Non
             return False
         raise
     return True
+
+
+ADDED = "field_name string, column_name string"
+
+
+def added_columns(spark: SparkSession, path: str) -> dict[str, str]:
+    """Fields that a table gained after it was designed, and the text columns that hold them."""
+    beside = f"{path.rstrip('/')}_added_columns"
+    if not path_exists(spark, beside, ADDED):
+        return {}
+    return {r[0]: r[1] for r in spark.read.schema(ADDED).parquet(beside).orderBy("field_name").toLocalIterator()}
+
+
+def record_added_columns(spark: SparkSession, path: str, columns: dict[str, str]) -> None:
+    """Record new columns beside the table, before rows that use them are written."""
+    if columns:
+        write_append(spark.createDataFrame(list(columns.items()), ADDED).coalesce(1), f"{path.rstrip('/')}_added_columns")

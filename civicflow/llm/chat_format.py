@@ -2,7 +2,8 @@
 
 Records come as prompt and answer, as instruction with input, as lists of
 messages, or as one message per row. The names of a record's nested fields are
-hashed; this fingerprint selects a declarative mapping to turns. Turns are then
+hashed; this fingerprint selects a declarative mapping to turns: the one that reads
+most of the fields that the record has. Turns are then
 written in one template, in which control strings inside texts are escaped
 reversibly, with the spans of text that a model should learn to write.
 """
@@ -30,7 +31,7 @@ class Layout:
 
     `turns` lists (role, field) pairs; a role that starts with `@` names the field
     that holds it. With `each`, they are taken from every entry of that list.
-    `optional` fields may be absent.
+    `joined` names a second field whose text follows that of the first.
     """
 
     name: str
@@ -56,6 +57,8 @@ LAYOUTS = (
     Layout("question_answer", (("user", "question"), ("assistant", "answer"))),
     Layout("instruction", (("user", "instruction"), ("assistant", "output"))),
     Layout("instruction_input", (("user", "instruction"), ("assistant", "output")), joined={"instruction": "input"}),
+    Layout("instruction_response", (("user", "instruction"), ("assistant", "response"))),
+    Layout("instruction_context", (("user", "instruction"), ("assistant", "response")), joined={"instruction": "context"}),
 )
 
 
@@ -64,18 +67,32 @@ def fingerprint(paths: frozenset[str]) -> str:
     return hashlib.blake2b("\n".join(sorted(paths)).encode(), digest_size=8).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+#: The layout of every fingerprint met so far.
+BY_FINGERPRINT: dict[str, Layout | None] = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
 #: Fields that no layout reads (ids, dates, scores) don't change a record's shape.
 READ_PATHS = frozenset().union(*(layout.paths() for layout in LAYOUTS))
 
 
-def field_paths(value: object, path: str = "") -> set[str]:
-    """Paths of all leaf fields, list entries written as `[]`."""
+def field_paths(value: object, filled: bool = False, path: str = "") -> set[str]:
+    """Paths of all leaf fields (only those with a value if `filled`), list entries written as `[]`."""
     if isinstance(value, dict):
-        return {p for k, v in value.items() for p in field_paths(v, f"{path}.{k}" if path else k)}
+        return {p for k, v in value.items() for p in field_paths(v, filled, f"{path}.{k}" if path else k)}
     if isinstance(value, list):
-        return {p for v in value for p in field_paths(v, f"{path}[]")}
-    return {path}
+        return {p for v in value for p in field_paths(v, filled, f"{path}[]")}
+    return set() if filled and value is None else {path}
+
+
+def layout_of(record: object) -> Layout | None:
+    """The layout that reads most of a record's fields; fields with a value decide if they can."""
+    for filled in (True, False) if isinstance(record, dict) else ():
+        paths = frozenset(field_paths(record, filled) & READ_PATHS)
+        key = fingerprint(paths)
+        if key not in BY_FINGERPRINT:
+            fits = [layout for layout in LAYOUTS if layout.paths() <= paths]
+            BY_FINGERPRINT[key] = max(fits, key=lambda layout: len(layout.paths()), default=None)
+        if BY_FINGERPRINT[key]:
+            return BY_FINGERPRINT[key]
+    return None
 
 
 def record_turns(record: str | None) -> dict:
@@ -84,7 +101,7 @@ def record_turns(record: str | None) -> dict:
         record = json.loads(record) if record else None
     except ValueError:
         record = None
-    layout = BY_FINGERPRINT.get(fingerprint(frozenset(field_paths(record) & READ_PATHS))) if isinstance(record, dict) else None
+    layout = layout_of(record)
     if layout is None:
         return {"layout": None, "turns": []}
     turns = []
@@ -133,20 +150,22 @@ def format_turns(rows: DataFrame, conversation_col: str = "conv_id", order_col:
     """Write each row's turns in the template: one output row per turn.
 
     The rows of a conversation, in order, make up its text; a conversation of any
-    length never has to fit into one row. Rows may have any of the known layouts.
-    Returns conversation, order, position (of a turn within its row), segment, and
-    loss_start and loss_end, the span of the segment (in characters, from 0) that a
-    model learns to write: the texts of assistant turns; both are null for others.
+    length never has to fit into one row. Rows may have any of the known layouts, and
+    further columns. Returns conversation, order, layout, position (of a turn within
+    its row), segment, and loss_start and loss_end, the span of the segment (in
+    characters, from 0) that a model learns to write: the texts of assistant turns;
+    both are null for others. A row without turns stays as one row with a null
+    segment; its layout is null if no known layout fits.
     """
     names = [c for c in rows.columns if c not in (conversation_col, order_col)]
     record = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
     turns = (rows.select(F.col(conversation_col).alias("conversation"), F.col(order_col).alias("order"),
-                         canonical_turns(record)["turns"].alias("turns"))
-             .select("conversation", "order", F.posexplode("turns").alias("position", "entry"))
-             .select("conversation", "order", "position", escape_role("entry.role").alias("role"), escape("entry.text").alias("text")))
+                         canonical_turns(record).alias("found"))
+             .select("conversation", "order", "found.layout", F.posexplode_outer("found.turns").alias("position", "entry"))
+             .select("conversation", "order", "layout", "position", escape_role("entry.role").alias("role"), escape("entry.text").alias("text")))
     head = F.concat(F.lit(START), "role", F.lit("\n"))
     learned = F.col("role") == "assistant"
-    return turns.select("conversation", "order", "position", F.concat(head, "text", F.lit(END + "\n")).alias("segment"),
+    return turns.select("conversation", "order", "layout", "position", F.concat(head, "text", F.lit(END + "\n")).alias("segment"),
                         F.when(learned, F.length(head)).alias("loss_start"),
                         F.when(learned, F.length(head) + F.length("text")).alias("loss_end"))
 

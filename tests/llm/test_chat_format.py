@@ -16,6 +16,11 @@ def test_layouts(spark):
              ({"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}], "score": {"x": 1}}, both),
              ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": None}]}, [both[0], ("assistant", "")]),
              ({"role": "user", "text": "q"}, both[:1]), ({"system": "s", "prompt": "q", "response": "a"}, [("system", "s"), *both]),
+             ({"instruction": "q", "input": "i", "output": "a", "text": "all of it"}, [("user", "q\n\ni"), both[1]]),
+             ({"prompt": "q", "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]}, both),
+             ({"instruction": "q", "context": "c", "response": "a"}, [("user", "q\n\nc"), both[1]]),
+             ({"role": "user", "text": "q", "prompt": "other"}, both[:1]), ({"role": "user", "text": None}, [("user", "")]),
+             ({"role": None, "text": None, "prompt": "q", "response": "a"}, both),
              ({"unknown": 1}, []), ([1], []), ({"messages": []}, []), ({"messages": ["x", {"role": "user", "content": "q"}]}, both[:1])]
     rows = [(i, json.dumps(c)) for i, (c, _) in enumerate(cases)] + [(len(cases), None), (len(cases) + 1, "{broken")]
     df = spark.createDataFrame(rows, "i long, record string").select("i", canonical_turns("record").alias("t")).orderBy("i")
@@ -45,3 +50,12 @@ def test_conversations_read_back(spark):
         assert got[c].turns_sha256 == hashlib.sha256("".join(f"{r[2] or ''}\n{r[3] or ''}\n" for r in own).encode()).hexdigest()
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert formatted_conversations(empty).collect() == []
+
+
+def test_other_columns_and_unknown_layouts(spark):
+    rows = [(1, 0, "user", "q", "x", "s"), (1, 1, "assistant", "a", None, None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, prompt string, segment string")
+    assert [read_segment(r.segment) for r in format_turns(turns).orderBy("order").collect()] == [("user", "q"), ("assistant", "a")]
+    odd = spark.createDataFrame([(7, 0, "x"), (8, None, None)], "conv_id long, turn long, remark string")
+    assert sorted((r.conversation, r.order, r.layout, r.position, r.segment) for r in format_turns(odd).collect()) == [(7, 0, None, None, None), (8, None, None, None, None)]
+    assert sorted((r.conv_id, r.n_turns, r.formatted_chars) for r in formatted_conversations(odd).collect()) == [(7, 0, 0), (8, 0, 0)]

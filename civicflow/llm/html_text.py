@@ -5,8 +5,9 @@ that holds all of its text besides menus, notices and the like. Paths are writte
 as tags with their classes, digits left out, so that `div.post-17` and
 `div.post-18` count as the same. A body that only divides the page into parts
 stands back for the part with most text. Spark adds up the votes of a host; then
-every page is read again at the host's winning path. A page without that path, or
-with more text around it, keeps its own container.
+every page is read again at the host's winning path, together with neighbouring parts
+that hold whole sentences. A page without that path, or with more text around it,
+keeps its own container.
 """
 
 from __future__ import annotations
@@ -23,11 +24,17 @@ from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "math", "object"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object",
+       "annotation", "annotation-xml"}
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "td", "th", "center", "figure", "details"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "thead", "tbody", "caption",
                        "blockquote", "pre", "hr", "address", "figcaption", "summary", "fieldset", "head", "header", "footer", "nav", "aside", "form"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Open elements that a start tag ends, up to the nearest element that encloses such items.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
+SENTENCE_ENDS = tuple(".!?\u2026\u3002\uff01\uff1f")
+CLOSING_MARKS = "\"')]\u00bb\u201d\u2019\u300d"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that never hold the article's own text.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
@@ -35,8 +42,14 @@ ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search",
 #: Class and id words of menus, notices, adverts, reader comments and the like.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|modal|overlay"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|widget|footer|masthead|header|comments?|disqus|replies|respond"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|widget|footer|comments?|disqus|replies|respond"
     r"|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|skip)(?:$|[\s_-])", re.I)
+#: The same for headers, which inside an article hold its title.
+HEADER_NAMES = re.compile(r"(?:^|\s|(?<!entry)(?<!post)(?<!article)(?<!story)(?<!content)[_-])(?:masthead|header)(?:$|[\s_-])", re.I)
+
+
+#: Tasks that the pages of one host are spread over.
+SHARES = 16
 
 
 @dataclass
@@ -46,6 +59,7 @@ class Page:
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
     lengths: list[int] = field(default_factory=lambda: [0])
+    sentences: set[int] = field(default_factory=set)
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def best(self) -> str:
@@ -69,10 +83,20 @@ class Page:
         return at
 
     def text(self, path: str) -> str:
-        """The blocks inside containers at a path, in page order."""
+        """The blocks inside containers at a path, in page order.
+
+        Containers beside them count too if they hold sentences, unless the path leads to an article.
+        """
+        chosen = {i for i, own in enumerate(self.paths) if own == path}
+        if path.rpartition(">")[2].partition(".")[0] not in ("article", "main"):
+            around = {self.parents[i] for i in chosen} - {-1}
+            for i in self.sentences:
+                while i > 0 and self.parents[i] not in around:
+                    i = self.parents[i]
+                chosen |= {i} - {0, -1}
         inside = []
-        for own, parent in zip(self.paths, self.parents):
-            inside.append(own == path or parent >= 0 and inside[parent])
+        for i, parent in enumerate(self.parents):
+            inside.append(i in chosen or parent >= 0 and inside[parent])
         return "\n\n".join(text for at, text in self.blocks if inside[at])
 
 
@@ -81,10 +105,15 @@ def _attributes(raw: str) -> dict[str, str]:
 
 
 def _aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    return (tag in ASIDE_TAGS or tag == "header" and not in_article or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-            or attributes.get("role", "").lower() in ASIDE_ROLES
-            or tag not in ("html", "body", "article", "main")
-            and bool(ASIDE_NAMES.search(attributes.get("class", "")) or ASIDE_NAMES.search(attributes.get("id", ""))))
+    """Whether an element and all in it are no part of the article. Names of headings tell about their section, not about them."""
+    if tag in ASIDE_TAGS or tag == "header" and not in_article or "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    if attributes.get("role", "").lower() in ASIDE_ROLES:
+        return True
+    if not attributes or tag in HEADINGS or tag in ("html", "body", "article", "main", "header"):
+        return False
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return bool(ASIDE_NAMES.search(names)) or not in_article and bool(HEADER_NAMES.search(names))
 
 
 def read_page(source: str) -> Page:
@@ -100,7 +129,10 @@ def read_page(source: str) -> Page:
             at = stack[-1][1]
             page.blocks.append((at, text))
             # a block that is mostly links is a menu, unless it is a title
-            page.lengths[at] += len(text) if heading or 2 * linked < len(text) else 0
+            if heading or 2 * linked < len(text):
+                page.lengths[at] += len(text)
+                if text.rstrip(CLOSING_MARKS).endswith(SENTENCE_ENDS):
+                    page.sentences.add(at)
         pieces.clear()
         linked = 0
 
@@ -135,8 +167,13 @@ def read_page(source: str) -> Page:
         in_link = in_link or tag == "a"
         if tag in VOID:
             continue
-        if stack[-1][0] == "p" and tag in BLOCKS:
-            stack.pop()
+        if tag in BLOCKS:
+            ended, around = ENDED_BY.get(tag, ((), ()))
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] in ended or stack[i][0] == "p":
+                    del stack[i:]
+                elif stack[i][0] in around or stack[i][0] in BLOCKS and not ended:
+                    break
         _, parent, skipped = stack[-1]
         attributes = _attributes(match[3])
         aside = skipped or _aside(tag, attributes, any(s[0] == "article" for s in stack))
@@ -148,7 +185,7 @@ def read_page(source: str) -> Page:
             page.parents.append(parent)
             page.lengths.append(0)
             parent = len(page.paths) - 1
-        if aside or tag in CONTAINERS:
+        if aside or tag in BLOCKS:
             stack.append((tag, parent, aside))
     add(source[end:])
     flush()
@@ -186,5 +223,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.drop("text").withColumn("__host", host)
     winners = host_paths(rows.select(F.col("__host").alias("host"), F.col(html_col).alias("html")))
-    return (rows.join(winners.select(F.col("host").alias("__host"), F.col("path").alias("__path")), "__host", "left")
-            .withColumn("text", F.arrow_udf(_texts, "string")(html_col, "__path")).drop("__host", "__path"))
+    # a large host's pages are spread over several tasks, each of which gets the path
+    winners = winners.select(F.col("host").alias("__host"), F.col("path").alias("__path"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__share"))
+    return (rows.withColumn("__share", F.pmod(F.xxhash64(html_col), F.lit(SHARES)).cast("int")).join(winners, ["__host", "__share"], "left")
+            .withColumn("text", F.arrow_udf(_texts, "string")(html_col, "__path")).drop("__host", "__path", "__share"))

@@ -1,6 +1,6 @@
 """Main text of small made-up pages, and the agreement of a host's pages."""
 
-from civicflow.llm.html_text import extract_main_text, read_page
+from civicflow.llm.html_text import extract_main_text, host_paths, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <header class="site">Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav>
@@ -62,3 +62,36 @@ def test_odd_pages(spark):
 
 def test_paths_leave_out_digits():
     assert read_page(page(17)).best() == read_page(page(18)).best() == ">html>body>div.post.post-"
+
+
+def one(spark, body):
+    return texts(spark, [(1, "http://a.example", f"<html><body>{body}</body></html>")])[1]
+
+
+def test_ordinary_markup_keeps_the_whole_article(spark):
+    rest = "<p>First sentence of the text.</p>"
+    assert one(spark, f'<article><header class="entry-header"><h1>Title</h1></header>{rest}</article>') == "Title\n\nFirst sentence of the text."
+    assert one(spark, f'<div class="post"><div class="entry-header"><h1>Title</h1></div>{rest}</div>') == "Title\n\nFirst sentence of the text."
+    assert one(spark, f'<article>{rest}<h2 id="related-work">Related work</h2><p>More.</p></article>') == "First sentence of the text.\n\nRelated work\n\nMore."
+    assert one(spark, f'<article><ul><li>One<li class="share">Share<li>Two</ul>{rest}</article>') == "One\n\nTwo\n\nFirst sentence of the text."
+    assert one(spark, f'<article><ul><li class="share">Share</ul>{rest}</article>') == "First sentence of the text."
+    assert one(spark, f'<article><p class="ad">Buy<div>{rest}</div></article>') == "First sentence of the text."
+    assert one(spark, f'<div class="lead"><p>What it is about.</p></div><div class="story">{rest * 3}</div><div class="box">Box</div>').startswith("What it is about.\n\nFirst")
+    assert one(spark, "<article><p>As <math><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a=b</annotation></math> holds.</p></article>") == "As a=b holds."
+    assert one(spark, f'<div class="header">Site</div><div class="site-header">Site</div><div class="story">{rest}</div>') == "First sentence of the text."
+
+
+def test_votes_of_a_host(spark):
+    """The path of each host is that with most votes; equal numbers go to the path that sorts first."""
+    rows = [(n, f"http://{host}.example/{n}", f'<body><div class="{name}"><p>text {n}</p></div></body>')
+            for n, (host, name) in enumerate([("a", "x"), ("a", "y"), ("a", "y"), ("b", "y"), ("b", "x"), ("c", "z")])]
+    frame = spark.createDataFrame([(url.split("/")[2], html) for _, url, html in rows], "host string, html string")
+    votes = {}
+    for host, html in frame.collect():
+        votes.setdefault(host, []).append(read_page(html).best())
+    assert {r.host: r.path for r in host_paths(frame).collect()} == {h: min(v, key=lambda p: (-v.count(p), p)) for h, v in votes.items()}
+
+
+def test_clashing_columns_are_replaced(spark):
+    df = spark.createDataFrame([("http://a.example", "<p>new", "old", "kept")], "url string, html string, text string, host string")
+    assert [tuple(r) for r in extract_main_text(df).collect()] == [("http://a.example", "<p>new", "kept", "new")]

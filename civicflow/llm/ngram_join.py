@@ -10,17 +10,18 @@ shingles reaches a threshold. The join is exact:
    both (prefix filter). Classes meet at the hub of such a shingle, the class
    among its holders that shares most.
 4. Around each hub a T-occurrence search (DivideSkip) finds the links: short
-   inverted lists are merged with a heap, and documents that occur often enough
-   are looked up in the long lists by binary search.
+   inverted lists are merged with a heap (very long merges count in an array
+   instead), and classes that occur often enough are looked up in the long lists
+   by binary search. Two classes that meet at several hubs are counted at the first.
 
-A hub with very many classes is split into pairs of bounded parts, so no task
-holds more than `PART_TOKENS` shingles twice.
+Links are counted and joined where they are found: what leaves a task is one row for
+each class, never a row for each link. A hub with very many classes is split into
+pairs of bounded parts, so no task holds more than `PART_TOKENS` shingles twice.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from math import log2
@@ -39,8 +40,11 @@ from civicflow.session import shared_root
 PART_TOKENS = 1 << 21
 #: Bytes of a shingle's hash. Sets are compared within small groups, where so many bits never collide.
 TOKEN_BYTES = 6
-#: Weight of the list lengths in the number of long lists, as its authors measured it for DivideSkip.
-LONG_LIST_WEIGHT = 0.0085
+#: Weight of the list lengths in the number of long lists. Whole arrays are merged at once, so merging is
+#: cheap next to looking up, and fewer lists count as long than where a heap does all.
+LONG_LIST_WEIGHT = 1.0
+#: Entries that a heap merges at most.
+HEAP_ENTRIES = 64
 
 SETS = "row long, n_shingles long, set long, tokens binary"
 
@@ -154,7 +158,7 @@ class InvertedLists:
     """T-occurrence search over the shingle sets of some classes."""
 
     def __init__(self, sizes: np.ndarray, tokens: list[np.ndarray], threshold: int):
-        self.sizes, self.threshold = sizes.tolist(), threshold
+        self.sizes, self.threshold = sizes, threshold
         text = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
         tokens_ = np.concatenate(tokens)
         order = np.argsort(tokens_, kind="stable")
@@ -167,65 +171,78 @@ class InvertedLists:
         self.lengths = np.diff(begins)
         self.own = np.split(number, np.cumsum([len(t) for t in tokens])[:-1])
 
-    def linked(self, x: int) -> Iterator[int]:
+    def _merge(self, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Classes in the lists, ascending, and how many lists hold each."""
+        if sum(map(len, lists)) <= HEAP_ENTRIES:
+            found = [(y, sum(1 for _ in same)) for y, same in groupby(heapq.merge(*(x.tolist() for x in lists)))]
+            return np.array([y for y, _ in found], dtype=np.int64), np.array([n for _, n in found], dtype=np.int64)
+        counts = np.bincount(np.concatenate(lists), minlength=len(self.sizes))
+        found = np.flatnonzero(counts)
+        return found, counts[found]
+
+    def linked(self, x: int) -> np.ndarray:
         """Classes whose similarity with class x reaches the threshold."""
         numbers = self.own[x]
         numbers = numbers[self.lengths[numbers] > 1]
-        need = -(-self.threshold * self.sizes[x] // 100)
+        need = -(-self.threshold * int(self.sizes[x]) // 100)
         if len(numbers) < need:
-            return
+            return np.zeros(0, dtype=np.int64)
         numbers = numbers[np.argsort(self.lengths[numbers], kind="stable")]
         longest = int(self.lengths[numbers[-1]])
         n_long = min(need - 1, int(need / (LONG_LIST_WEIGHT * log2(longest) + 1)))
-        lists = [self.lists[i].tolist() for i in numbers]
-        short, long_ = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-        for y, found in groupby(heapq.merge(*short)):
-            count = sum(1 for _ in found)
-            if y == x or count < need - n_long:
-                continue
-            # overlap o links the two if 100 o >= threshold (|x| + |y| - o)
-            enough = -(-self.threshold * (self.sizes[x] + self.sizes[y]) // (100 + self.threshold))
-            for left, ids in zip(range(len(long_), 0, -1), long_):
-                if count + left < enough:
-                    break
-                k = bisect_left(ids, y)
-                count += k < len(ids) and ids[k] == y
-            if count >= enough:
-                yield y
-
-
-def join_sets(sizes: np.ndarray, tokens: list[np.ndarray], threshold: int) -> np.ndarray:
-    """For each set the least number of its connected component.
-
-    Sets of the largest component need no search of their own once all others
-    have searched: a missing link would join two sets that are joined already.
+        lists = [self.lists[i] for i in numbers]
+        found, counts = self._merge(lists[:len(lists) - n_long])
+        # overlap o links the two if 100 o >= threshold (|x| + |y| - o)
+        enough = -(-self.threshold * (self.sizes[x] + self.sizes[found]) // (100 + self.threshold))
+        for left, holders in zip(range(n_long, 0, -1), lists[len(lists) - n_long:]):
+            open_ = counts + left >= enough
+            found, counts, enough = found[open_], counts[open_], enough[open_]
+            if not len(found):
+                break
+            counts = counts + (holders[np.minimum(np.searchsorted(holders, found), len(holders) - 1)] == found)
+        return found[(counts >= enough) & (found != x)]
+
+
+def join_sets(sizes: np.ndarray, tokens: list[np.ndarray], threshold: int, weights: np.ndarray | None = None,
+              parts: np.ndarray | None = None, met: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the least number of its connected component, and the weight of its links.
+
+    With `parts`, only sets of different parts link. `met` lists for each set the
+    earlier places where it was compared; sets that met before don't count again.
     """
     lists = InvertedLists(sizes, tokens, threshold)
-    label = np.arange(len(sizes))
-    waiting = np.ones(len(sizes), dtype=bool)
-    most_shared = np.array([int(lists.lengths[o].sum()) for o in lists.own])
-    x = int(most_shared.argmax())
-    while True:
-        waiting[x] = False
-        for y in lists.linked(x):
-            if label[x] != label[y]:
-                low, high = sorted((label[x], label[y]))
-                label[label == high] = low
-        largest = np.bincount(label).argmax()
-        left = np.flatnonzero(waiting & (label != largest))
-        if not len(left):
-            return label
-        x = int(left[0])
+    weights = np.ones(len(sizes), dtype=np.int64) if weights is None else weights
+    label, links = np.arange(len(sizes)), np.zeros(len(sizes), dtype=np.int64)
+    places: dict[int, list[int]] = {}
+    for x, own in enumerate(met or ()):
+        for place in own.tolist():
+            places.setdefault(place, []).append(x)
+    there = {place: np.array(x) for place, x in places.items()}
+    for x in range(len(sizes)):
+        found = lists.linked(x)
+        if parts is not None:
+            found = found[parts[found] != parts[x]]
+        if not len(found):
+            continue
+        joined = np.unique(label[np.append(found, x)])
+        if len(joined) > 1:
+            label[np.isin(label, joined)] = joined[0]
+        if met and len(met[x]):
+            found = np.setdiff1d(found, np.concatenate([there[place] for place in met[x].tolist()]))
+        links[x] = weights[found].sum()
+    return label, links
 
 
 def _join_group(threshold: int):
     def join(table: pa.Table) -> pa.Table:
-        nodes = table["set"].to_numpy()
-        nodes, first = np.unique(nodes, return_index=True)
-        tokens = [np.frombuffer(table["tokens"][int(i)].as_py(), dtype=np.int64) for i in first]
-        label = join_sets(table["n_shingles"].to_numpy()[first], tokens, threshold)
-        moved = label != np.arange(len(nodes))
-        return pa.table({"a": nodes[moved], "b": nodes[label[moved]]})
+        nodes, first = np.unique(table["set"].to_numpy(), return_index=True)
+        rows = table.take(pa.array(first))
+        hub, low, high = (rows[c][0].as_py() for c in ("hub", "low", "high"))
+        tokens, hubs = ([np.frombuffer(x, dtype=np.int64) for x in rows["tokens"].to_pylist()], [np.array(x) for x in rows["hubs"].to_pylist()])
+        label, links = join_sets(rows["n_shingles"].to_numpy(), tokens, threshold, rows["copies"].to_numpy(),
+                                 rows["part"].to_numpy() if low != high else None, [h[h < hub] for h in hubs])
+        told = (label != np.arange(len(nodes))) | (links > 0)
+        return pa.table({"a": nodes[told], "b": nodes[label[told]], "links": links[told]})
     return join
 
 
@@ -237,7 +254,8 @@ def shingle_sets(docs: DataFrame, size: int, threshold: int, text_col: str, row_
 
 
 def set_links(sets: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b) of set digests that connect all linked sets: a spanning forest, not every pair."""
+    """Rows (a, b, links) of set digests: the pairs connect all linked sets, and the sum of `links` over a set is the
+    number of documents with other sets that it links to. No row stands for every link."""
     able = sets.where("tokens is not null")
     postings = able.mapInArrow(_prefix(threshold), "token long, set long, unshared long, length long")
     hubs = (postings.groupBy("token").agg(F.min(F.struct("unshared", "set"))["set"].alias("hub"), F.min("set").alias("a"), F.max("set").alias("b"))
@@ -247,31 +265,37 @@ def set_links(sets: DataFrame, threshold: int) -> DataFrame:
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     met = (members.join(sizes, "hub").withColumn("part", part)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-           .select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set"))
-    tokens = able.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
-    return met.join(tokens, "set").groupBy("hub", "low", "high").applyInArrow(_join_group(threshold), "a long, b long")
+           .select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set"))
+    tokens = (able.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
+              .join(sets.groupBy("set").agg(F.count("*").alias("copies")), "set")
+              .join(members.groupBy("set").agg(F.collect_list("hub").alias("hubs")), "set"))
+    return met.join(tokens, "set").groupBy("hub", "low", "high").applyInArrow(_join_group(threshold), "a long, b long, links long")
 
 
 def link_similar(docs: DataFrame, size: int = 5, threshold: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Group documents that are linked, directly or through others.
 
     `threshold` is the least Jaccard similarity in percent. Returns every row of
-    `docs` with n_shingles, component_id, the smallest id of its group (null
-    ids count only where a group has no other), and group_key, which tells groups
-    apart even if ids repeat (null for a text without words); these replace input
-    columns of the same name. A text of fewer than `size` words is one shingle; an empty or
+    `docs` with n_shingles, n_links, the number of other documents that it links to
+    directly, component_id, the smallest id of its group (null ids count only where a
+    group has no other), and group_key, which tells groups apart even if ids repeat
+    (null for a text without words); these replace input columns of the same name. A text of fewer than `size` words is one shingle; an empty or
     null text has none, links with nothing and is its own group.
     """
     shared_root(docs.sparkSession)
-    rows = docs.drop("n_shingles", "component_id", "group_key").withColumn("__row", F.xxhash64(text_col))
+    rows = docs.drop("n_shingles", "n_links", "component_id", "group_key").withColumn("__row", F.xxhash64(text_col))
     sets = shingle_sets(rows, size, threshold, text_col, "__row").checkpoint()
-    groups = components(set_links(sets, threshold))
+    links = set_links(sets, threshold).checkpoint()
+    others = links.groupBy(F.col("a").alias("__set")).agg(F.sum("links").alias("__others"))
+    copies = sets.groupBy(F.col("set").alias("__set")).agg((F.count("*") - 1).alias("__copies"))
+    n_links = F.when(F.col("n_shingles") > 0, F.col("__copies") + F.coalesce("__others", F.lit(0))).otherwise(0)
     set_of = (sets.groupBy("row").agg(F.first("n_shingles").alias("n_shingles"), F.first("set").alias("__set"))
-              .join(groups.withColumnsRenamed({"node": "__set", "component": "__group"}), "__set", "left")
-              .select(F.col("row").alias("__row"), "n_shingles", F.coalesce("__group", "__set").alias("__group")))
+              .join(components(links).withColumnsRenamed({"node": "__set", "component": "__group"}), "__set", "left")
+              .join(copies, "__set").join(others, "__set", "left")
+              .select(F.col("row").alias("__row"), "n_shingles", n_links.cast("long").alias("n_links"), F.coalesce("__group", "__set").alias("__group")))
     # everything up to here is about ids and hashes; the documents themselves are joined once
     least = (rows.select("__row", id_col).join(set_of, "__row").groupBy("__group").agg(F.min(id_col).alias("__least")))
-    labels = set_of.join(least, "__group").select("__row", "n_shingles", "__least", F.when(F.col("n_shingles") > 0, F.col("__group")).alias("group_key"))
+    labels = set_of.join(least, "__group").select("__row", "n_shingles", "n_links", "__least", F.when(F.col("n_shingles") > 0, F.col("__group")).alias("group_key"))
     return (rows.join(labels, "__row")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("__least")).otherwise(F.col(id_col)))
             .drop("__row", "__least"))

@@ -48,7 +48,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of at least 0.85."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return link_similar(docs, size=4, threshold=85).select("doc_id", "n_shingles", "component_id")
+    return link_similar(docs, size=4, threshold=85).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def _ids_sha256(ids: pa.Array) -> pa.Array:
@@ -104,14 +104,16 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     schema = pa.schema([(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names])
-    turns = 0
+    started = False
     for batch in batches:
         done = []
         for conversation, segment, start, end in zip(*(batch[c].to_pylist() for c in ("conversation", "segment", "loss_start", "loss_end"))):
-            if turns == 0 or conversation != current:
-                if turns:
+            if not started or conversation != current:
+                if started:
                     done.append(row())
-                current, turns, chars, learned_chars, all_text, learned = conversation, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+                started, current, turns, chars, learned_chars, all_text, learned = True, conversation, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+            if segment is None:
+                continue
             role, text = read_segment(segment)
             turns += 1
             chars += len(segment)
@@ -121,12 +123,15 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 learned_chars += len(loss)
                 learned.update(loss.encode())
         yield pa.RecordBatch.from_pylist(done, schema=schema)
-    if turns:
+    if started:
         yield pa.RecordBatch.from_pylist([row()], schema=schema)
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """Format conversations and report, read back from the result, their turns, learned text and length."""
+    """Format conversations and report, read back from the result, their turns, learned text and length.
+
+    Conversations whose rows have no known layout are reported with no turns.
+    """
     order = ["conversation", "order", "position", "segment"]
     segments = format_turns(conversations).repartition("conversation").sortWithinPartitions(*order)
     return segments.mapInArrow(_read_back, CONVERSATION)

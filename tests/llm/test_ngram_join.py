@@ -17,18 +17,20 @@ def shingles(text, size):
 
 def expected(rows, size, threshold):
     sets = [shingles(t, size) for _, t in rows]
-    label = list(range(len(rows)))
+    label, links = list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             both = len(sets[i] & sets[j])
             if both and 100 * both >= threshold * len(sets[i] | sets[j]):
+                links[i] += 1
+                links[j] += 1
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     least = {}
     for (doc_id, _), x in zip(rows, label):
         if doc_id is not None:
             least[x] = min(least.get(x, doc_id), doc_id)
-    return sorted(((d, len(s), least.get(x)) for (d, _), s, x in zip(rows, sets, label)), key=str)
+    return sorted(((d, len(s), n, least.get(x)) for (d, _), s, n, x in zip(rows, sets, links, label)), key=str)
 
 
 def near_copies(seed, families=8, members=14):
@@ -50,7 +52,7 @@ def near_copies(seed, families=8, members=14):
 
 
 def collected(df):
-    return sorted(((r.doc_id, r.n_shingles, r.component_id) for r in df.collect()), key=str)
+    return sorted(((r.doc_id, r.n_shingles, r.n_links, r.component_id) for r in df.collect()), key=str)
 
 
 @pytest.mark.parametrize(("size", "threshold", "seed"), [(4, 85, 1), (3, 60, 2)])
@@ -71,16 +73,15 @@ def test_blocks_of_few_documents_give_the_same_groups():
     sets = [s for s in {frozenset(shingles(t, 4)) for _, t in rows} if s]
     number = {s: i for i, s in enumerate(set().union(*sets))}
     tokens = [mix(np.array([number[s] for s in one], dtype=np.uint64)).view(np.int64) for one in sets]
-    label = join_sets(np.array([len(t) for t in tokens]), tokens, 85)
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if 100 * len(a & b) >= 85 * len(a | b):
-                assert label[i] == label[j]
+    label, links = join_sets(np.array([len(t) for t in tokens]), tokens, 85)
+    linked = [[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets]
+    assert links.tolist() == [sum(row) - 1 for row in linked] and links.any()
+    assert all(label[i] == label[j] for i, row in enumerate(linked) for j, yes in enumerate(row) if yes)
 
 
 def test_no_documents_and_no_words(documents):
     assert link_similar(documents([])).collect() == []
-    assert collected(link_similar(documents([(2, None), (1, "")]))) == [(1, 0, 1), (2, 0, 2)]
+    assert collected(link_similar(documents([(2, None), (1, "")]))) == [(1, 0, 0, 1), (2, 0, 0, 2)]
 
 
 def test_components_of_paths_and_stars(spark):
@@ -89,3 +90,10 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(-5, 300), (300, -9)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 160)}, -5: -9, 300: -9, -9: -9}
+
+
+def test_very_long_texts_and_other_columns(spark):
+    long = " ".join(f"w{i}" for i in range(60_000))
+    rows = [("a", long, 5), ("b", long + " end", 6), ("c", "w1 w2 w3 w4", 7)]
+    got = link_similar(spark.createDataFrame(rows, "name string, text string, n_links int"), id_col="name").collect()
+    assert {r.name: (r.n_links, r.component_id) for r in got} == {"a": (1, "a"), "b": (1, "a"), "c": (0, "c")}

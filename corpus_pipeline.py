@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +34,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents with `__id`, made of a row's file and its place there, so that every read gives the same.
 
-    Anything but a plain Parquet table is written as one first.
+    Documents that don't come from Parquet files are written as such first.
     """
-    plan = docs._jdf.queryExecution().analyzed().toString().strip()
-    if not (plan.startswith("Relation") and plan.endswith("parquet")):
+    try:
+        file = docs.metadataColumn("_metadata")
+        return docs.withColumn("__id", F.xxhash64(file["file_path"], file["row_index"]))
+    except AnalysisException:
         path = new_work_dir(spark, "corpus-rows")
         docs.write.parquet(path)
-        docs = spark.read.parquet(path)
-    file = docs.metadataColumn("_metadata")
-    return docs.withColumn("__id", F.xxhash64(file["file_path"], file["row_index"]))
+        return with_row_ids(spark, spark.read.parquet(path))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -104,27 +104,35 @@ def _filter_slice(table: pa.Table) -> pa.Table:
 
 
 def _suspects(table: pa.Table) -> pa.Table:
-    """The suspected keys of one block with the ids of the documents that hold them."""
+    """The suspected keys of one block, each with the ids of the texts that hold it."""
     rows = table.to_pylist()
     own = next(r for r in rows if r["texts"] is not None)
     memory = pa.ipc.open_stream(own["texts"]).read_all()
+    place = memory["place"].to_numpy()
     again = np.unpackbits(np.frombuffer(own["marks"], dtype=np.uint8)).astype(bool)
     for r in rows:
         if r["positions"] is not None:
             again[positions_of(r["positions"])] = True
-    return memory.filter(pa.array(again[memory["place"].to_numpy()])).select(["id", "key"])
+    memory, place = memory.filter(pa.array(again[place])), place[again[place]]
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    ids = pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), type=pa.int32()), memory["id"].combine_chunks())
+    return pa.table({"key": memory["key"].take(pa.array(first)), "ids": ids})
 
 
 def shared_lines(docs: DataFrame, least: int, min_docs: int, text_col: str, id_col: str) -> DataFrame:
-    """(id, keys): the lines that each document must drop, as digests of their keys."""
+    """(id, keys): the lines that each document must drop, as digests of their keys.
+
+    Up to the last step a key has one row a block, however many documents hold it.
+    """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     slices = max(16, bucket_count(texts, "text") // BUCKETS_PER_SLICE)
     answered = texts.mapInArrow(_ask_lines(least, slices), ASKED).groupBy("bucket").applyInArrow(_filter_slice, ANSWERED)
-    held = answered.groupBy("block").applyInArrow(_suspects, f"id {kind}, key binary").distinct().checkpoint()
-    shared = held.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
-    return (held.join(shared, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
-            .groupBy("id").agg(F.collect_list("key").alias("keys")))
+    held = answered.groupBy("block").applyInArrow(_suspects, f"key binary, ids array<{kind}>").checkpoint()
+    shared = (held.groupBy("key").agg(F.sum(F.size("ids")).alias("n"), F.max(F.array_max("ids")).alias("keeper"))
+              .where(F.col("n") >= min_docs))
+    return (held.join(shared, "key").select("key", "keeper", F.explode("ids").alias("id"))
+            .where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("id").agg(F.collect_set("key").alias("keys")))
 
 
 def _drop_lines(least: int):
@@ -151,8 +159,8 @@ def drop_shared_lines(docs: DataFrame, least: int = 40, min_docs: int = 5, text_
     id that holds it. Lines whose key has fewer than `least` characters always stay.
     Returns every row and column of `docs` with the shortened text, n_lines (before)
     and n_dropped; these two replace input columns of the same name. A null text stays
-    null and counts as one empty line. Rows with equal ids count as one document, and
-    so do rows without id, which come before all others.
+    null and counts as one empty line. Every row counts as a document; rows that share the
+    largest id all keep the line, and rows without id come before all others.
     """
     gone = shared_lines(docs, least, min_docs, text_col, id_col).withColumnsRenamed({"id": "__id", "keys": "__keys"})
     rows = docs.drop("n_lines", "n_dropped")

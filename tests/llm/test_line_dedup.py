@@ -13,11 +13,11 @@ LONG = "This sentence is long enough to be compared with others."
 
 def plain(rows, least, min_docs):
     key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
-    held = defaultdict(set)
+    held = defaultdict(list)
     order = lambda i: (i is not None, i)
     for i, text in rows:
-        for line in (text or "").split("\n"):
-            held[key(line)].add(order(i))
+        for k in {key(line) for line in (text or "").split("\n")}:
+            held[k].append(order(i))
     gone = lambda i, k: len(k) >= least and len(held[k]) >= min_docs and order(i) != max(held[k])
     out = []
     for i, text in rows:

@@ -171,7 +171,7 @@ def document_failures(docs: DataFrame, part_col: str, text_col: str = "text", id
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     total, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)), F.count("*")).first()
-    wanted = max(16, -(-total // RANGE_BYTES))
+    wanted = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_BYTES))
     ranges = min(wanted, PREFIX_RANGES)
     sample = texts.sample(min(1.0, SAMPLED_PER_RANGE * ranges / max(rows, 1)), seed=1).select(F.left("text", F.lit(PREFIX_CHARS)))
     bounds = separating_prefixes([(t or "").encode() for t, in sample.collect()], ranges)

@@ -11,9 +11,11 @@ The fetcher is pluggable (`fetcher` option, `module:function`):
 
 * `civicflow.sources.paged_api:http_fetch` calls the web endpoint
   (`endpoint`, optional `app_token`);
-* `civicflow.sources.paged_api:replay_fetch` serves an archive of previously
-  fetched pages (`replay_pages`: a Parquet table in the `api_pages` layout),
-  for re-reading history without the network.
+* `civicflow.sources.paged_api:replay_fetch` serves an archive of earlier fetches
+  (`archive`: a folder written by `archive_pages`), for re-reading history without
+  the network. The archive is stored by creation day, so a task reads its slice only.
+
+A filter on `created_date` leaves out slices of other days.
 
 Rows are the 39 request fields as text; `civicflow.sources.api_pages.typed_fields`
 turns them into Bronze columns.
@@ -31,28 +33,18 @@ import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, EqualTo, GreaterThan, GreaterThanOrEqual, InputPartition, LessThan, LessThanOrEqual,
+)
 
 from civicflow import schema as S
+from civicflow.functions.temporal import parse_wall_clock
+from civicflow.sources import api_pages as P
 
 TEXT_SCHEMA = ", ".join(f"{f} string" for f in S.REQUEST_FIELDS)
-_TS = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 _FMT = "%Y-%m-%dT%H:%M:%S"
 
 
-def wall_clock(text: str | None) -> dt.datetime | None:
-    """Wall-clock time of a feed timestamp text (offset dropped), None if unreadable."""
-    m = _TS.match(text or "")
-    if not m:
-        return None
-    try:
-        base = dt.datetime.strptime(f"{m.group(1)}T{m.group(2)}", _FMT)
-    except ValueError:
-        return None
-    frac = (m.group(3) or ".")[1:7].ljust(6, "0")
-    return base + dt.timedelta(microseconds=int(frac))
-
-
 def http_fetch(options: dict, start: str, end: str, limit: int, offset: int) -> list[dict]:
     """One page of the live endpoint for creation times in [start, end)."""
     params = {
@@ -68,45 +60,46 @@ def http_fetch(options: dict, start: str, end: str, limit: int, offset: int) ->
         return json.loads(resp.read().decode("utf-8"))
 
 
-_REPLAY_CACHE: dict = {}
+def archive_pages(pages: DataFrame, path: str, every_version: bool = False) -> None:
+    """Write the records of fetched pages by creation day: the newest fetch of each request, or every different version.
 
+    Records without key or readable creation time are left out.
+    """
+    records = (P.page_objects(pages).select("fetched_at", "page_id", "record_index", "texts", F.col("texts.unique_key").alias("unique_key"),
+                                            parse_wall_clock(F.col("texts.created_date")).alias("created"))
+               .where("unique_key is not null and created is not null"))
+    keys = ["unique_key", "texts"] if every_version else ["unique_key"]
+    newest = records.groupBy(*keys).agg(F.max_by(F.struct("created", F.to_json("texts").alias("record")),
+                                                 F.struct("fetched_at", "page_id", "record_index")).alias("r"))
+    stored = newest.select("unique_key", F.date_format("r.created", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("created"), "r.record",
+                           F.date_format("r.created", "yyyy-MM-dd").alias("day"))
+    stored.hint("rebalance", "day").write.partitionBy("day").parquet(path)
 
-def replay_fetch(options: dict, start: str, end: str, limit: int, offset: int) -> list[dict]:
-    """One page served from an archive of fetched pages: the newest fetch of each
-    request whose creation time lies in [start, end), in feed order.
 
-    A page only holds requests created before it was fetched, so only pages
-    fetched at or after `start` are read (a filter pushed into the Parquet scan).
-    """
-    import pyarrow as pa
-    import pyarrow.dataset as ds
+#: The slice read last, since its pages are asked for one after another.
+_SLICE: dict[tuple, list[dict]] = {}
 
-    key = (options["replay_pages"], start, end)
-    records = _REPLAY_CACHE.get(key)
-    if records is None:
-        lo, hi = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
-        archive = ds.dataset(options["replay_pages"])
-        stamp_type = archive.schema.field("fetched_at").type
-        since = pa.scalar(lo if stamp_type.tz is None else lo.replace(tzinfo=dt.timezone.utc), type=stamp_type)
-        pages = archive.to_table(
-            columns=["fetched_at", "page_id", "http_status", "payload"],
-            filter=(ds.field("fetched_at") >= since) & (ds.field("http_status") == 200)).to_pylist()
-        newest: dict = {}
-        for page in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"])):
-            try:
-                body = json.loads(page["payload"])
-            except ValueError:
-                continue
-            if not isinstance(body, list):
-                continue
-            for rec in body:
-                if isinstance(rec, dict) and rec.get("unique_key") is not None:
-                    created = wall_clock(rec.get("created_date"))
-                    if created is not None and lo <= created < hi:
-                        newest[rec["unique_key"]] = (created, rec)
-        records = [r for _, r in sorted(newest.values(), key=lambda cr: (cr[0], cr[1]["unique_key"]))]
-        _REPLAY_CACHE[key] = records
-    return records[offset:offset + limit]
+
+def replay_fetch(options: dict, start: str, end: str, limit: int, offset: int) -> list[dict]:
+    """One page served from an archive: requests created in [start, end), in feed order."""
+    import pyarrow.dataset as ds
+    from pyarrow import fs
+
+    key = (options["archive"], start, end)
+    if key not in _SLICE:
+        _SLICE.clear()
+        store, root = fs.FileSystem.from_uri(options["archive"]) if "://" in options["archive"] or options["archive"].startswith("file:") else (
+            fs.LocalFileSystem(), options["archive"])
+        first, last = (dt.datetime.fromisoformat(t).date() for t in (start, end))
+        rows = []
+        for i in range((last - first).days + 1):
+            folder = f"{root}/day={first + dt.timedelta(days=i)}"
+            if store.get_file_info(folder).type == fs.FileType.Directory:
+                here = ds.dataset(folder, filesystem=store, format="parquet")
+                within = (ds.field("created") >= start) & (ds.field("created") < end)
+                rows += here.to_table(columns=["created", "unique_key", "record"], filter=within).to_pylist()
+        _SLICE[key] = [json.loads(r["record"]) for r in sorted(rows, key=lambda r: (r["created"], r["unique_key"], r["record"]))]
+    return _SLICE[key][offset:offset + limit]
 
 
 def _resolve(spec: str):
@@ -125,16 +118,33 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
         self.since = dt.datetime.fromisoformat(self.options["since"])
         self.until = dt.datetime.fromisoformat(self.options["until"])
+        self.wanted_from, self.wanted_to = self.since, self.until
         self.slice = dt.timedelta(hours=float(self.options.get("slice_hours", "24")))
         self.page_size = int(self.options.get("page_size", "50000"))
         self.attempts = int(self.options.get("max_attempts", "5"))
         self.backoff = (float(self.options.get("backoff_min", "2")), float(self.options.get("backoff_max", "30")))
 
+    def pushFilters(self, filters):
+        """Leave out the days that no wanted creation time falls on. Spark still applies every filter itself."""
+        for f in filters:
+            day = re.match(r"\d{4}-\d{2}-\d{2}", str(getattr(f, "value", "")))
+            if getattr(f, "attribute", None) == ("created_date",) and day:
+                try:
+                    at = dt.datetime.fromisoformat(day[0])
+                except ValueError:
+                    at = None
+                if at and isinstance(f, (GreaterThan, GreaterThanOrEqual, EqualTo)):
+                    self.wanted_from = max(self.wanted_from, at)
+                if at and isinstance(f, (LessThan, LessThanOrEqual, EqualTo)):
+                    self.wanted_to = min(self.wanted_to, at + dt.timedelta(days=1))
+            yield f
+
     def partitions(self):
         out, t = [], self.since
         while t < self.until:
             nxt = min(t + self.slice, self.until)
-            out.append(TimeSlice(t.strftime(_FMT), nxt.strftime(_FMT)))
+            if nxt > self.wanted_from and t < self.wanted_to:
+                out.append(TimeSlice(t.strftime(_FMT), nxt.strftime(_FMT)))
             t = nxt
         return out
 
@@ -177,7 +187,11 @@ class PagedApiDataSource(DataSource):
 
 
 def read_feed(spark: SparkSession, since: dt.datetime, until: dt.datetime, **options) -> DataFrame:
-    """Request texts created in [since, until), read in parallel time slices."""
+    """Request texts created in [since, until), read in parallel time slices.
+
+    Turns on the session's filter pushdown for Python data sources, which this one needs.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedApiDataSource)
     reader = spark.read.format("paged_api").option("since", since.isoformat()).option("until", until.isoformat())
     for k, v in options.items():
@@ -185,17 +199,22 @@ def read_feed(spark: SparkSession, since: dt.datetime, until: dt.datetime, **opt
     return reader.load()
 
 
+def read_records(spark: SparkSession, since: dt.datetime, until: dt.datetime, **options) -> DataFrame:
+    """The same as typed records: the 39 request fields as Bronze has them."""
+    return read_feed(spark, since, until, **options).select(*P.typed_fields(F.struct(*S.REQUEST_FIELDS)))
+
+
 def paged_api_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the feed from the next fetch cursor (from the run log) up to the
     reference time, replaying the archived pages of the folder, as typed rows."""
     from civicflow.plans.ingest import next_fetch_cursor
     from civicflow.plans.jobs import as_of_of
-    from civicflow.session import prepare
-    from civicflow.sources.api_pages import typed_fields
-    from civicflow.sources.tables import read_input, table_path
+    from civicflow.session import new_work_dir, prepare
+    from civicflow.sources.tables import read_input
 
     spark = prepare(spark)
     since = next_fetch_cursor(read_input(spark, sf_dir, "ingest_runs")).first()["fetch_from"]
-    texts = read_feed(spark, since, as_of_of(spark), fetcher="civicflow.sources.paged_api:replay_fetch",
-                      replay_pages=table_path(sf_dir, "api_pages"), slice_hours=6, page_size=1000)
-    return texts.select(*typed_fields(F.struct(*S.REQUEST_FIELDS)))
+    archive = new_work_dir(spark, "page-archive")
+    archive_pages(read_input(spark, sf_dir, "api_pages"), archive)
+    return read_records(spark, since, as_of_of(spark), fetcher="civicflow.sources.paged_api:replay_fetch", archive=archive,
+                        slice_hours=6, page_size=1000)

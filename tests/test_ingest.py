@@ -192,6 +192,30 @@ def test_an_ingestion_run_appends_only_what_is_new_and_can_be_repeated(spark, tm
     assert [r.c for r in cursors] == ["2026-06-05 10:00:00", "2026-06-06 10:00:00"]
 
 
+def test_a_run_stopped_between_its_files_is_completed(spark, tmp_path, monkeypatch):
+    """Only the newest rows arrive before the stop; the next run must still fetch the older ones."""
+    import datetime as dt
+
+    import pytest
+    bronze, state, at = str(tmp_path / "bronze"), str(tmp_path / "state"), dt.datetime(2026, 7, 3)
+    ingest.ingest_from_cursor(spark, _feed_rows(spark, ("1", 1, "Open")), bronze, state, at)
+    more = _feed_rows(spark, ("2", 5, "Open"), ("3", 9, "Open"), ("4", 20, "Open"))
+    append = ingest.append_to_bronze
+
+    def half(rows, path):
+        append(rows.where("unique_key = '4'"), path)
+        raise OSError("stopped while files were moved")
+    monkeypatch.setattr(ingest, "append_to_bronze", half)
+    with pytest.raises(OSError):
+        ingest.ingest_from_cursor(spark, more, bronze, state, at)
+    monkeypatch.setattr(ingest, "append_to_bronze", append)
+    assert _keys(ingest.ingest_from_cursor(spark, more, bronze, state, dt.datetime(2026, 7, 4))) == [("2", "Open"), ("3", "Open")]
+    stored = spark.read.parquet(bronze).where("unique_key <> '1'")
+    assert _keys(stored) == [("2", "Open"), ("3", "Open"), ("4", "Open")]
+    assert stored.select("_dlt_load_id", "_pipeline_loaded_at").distinct().count() == 1
+    assert _keys(ingest.ingest_from_cursor(spark, more, bronze, state, at)) == []
+
+
 def test_a_full_refresh_repeated_is_in_bronze_once(spark, tmp_path):
     import datetime as dt
     bronze, state, at = str(tmp_path / "bronze"), str(tmp_path / "state"), dt.datetime(2026, 7, 3)

@@ -23,6 +23,27 @@ from civicflow.llm.words import ALPHANUMERIC, LOWER
 #: Short phrases that name a licence, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: {2}Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. {2}Redistributions in binary form must reproduce the above copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution."""
+_BSD_NAMES = """{2}Neither the name of {12} nor the names of {3} contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """This software is provided by {8} "as is" and any express or implied warranties, including, but not limited to,
+        the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall {8} be
+        liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to,
+        procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and
+        on any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
+        any way out of the use of this software, even if advised of the possibility of such damage."""
+
+
+def _gnu(name: str, version: str) -> str:
+    """The notice by which a program is put under one version of a GNU licence."""
+    return f"""is free software[:] you can redistribute it and/or modify it under the terms of {name} as published by the Free
+        Software Foundation[,] [either] version {version} of the License"""
+
+
 #: Wording of common licences and of the notices that refer to them.
 TEMPLATES = {
     "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -30,19 +51,30 @@ TEMPLATES = {
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
         and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice [(including the next paragraph)] shall be included in all copies
-        or substantial portions of the Software.""",
+        or substantial portions of the Software. The Software is provided "as is", without warranty of any kind, express or
+        implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and
+        {2}.  In no event shall {8} be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the Software or the use or other dealings in the
+        Software.""",
     "isc-text": """Permission to use, copy, modify, and[/or] distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "bsd-text": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: {2}Redistributions of source code must retain the above copyright notice, this
-        list of conditions and the following disclaimer. {2}Redistributions in binary form must reproduce the above copyright
-        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution.""",
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies. The software is
+        provided "as is" and {6} disclaims all warranties with regard to this software including all implied warranties of
+        merchantability and fitness. In no event shall {6} be liable for any special, direct, indirect, or consequential damages
+        or any damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or
+        other tortious action, arising out of or in connection with the use or performance of this software.""",
+    "bsd-2-clause-text": f"{_BSD} {_BSD_DISCLAIMER}",
+    "bsd-3-clause-text": f"{_BSD} {_BSD_NAMES} {_BSD_DISCLAIMER}",
     "apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the {1}License{1}); you may not use this file except
-        in compliance with the License. You may obtain a copy of the License at""",
+        in compliance with the License. You may obtain a copy of the License at {10} Unless required by applicable law or agreed to
+        in writing, software distributed under the License is distributed on an "as is" basis, without warranties or conditions of
+        any kind, either express or implied. See the License for the specific language governing permissions and limitations under
+        the License.""",
     "apache-2.0": "Licensed under the Apache License[,] Version 2.0",
-    "gpl-notice": """is free software[:] you can redistribute it and/or modify it under the terms of the GNU [Lesser] [Affero]
-        General Public License as published by the Free Software Foundation""",
+    "gpl-2.0-notice": _gnu("the GNU General Public License", "2"),
+    "gpl-3.0-notice": _gnu("the GNU General Public License", "3"),
+    "lgpl-2.1-notice": _gnu("the GNU Lesser General Public License", "2.1"),
+    "lgpl-3.0-notice": _gnu("the GNU Lesser General Public License", "3"),
+    "agpl-3.0-notice": _gnu("the GNU Affero General Public License", "3"),
     "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
     "mit-notice": "[is] [released] [distributed] licensed under the [terms of the] MIT license",
     "cc-by-nc-4.0": "licensed under [a] [the] CC BY-NC 4.0",

@@ -37,3 +37,38 @@ def test_phrases_are_counted_by_word(spark):
     assert got[4].labels == ["apache-2", "apache-2.0"] and got[4].score == 1.0
     assert got[5].n_base == got[6].n_base == got[3].n_base == 0 and got[7].first_word == 50_000
     assert df.limit(0).collect() == []
+
+
+def test_licences_need_their_whole_wording():
+    text = filled(TEMPLATES["mit-text"], True)
+    assert "mit-text" in scan(text)["labels"]
+    assert "mit-text" not in scan(text[:text.index("The Software is provided")])["labels"]
+    two, three = (filled(TEMPLATES[f"bsd-{n}-clause-text"], True) for n in (2, 3))
+    assert scan(two)["labels"] == ["bsd-2-clause-text"] and scan(three)["labels"] == ["bsd-3-clause-text"]
+
+
+def test_versions_of_a_licence_are_told_apart():
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU{} General Public License " \
+             "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = {("", "2"): "gpl-2.0-notice", ("", "3"): "gpl-3.0-notice", (" Lesser", "2.1"): "lgpl-2.1-notice", (" Affero", "3"): "agpl-3.0-notice"}
+    for words, label in cases.items():
+        assert scan(notice.format(*words))["labels"] == [label]
+
+
+def test_templates_equal_a_plain_search():
+    """The automata against regular expressions over the same words, on texts cut out of the templates."""
+    import random
+    rng = random.Random(6)
+    patterns = {}
+    for label, source in TEMPLATES.items():
+        parts = []
+        for part in re.findall(r"\[[^\]]*\]|\{\d+\}|[^\[\]{}]+", source):
+            wording = "".join(re.escape(w.decode()) + " " for w in words_of(part))
+            parts.append(f"(?:{wording})?" if part[0] == "[" else rf"(?:\S+ ){{0,{part[1:-1]}}}" if part[0] == "{" else wording)
+        patterns[label] = re.compile(r"(?:^| )" + "".join(parts))
+    for source in [*TEMPLATES.values()] * 6:
+        words = [w.decode() for w in words_of(filled(source, rng.random() < 0.5))]
+        if rng.random() < 0.5:
+            del words[rng.randrange(len(words))]
+        text = " ".join(["some", *words, "more"])
+        assert {x for x in scan(text)["labels"] if x in TEMPLATES} == {x for x, p in patterns.items() if p.search(text + " ")}

@@ -25,10 +25,16 @@ MARK = r"[!#*$%&|<>{}=_\\/~^+@\[\]]"
 MOST_MARKS = 0.15
 #: What stands between the links of a menu.
 SEPARATOR = r"[|»›•·>]"
-#: Notices, calls to act and script remains that sites repeat on many pages.
-BOILERPLATE = (r"(?i)(all rights reserved|copyright|licensed under|cookie|privacy policy|terms of (use|service)|javascript"
+#: Notices, calls to act and script remains that sites repeat on many pages, in English, German, French and Spanish.
+BOILERPLATE = (r"(?iu)(all rights reserved|copyright|licensed under|cookie|privacy policy|terms of (use|service)|javascript"
                r"|lorem ipsum|click here|read more|sign (in|up)|log in|subscribe|newsletter|share (this|on)|skip to content"
-               r"|page not found|powered by)")
+               r"|page not found|powered by"
+               r"|alle rechte vorbehalten|datenschutzerkl\u00e4rung|nutzungsbedingungen|hier klicken|weiterlesen|jetzt anmelden|abonnieren"
+               r"|zum inhalt springen|seite nicht gefunden"
+               r"|tous droits r\u00e9serv\u00e9s|politique de confidentialit\u00e9|conditions d['\u2019]utilisation|cliquez ici|lire la suite|se connecter"
+               r"|s['\u2019]abonner|aller au contenu|page introuvable"
+               r"|todos los derechos reservados|pol\u00edtica de privacidad|t\u00e9rminos de uso|haga clic aqu\u00ed|leer m\u00e1s|iniciar sesi\u00f3n"
+               r"|suscr\u00edb(ete|ase)|ir al contenido|p\u00e1gina no encontrada)")
 
 
 def is_navigation(line: Column) -> Column:

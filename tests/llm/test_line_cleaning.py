@@ -42,3 +42,11 @@ def test_null_and_no_rows(documents):
     assert clean_lines(documents([])).collect() == []
     row = clean_lines(documents([(1, None)])).first()
     assert row.text is None and row.kept is False and row.n_lines_removed == 0
+
+
+def test_notices_in_other_languages_go(documents):
+    """Each notice is made up of wording that sites repeat; the sentences around it stay."""
+    prose = "Le texte parle de la mer et du vent qui souffle sur les dunes. " * 3
+    notices = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Lire la suite.", "Todos los derechos reservados.", "LEER MÁS.", "Weiterlesen."]
+    got = clean_lines(documents([(1, "\n".join([prose, *notices, prose]))])).first()
+    assert got.n_lines_removed == len(notices) and got.text == f"{prose}\n{prose}"

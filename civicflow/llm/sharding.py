@@ -2,9 +2,11 @@
 
 How many rows each input partition sends to each shard is drawn first: this
 matrix follows the multivariate hypergeometric law that a uniform permutation of
-all rows would give it. Each partition then deals its own rows out in random order
-by its row of the matrix, and each shard permutes what it received. Only the counts
-pass through the driver, and whole rows are shuffled once.
+all rows would give it. Nobody holds the matrix: the rows of all partitions are
+halved again and again, with a draw at every step, and a task follows these steps to
+its own partition. It then deals out its rows in random order by its row of the
+matrix, and each shard permutes what it received. Only the partitions' row counts
+pass through the driver, eight bytes for each, and whole rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -48,36 +50,49 @@ def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: in
             return k
 
 
-def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed: int) -> list[list[int]]:
-    """Rows that each partition sends to each shard; its margins are exactly the given counts."""
-    rng = np.random.default_rng(seed)
-    room, matrix = list(shard_rows), []
-    for rows in partition_rows:
-        sent, left, others = [], rows, sum(room)
+def matrix_row(index: int, ends: np.ndarray, shard_rows: list[int], seed: int) -> list[int]:
+    """Rows that one partition sends to each shard. `ends` has the running total of the partitions' rows.
+
+    Over all partitions the rows add up to the shards' sizes.
+    """
+    low, high, room = 0, len(ends), list(shard_rows)
+    while high - low > 1:
+        middle = (low + high) // 2
+        rng = np.random.default_rng([seed, low, high])
+        left = int(ends[middle - 1]) - (int(ends[low - 1]) if low else 0)
+        sent, others = [], sum(room)
         for free in room:
             others -= free
             sent.append(draw_hypergeometric(rng, free, others, left))
             left -= sent[-1]
-        room = [a - b for a, b in zip(room, sent)]
-        matrix.append(sent)
-    return matrix
+        if index < middle:
+            high, room = middle, sent
+        else:
+            low, room = middle, [a - b for a, b in zip(room, sent)]
+    return room
+
+
+def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed: int) -> list[list[int]]:
+    """Rows that each partition sends to each shard; its margins are exactly the given counts."""
+    ends = np.cumsum(partition_rows, dtype=np.int64)
+    return [matrix_row(i, ends, shard_rows, seed) for i in range(len(ends))]
 
 
-def _deal(sent: dict[int, list[int]], seed: int):
+def _deal(parts: np.ndarray, ends: np.ndarray, shard_rows: list[int], seed: int):
     """The shard of each row number: every partition deals out its rows in a random order of its own."""
     dealt: dict[int, np.ndarray] = {}
 
     def shards_of(rows: pa.Array) -> pa.Array:
         numbers = rows.to_numpy(zero_copy_only=False)
-        parts, out = numbers >> ROW_BITS, np.empty(len(numbers), dtype=np.int32)
-        here = np.unique(parts).tolist()
+        own, out = numbers >> ROW_BITS, np.empty(len(numbers), dtype=np.int32)
+        here = np.unique(own).tolist()
         for part in set(dealt) - set(here):
             del dealt[part]
         for part in here:
             if part not in dealt:
-                counts = sent[part]
+                counts = matrix_row(int(np.searchsorted(parts, part)), ends, shard_rows, seed)
                 dealt[part] = np.random.default_rng([seed, part]).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
-            mine = parts == part
+            mine = own == part
             out[mine] = dealt[part][numbers[mine] & ((1 << ROW_BITS) - 1)]
         return pa.array(out)
     return shards_of
@@ -95,11 +110,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     path = new_work_dir(spark, "numbered-rows")
     docs.drop("shard", "slot").withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    parts = sorted(map(tuple, rows.groupBy(F.shiftright("__row", ROW_BITS)).count().collect()))
-    total = sum(n for _, n in parts)
+    counts = np.array(sorted(map(tuple, rows.groupBy(F.shiftright("__row", ROW_BITS)).count().collect())), dtype=np.int64).reshape(-1, 2)
+    total = int(counts[:, 1].sum())
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
-    matrix = communication_matrix([n for _, n in parts], sizes, seed)
-    deal = F.arrow_udf(_deal({part: sent for (part, _), sent in zip(parts, matrix)}, seed), "int")
+    deal = F.arrow_udf(_deal(counts[:, 0], np.cumsum(counts[:, 1]), sizes, seed), "int")
 
     order = lambda step: F.xxhash64(F.lit(seed), F.lit(step), "__row")
     runs = 1 + max(sizes) // RUN_ROWS

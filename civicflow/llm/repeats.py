@@ -14,7 +14,8 @@ order when Spark has to read a part again: a stored table or a checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,24 @@ BUCKET_BYTES = 2 << 20
 #: Bytes sent of each hash. The bucket, chosen by all 64 bits, tells more of it, and buckets grow in number with the corpus.
 HASH_BYTES = 7
 
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker waits for its next task with all that it holds."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidy(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of a group that gives memory back after every group."""
+    def run(table: pa.Table) -> pa.Table:
+        out = work(table)
+        give_back_memory()
+        return out
+    return run
+
+
 ASKED = "bucket long, block long, positions binary, hashes binary, texts binary, marks binary"
 ANSWERED = "block long, positions binary, hashes binary, counts binary, texts binary, marks binary"
 
@@ -117,4 +136,4 @@ def _answer(counted: bool, width: int):
 
 def answers(asked: DataFrame, counted: bool = False, width: int = HASH_BYTES) -> DataFrame:
     """Per block: the positions whose hash another block also holds (with `counted`: the hashes and in how many blocks)."""
-    return asked.groupBy("bucket").applyInArrow(_answer(counted, width), ANSWERED)
+    return asked.groupBy("bucket").applyInArrow(tidy(_answer(counted, width)), ANSWERED)

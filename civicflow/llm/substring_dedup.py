@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, positions_of
+from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, give_back_memory, positions_of, tidy
 from civicflow.llm.words import split_words, window_hashes, window_starts
 
 SPANS = "key1 long, key2 long, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
@@ -44,6 +44,7 @@ def _ask_windows(window: int, buckets: int):
                 texts = np.stack([part["key1"].to_numpy(), part["key2"].to_numpy(), words.counts])
                 yield ask(block, buckets, at[sent], hashes[sent], texts.astype(np.int64).tobytes(), np.packbits(marks).tobytes())
                 block += 1
+        give_back_memory()
     return run
 
 
@@ -94,7 +95,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, text_col: str = "text", id
     texts = docs.select(F.col(text_col).alias("text"), *text_keys(id_col, text_col))
     asked = texts.mapInArrow(_ask_windows(window, bucket_count(texts, "text")),
                              ASKED)
-    return answers(asked).groupBy("block").applyInArrow(_merge_windows(window), SPANS)
+    return answers(asked).groupBy("block").applyInArrow(tidy(_merge_windows(window)), SPANS)
 
 
 def text_keys(id_col: str, text_col: str) -> list:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civicflow import config
 from civicflow import session as sess
-from civicflow.plans import checks, history, incremental, ingest, pipeline, reports
+from civicflow.plans import checks, closing, dashboard, history, incremental, ingest, pipeline, reports
 from civicflow.plans import quality as Q
 from civicflow.plans.layers import layers_for
 from civicflow.plans.silver import build_silver_full
@@ -202,6 +202,11 @@ def slowest_types(spark, sf_dir):
     return reports.slowest_types(_layers(spark, sf_dir).mart_response_time_by_borough())
 
 
+def dashboard_build(spark, sf_dir):
+    """All reports from one Gold build, each written as its own table; returns their row counts."""
+    return dashboard.build_dashboard(spark, _layers(spark, sf_dir), sess.new_work_dir(spark, "dashboard"))
+
+
 # --- checks -----------------------------------------------------------------
 
 def orphan_fact_check(spark, sf_dir):
@@ -278,6 +283,12 @@ def quality_gate_summary(spark, sf_dir):
     return Q.quality_gate_summary(Q.check_layers(spark, rules, lay.table, lay.as_of, lay.path("quality_results")))
 
 
+def rule_violation_rows(spark, sf_dir):
+    """The requests behind every failed check of Bronze, Silver and the fact."""
+    lay = _layers(spark, sf_dir)
+    return Q.violation_rows(spark, Q.load_rules(lay.input("quality_rules")), lay.table, lay.as_of, sess.new_work_dir(spark, "violations") + "/rows")
+
+
 def conditional_rule_suite(spark, sf_dir):
     """The data team's own rules on the cleaned request rows."""
     return Q.check_rows(spark, clean_request_rows(spark, sf_dir), Q.REQUEST_RULES, as_of_of(spark))
@@ -398,6 +409,18 @@ def agency_backlog_by_month(spark, sf_dir):
     return history.agency_backlog_by_month(lay.silver(), lay.as_of)
 
 
+def time_to_close_curve(spark, sf_dir):
+    """How long requests take to close, open ones counted for as long as they have waited."""
+    lay = _layers(spark, sf_dir)
+    return closing.time_to_close_curve(lay.silver(), lay.dim_complaint_type(), lay.as_of)
+
+
+def returning_problems(spark, sf_dir):
+    """Closed requests whose problem was reported again within a month."""
+    lay = _layers(spark, sf_dir)
+    return closing.returning_problems(lay.silver(), lay.as_of)
+
+
 def silver_from_text_dates(spark, sf_dir):
     """Silver from page records whose dates are still text."""
     lay = _layers(spark, sf_dir)

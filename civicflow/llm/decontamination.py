@@ -7,9 +7,10 @@ shingle's place must leave room for the window within the text; then the words
 are compared one by one. How rare a shingle is comes from counts over all
 documents.
 
-Everything is a DataFrame expression. The benchmark side of a join is broadcast
-in parts of at most `PART_BYTES`, so a large benchmark takes more joins, not more
-memory.
+Everything is a DataFrame expression, and the documents are read as often for a
+large benchmark as for a small one. The benchmark side of a join is broadcast up
+to `BROADCAST_BYTES`. A larger one is shuffled; a table of bits, whose size is
+fixed, first leaves out nearly all places of the documents that can't match.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from civicflow.llm.substring_dedup import text_keys
 from civicflow.session import shared_root
 
 SHINGLE = 3
-PART_BYTES = 32 << 20
+BROADCAST_BYTES = 32 << 20
+#: Rows of 64 bits in the table that tells which shingles a large benchmark may hold.
+BIT_ROWS = 1 << 20
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -63,12 +66,38 @@ def window_shingles(windows: DataFrame) -> DataFrame:
             .withColumn("shingle", shingle))
 
 
-def join_in_parts(rows: DataFrame, table: DataFrame, row_bytes: Column) -> DataFrame:
-    """Inner join on `shingle` with the table broadcast in parts of bounded size."""
-    total = table.agg(F.sum(row_bytes)).first()[0] or 0
-    parts = 1 + int(total) // PART_BYTES
-    part = F.pmod(F.col("shingle"), F.lit(parts))
-    return reduce(DataFrame.union, [rows.join(F.broadcast(table.where(part == i)), "shingle") for i in range(parts)])
+def is_small(table: DataFrame, row_bytes: Column) -> bool:
+    """Whether a table may be broadcast."""
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def likely_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows whose `shingle` is in the table, and a few others: those that share its bit."""
+    bit_row, bit = F.pmod(F.shiftright("shingle", 6), F.lit(BIT_ROWS)), F.col("shingle").bitwiseAND(63).cast("int")
+    bits = table.groupBy(bit_row.alias("bit_row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return (rows.withColumn("bit_row", bit_row).join(F.broadcast(bits), "bit_row")
+            .where(F.getbit("bits", bit) == 1).drop("bit_row", "bits"))
+
+
+def count_shingles(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """(shingle, count) over the documents for every known shingle that they hold; others may be among them."""
+    rows = shingles.select("shingle")
+    found = rows.join(F.broadcast(known), "shingle") if is_small(known, F.lit(16)) else likely_in(rows, known)
+    return found.groupBy("shingle").count()
+
+
+def join_windows(shingles: DataFrame, rarest: DataFrame, window: int) -> DataFrame:
+    """Places of the documents joined with the windows whose rarest shingle starts there.
+
+    `text_words` are the words from index `text_from` on. A shuffle carries only
+    those that a window around the place can cover.
+    """
+    if is_small(rarest, F.octet_length(F.array_join("words", " ")) + 16 * F.size("words") + 64):
+        return shingles.withColumn("text_from", F.lit(0)).join(F.broadcast(rarest), "shingle")
+    text_from = F.greatest(F.col("place") - window, F.lit(0))
+    return (likely_in(shingles, rarest)
+            .select("key1", "key2", "place", "shingle", text_from.alias("text_from"), F.slice("text_words", text_from + 1, 2 * window).alias("text_words"))
+            .join(rarest, "shingle"))
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, text_col: str = "text",
@@ -92,15 +121,15 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13,
     shingles = positions.withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
 
     known = places.select("shingle").distinct()
-    counts = join_in_parts(shingles.select("shingle"), known, F.lit(16)).groupBy("shingle").count()
-    rarest = (places.join(counts, "shingle", "left")
+    rarest = (places.join(count_shingles(shingles, known), "shingle", "left")
               .groupBy("window_id").agg(F.first("words").alias("words"), F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "shingle", "at")).alias("rare"))
               .where("rare.n > 0").select("window_id", "words", "rare.shingle", "rare.at").checkpoint())
 
     start, length = F.col("place") - F.col("at"), F.size("words")
-    hits = (join_in_parts(shingles, rarest, F.octet_length(F.array_join("words", " ")) + 16 * length + 64)
-            .where((start >= 0) & (start + length <= F.size("text_words")))
-            .where(F.slice("text_words", start + 1, length) == F.col("words"))
+    first = start - F.col("text_from")
+    hits = (join_windows(shingles, rarest, window)
+            .where((start >= 0) & (first + length <= F.size("text_words")))
+            .where(F.slice("text_words", F.greatest(first, F.lit(0)) + 1, length) == F.col("words"))
             .select("key1", "key2", "window_id", start.alias("start"), (start + length).alias("end")).checkpoint())
 
     row = ["key1", "key2"]

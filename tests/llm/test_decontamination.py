@@ -46,8 +46,10 @@ def test_hits_equal_a_plain_search(spark, documents, monkeypatch):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     for window in (6, 13):
         assert collected(find_benchmark_passages(documents(DOCS), items, window)) == expected(DOCS, ITEMS, window)
-    monkeypatch.setattr(decontamination, "PART_BYTES", 200)
-    assert collected(find_benchmark_passages(documents(DOCS), items, 6)) == expected(DOCS, ITEMS, 6)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    for window, bit_rows in ((6, 1 << 20), (13, 1 << 20), (6, 1)):
+        monkeypatch.setattr(decontamination, "BIT_ROWS", bit_rows)
+        assert collected(find_benchmark_passages(documents(DOCS), items, window)) == expected(DOCS, ITEMS, window)
 
 
 def test_empty_tables_and_clashing_columns(spark, documents):

@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from civicflow.config import BusinessRules, DEFAULT_AS_OF
+from civicflow.operators import dedup
 from civicflow.operators.cleaning import clean_requests
 from civicflow.operators.dedup import latest_per_key
 
@@ -58,3 +61,17 @@ def test_latest_fetch_wins_and_null_stamps_rank_last(spark):
     rows += [bronze_row(unique_key="n", created_date=created, status="only", _pipeline_loaded_at=None)] * 2
     got = {r["unique_key"]: r["status"] for r in latest_per_key(bronze_df(spark, rows)).collect()}
     assert got == {"k": "t2", "n": "only"}
+
+
+def test_requests_fetched_once_are_not_shuffled(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("cast(id as string) as unique_key", "id div 25 as part", "timestamp'2024-01-05' as _pipeline_loaded_at")
+    placed = latest_per_key(rows).groupBy(F.spark_partition_id()).agg(F.count_distinct("part").alias("parts"), F.count("*").alias("n")).collect()
+    assert sorted((r["parts"], r["n"]) for r in placed) == [(1, 25)] * 4
+
+
+def test_newest_fetch_is_the_same_for_few_and_many_repeated_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 3), ("c", None), ("c", 1)], "unique_key string, _pipeline_loaded_at int")
+    expected = {("a", 2), ("b", 1), (None, 3), ("c", 1)}
+    assert {tuple(r) for r in latest_per_key(rows).collect()} == expected
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", 0)
+    assert {tuple(r) for r in latest_per_key(rows).collect()} == expected

@@ -1,4 +1,8 @@
+from pyspark.sql import functions as F
+
 from civicflow.plans import ingest
+from civicflow.sources import api_pages
+from civicflow.sources.tables import write_overwrite
 
 from pages import PAGE_COLUMNS, RUN_COLUMNS, page, record, run
 
@@ -232,3 +236,20 @@ def test_pages_ingested_again_append_nothing(spark, tmp_path):
     first = ingest.ingest_pages_to_bronze(spark, pages, runs, path).count()
     assert first > 0 and ingest.ingest_pages_to_bronze(spark, pages, runs, path).count() == 0
     assert spark.read.parquet(path).count() == first
+
+
+def test_pages_of_one_file_are_decoded_by_many_tasks(spark, tmp_path):
+    pages = [page(i, 1, "2024-01-06 06:00:00", [record(str(i), "2024-01-05T10:00:00.000")]) for i in range(40)]  # made-up requests
+    spark.createDataFrame(pages, PAGE_COLUMNS).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    records = api_pages.page_objects(spark.read.parquet(str(tmp_path / "pages")))
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 40 and len(tasks) > 4
+
+
+def test_a_table_is_copied_by_month_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "2024 as created_year", "cast(id div 10 as int) as created_month")
+    months = ["created_year", "created_month"]
+    write_overwrite(rows, str(tmp_path / "first"), months)
+    write_overwrite(spark.read.parquet(str(tmp_path / "first")), str(tmp_path / "copy"), months, laid_out=True)
+    copy = spark.read.parquet(str(tmp_path / "copy"))
+    assert sorted(map(tuple, copy.select("id", *months).collect())) == sorted(map(tuple, rows.collect()))

@@ -13,3 +13,8 @@ def test_rows_reach_the_files_of_their_month_without_a_sort(spark, tmp_path):
         assert spark.table("by_month").where("n % 12 = created_month").count() == 100
     finally:
         spark.sql("drop table by_month")
+
+
+def test_generated_methods_stay_below_the_size_that_the_jvm_compiles(spark):
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    assert int(sess.prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -100,6 +100,16 @@ def join_windows(shingles: DataFrame, rarest: DataFrame, window: int) -> DataFra
             .join(rarest, "shingle"))
 
 
+def word_places(texts: DataFrame) -> DataFrame:
+    """A row for each word of `text_words`, with its index as `place`.
+
+    Empty texts are left out by the expression, not by a filter: Spark would move a filter
+    before the column that it tests, and so cut every text into words once more.
+    """
+    last = F.size("text_words") - 1
+    return texts.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5, text_col: str = "text",
                             id_col: str = "doc_id", item_text_col: str = "text", item_id_col: str = "item_id") -> DataFrame:
     """Mark the documents that hold windows of benchmark items.
@@ -116,9 +126,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13,
     sizes = sorted({min(r[0], SHINGLE) for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()})
 
     texts = docs.select(*text_keys(id_col, text_col), words_of(text_col).alias("text_words"))
-    positions = texts.where(F.size("text_words") > 0).select("*", F.explode(F.sequence(F.lit(0), F.size("text_words") - 1)).alias("place"))
     hashes = [shingle_hash("text_words", F.col("place"), k) for k in sizes]
-    shingles = positions.withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
+    shingles = word_places(texts).withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
 
     known = places.select("shingle").distinct()
     rarest = (places.join(count_shingles(shingles, known), "shingle", "left")
@@ -138,12 +147,13 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13,
     covered = hits.select(*row, fresh.alias("fresh")).groupBy(*row).agg(F.sum("fresh").alias("n_hit"))
     found = (hits.select(*row, "window_id").distinct().join(windows.select("window_id", "item_id").distinct(), "window_id")
              .groupBy(*row).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
-    result = covered.join(found, row, "left").withColumnsRenamed({"key1": "__key1", "key2": "__key2"})
+    result = covered.join(found, row, "left").withColumnsRenamed({"key1": "__key1", "key2": "__key2"}).checkpoint()
+    if is_small(result, F.octet_length(F.array_join("item_ids", " ")) + 16 * F.size("item_ids") + 64):
+        result = F.broadcast(result)  # the documents then stay where they are read
 
-    rows = (docs.drop("n_words", "n_hit", "item_ids", "contaminated")
-            .withColumns(dict(zip(("__key1", "__key2"), text_keys(id_col, text_col))))
-            .withColumn("n_words", F.coalesce(F.size(F.array_remove(F.split(text_col, NO_WORD), "")), F.lit(0)).cast("long")))
+    rows = docs.drop("n_words", "n_hit", "item_ids", "contaminated").withColumns(dict(zip(("__key1", "__key2"), text_keys(id_col, text_col))))
     return (rows.join(result, ["__key1", "__key2"], "left").drop("__key1", "__key2")
+            .withColumn("n_words", F.coalesce(F.size(F.array_remove(F.split(text_col, NO_WORD), "")), F.lit(0)).cast("long"))
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))))

@@ -52,6 +52,21 @@ def test_hits_equal_a_plain_search(spark, documents, monkeypatch):
         assert collected(find_benchmark_passages(documents(DOCS), items, window)) == expected(DOCS, ITEMS, window)
 
 
+def test_texts_are_cut_into_words_once(documents, capsys):
+    texts = documents(DOCS).select(decontamination.words_of("text").alias("text_words"))
+    places = decontamination.word_places(texts)
+    assert places.count() == sum(len(words(text)) for _, text in DOCS)
+    places.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_documents_are_not_shuffled_for_few_hits(spark, documents, tmp_path, capsys):
+    documents(DOCS).write.parquet(f"{tmp_path}/documents")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    find_benchmark_passages(spark.read.parquet(f"{tmp_path}/documents"), items).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_empty_tables_and_clashing_columns(spark, documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_benchmark_passages(documents([]), items).collect() == []

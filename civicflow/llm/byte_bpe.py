@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicflow.llm.repeats import blocks
+from civicflow.llm.repeats import blocks, give_back_memory
 from civicflow.llm.words import mix, text_bytes, window_totals
 
 NOTHING = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap: their rows would make a matrix mostly padding.
 LONGEST_ROW = 256
 ROWS_AT_ONCE = 1 << 14
+#: Bytes of text encoded at a time. The working arrays take about 50 times as much.
+TEXT_BYTES = 1 << 20
 #: Distinct pieces a worker remembers between blocks.
 REMEMBERED = 600_000
 
@@ -82,7 +84,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
     """The kind of every Unicode character."""
-    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], dtype=np.uint8)
+    kinds = np.fromiter(({"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), dtype=np.uint8)
     kinds[WHITE_SPACE] = SPACE
     return kinds
 
@@ -94,7 +96,7 @@ def piece_starts(characters: np.ndarray, edges: np.ndarray) -> np.ndarray:
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
     """
     n = len(characters)
-    padded = np.append(characters, [0, 0, 0])
+    padded = np.append(characters, np.zeros(3, characters.dtype))
     kind = character_kinds()[characters]
     edge = np.zeros(n + 1, dtype=bool)
     edge[edges] = True
@@ -274,15 +276,22 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def encode_column(column: pa.Array, vocab: Vocabulary) -> pa.Array:
+    """Token ids of each text of a column, working on at most `TEXT_BYTES` or one text at a time."""
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for start, length in blocks(column, TEXT_BYTES):
+        own, own_counts = vocab.encode(column.slice(start, length))
+        ids.append(own)
+        counts.append(own_counts)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), type=pa.int32()), pa.array(np.concatenate(ids)))
+
+
 def encode(text: Column | str, ranks: bytes) -> Column:
     """Token ids of a text, as an array of int; an empty or null text has none."""
     def run(column: pa.Array) -> pa.Array:
-        vocab, ids, counts = vocabulary(ranks), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for start, length in blocks(column):
-            own, own_counts = vocab.encode(column.slice(start, length))
-            ids.append(own)
-            counts.append(own_counts)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), type=pa.int32()), pa.array(np.concatenate(ids)))
+        out = encode_column(column, vocabulary(ranks))
+        give_back_memory()
+        return out
     return F.arrow_udf(run, "array<int>")(text)
 
 

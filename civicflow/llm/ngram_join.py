@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import components
-from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, hashes_of, positions_of
+from civicflow.llm.repeats import ASKED, answers, ask, blocks, bucket_count, give_back_memory, hashes_of, positions_of
 from civicflow.llm.words import SPACED, mix, split_words, window_hashes, window_starts
 from civicflow.session import shared_root
 
@@ -102,6 +102,7 @@ def _ask_shingles(size: int, buckets: int):
                 yield ask(block, buckets, at[new][by_place], hashes[new][by_place],
                           texts.astype(np.int64).tobytes(), marks.astype(np.int64).tobytes(), TOKEN_BYTES)
                 block += 1
+        give_back_memory()
     return run
 
 

@@ -57,12 +57,12 @@ def bucket_count(docs: DataFrame, text_col: str) -> int:
     return max(16, -(-total // BUCKET_BYTES))
 
 
-def blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Split a string column into (start, length) pieces of about BLOCK_BYTES each."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Split a string column into (start, length) pieces of about `size` bytes each."""
     sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False))
     start, taken = 0, 0
     while start < len(column):
-        end = max(start + 1, int(np.searchsorted(sizes, taken + BLOCK_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(sizes, taken + size, side="right")))
         yield start, end - start
         start, taken = end, int(sizes[end - 1])
 

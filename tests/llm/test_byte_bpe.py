@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from civicflow.llm.byte_bpe import Vocabulary, decode, encode, read_ranks
+from civicflow.llm.byte_bpe import TEXT_BYTES, Vocabulary, decode, encode, encode_column, read_ranks
 
 PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,6 +47,19 @@ def test_workers_forget_pieces_without_changing_ids(ranks, library, monkeypatch)
         assert ids.tolist() == library.encode_ordinary(text) and counts.tolist() == [len(ids)]
 
 
+def test_a_column_is_encoded_in_small_parts():
+    class Recorder:
+        sizes = []
+
+        def encode(self, column):
+            self.sizes.append(sum(len(t.as_py()) for t in column))
+            return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
+
+    out = encode_column(pa.array(["x" * 1000] * 5000), Recorder())
+    assert len(out) == 5000 and sum(Recorder.sizes) == 5_000_000
+    assert max(Recorder.sizes) <= TEXT_BYTES <= 1 << 20
+
+
 def test_no_rows(spark, ranks):
     empty = spark.createDataFrame([], "text string")
     assert empty.select(decode(encode("text", ranks), ranks)).collect() == []

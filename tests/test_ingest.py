@@ -70,6 +70,13 @@ def test_resume_appends_once(spark, tmp_path):
     assert spark.read.parquet(bronze).count() == 1
 
 
+def test_resume_picks_pages_before_decoding_them(spark, capsys):
+    pages, runs = _pages(spark)
+    ingest.resumable_records(pages, runs, ingest.next_fetch_cursor(runs)).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate") < plan.index("LeftSemi")
+
+
 def test_new_fields_become_bronze_columns_by_name(spark, tmp_path):
     pages, runs = _pages(spark)
     drift = ingest.schema_drift_report(pages)

@@ -77,6 +77,11 @@ def test_resume_picks_pages_before_decoding_them(spark, capsys):
     assert 0 < plan.index("Generate") < plan.index("LeftSemi")
 
 
+def test_drift_report_makes_rows_of_new_keys_only(spark, capsys):
+    ingest.schema_drift_report(_pages(spark)[0]).explain()
+    assert "explode(filter(map_keys(" in capsys.readouterr().out
+
+
 def test_new_fields_become_bronze_columns_by_name(spark, tmp_path):
     pages, runs = _pages(spark)
     drift = ingest.schema_drift_report(pages)
